@@ -160,12 +160,12 @@ def property_defaults(props: DataFrame) -> tuple[DataFrame, DataFrame]:
     text for a non-text type; invalid rows are reported and skipped.  Among
     valid rows the highest id wins per (entity, field, tenant).
     """
-    rows = typed_values(props.filter(F.col("record_ref").isNull()))
+    rows = typed_values(props.filter(F.col("record_ref").isNull()).withColumn("__raw_text", F.col("value_text")))
     invalid = (
         ~F.col("has_value")
         & (F.col("value_type") != "text")
-        & F.col("value_text").isNotNull()
-        & (F.col("value_text") != "")
+        & F.col("__raw_text").isNotNull()
+        & (F.col("__raw_text") != "")
     )
     issues = issue_rows(
         rows.filter(invalid),
@@ -173,7 +173,7 @@ def property_defaults(props: DataFrame) -> tuple[DataFrame, DataFrame]:
         "properties",
         "id",
         F.concat(F.lit("invalid "), F.col("value_type"), F.lit(" default")),
-        F.concat_ws("|", F.col("field"), F.coalesce(F.col("tenant_id").cast("string"), F.lit("global")), F.col("value_text")),
+        F.concat_ws("|", F.col("field"), F.coalesce(F.col("tenant_id").cast("string"), F.lit("global")), F.col("__raw_text")),
     )
     valid = rows.filter(~invalid)
     best = valid.groupBy("entity", "field", "tenant_id").agg(F.max(F.struct("id", *VALUE_FIELDS)).alias("__w"))
