@@ -3,14 +3,17 @@
 A weekly calendar is a short list of working intervals, each inside one day
 of a Monday-based week.  The cumulative working time up to any instant is
 ``weeks * week_total + worked_so_far_this_week``; adding a shift's hours to
-that number and inverting it gives the end instant.  Both directions are
-array expressions over the literal interval list, so the whole operator is
-one projection inside whole-stage codegen: no shuffle, no Python.
+that number and inverting it gives the end instant.  Because the interval
+list is a literal, both directions unroll into plain arithmetic and CASE
+expressions (one term per interval), computed in stages so no subexpression
+is repeated: the operator is one projection inside whole-stage codegen, with
+no shuffle, no lambda and no Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +22,8 @@ DAY_US = 86_400_000_000
 WEEK_US = 7 * DAY_US
 HOUR_US = 3_600_000_000
 _EPOCH = "1970-01-01 00:00:00"
-
-
-def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
-
-
-def _from_micros(us: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", us, F.lit(_EPOCH).cast("timestamp_ntz"))
+# 1970-01-01 was a Thursday: shifting by 3 days makes weeks start on Monday.
+_MONDAY_SHIFT_US = 3 * DAY_US
 
 
 def _intervals(week: Sequence[tuple[int, float, float]]) -> tuple[list[tuple[int, int, int, int]], int]:
@@ -48,6 +45,10 @@ def _intervals(week: Sequence[tuple[int, float, float]]) -> tuple[list[tuple[int
     return out, acc
 
 
+def _lit(v: int) -> Column:
+    return F.lit(v).cast("bigint")
+
+
 def add_working_hours(
     shifts: DataFrame,
     start: str,
@@ -65,48 +66,49 @@ def add_working_hours(
     dates with worked time, at least 1.  A NULL start gives NULL results.
     """
     spans, week_total = _intervals(week)
-    arr = F.array(
-        *[
-            F.struct(F.lit(b).alias("b"), F.lit(e).alias("e"), F.lit(c).alias("c"), F.lit(wd).alias("wd"))
-            for b, e, c, wd in spans
-        ]
-    )
-    # Working days before each weekday, for counting worked dates.
     workdays = sorted({wd for _, _, _, wd in spans})
-    days_before = F.array(*[F.lit(sum(1 for w in workdays if w < d)) for d in range(7)])
+    days_before = {d: sum(1 for w in workdays if w < d) for d in range(7)}
     per_week_days = len(workdays)
+    hours_col = F.col(hours) if isinstance(hours, str) else hours
 
-    us = _micros(F.col(start))
-    # 1970-01-01 was a Thursday: shift by 3 days so weeks start on Monday.
-    shifted = us + F.lit(3 * DAY_US)
-    week_no = F.floor(shifted / F.lit(WEEK_US)).cast("bigint")
-    in_week = shifted - week_no * F.lit(WEEK_US)
-    done_in_week = F.aggregate(
-        arr, F.lit(0).cast("bigint"),
-        lambda acc, iv: acc + F.greatest(F.lit(0).cast("bigint"), F.least(in_week, iv["e"]) - iv["b"]),
+    # stage 1: position of the start in its week
+    us = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(start).cast("timestamp_ntz"))
+    shifted = us + _lit(_MONDAY_SHIFT_US)
+    week_no = F.floor(shifted / _lit(WEEK_US)).cast("bigint")
+    out = shifts.withColumns(
+        {"__wt_week": week_no, "__wt_in": shifted - week_no * _lit(WEEK_US), "__wt_len": F.round(hours_col.cast("double") * HOUR_US).cast("bigint")}
     )
-    begin_total = week_no * F.lit(week_total) + done_in_week
-    hours_col = F.col(hours) if isinstance(hours, str) else hours
-    end_total = begin_total + F.round(hours_col.cast("double") * F.lit(HOUR_US)).cast("bigint")
-
-    def locate(total: Column, closed_right: bool) -> tuple[Column, Column]:
-        """Instant (shifted micros) and interval of a cumulative working time."""
-        if closed_right:
-            k = (F.ceil(total / F.lit(week_total)) - 1).cast("bigint")
-            r = total - k * F.lit(week_total)
-            hit = F.filter(arr, lambda iv: (iv["c"] < r) & (r <= iv["c"] + (iv["e"] - iv["b"])))
-        else:
-            k = F.floor(total / F.lit(week_total)).cast("bigint")
-            r = total - k * F.lit(week_total)
-            hit = F.filter(arr, lambda iv: (iv["c"] <= r) & (r < iv["c"] + (iv["e"] - iv["b"])))
-        iv = F.element_at(hit, 1)
-        return k * F.lit(WEEK_US) + iv["b"] + (r - iv["c"]), k * F.lit(per_week_days) + F.element_at(days_before, (iv["wd"] + 1).cast("int"))
-
-    _, first_day = locate(begin_total, closed_right=False)
-    end_shifted, last_day = locate(end_total, closed_right=True)
-    end_ts = _from_micros(end_shifted - F.lit(3 * DAY_US))
-    days = F.greatest(F.lit(1).cast("bigint"), last_day - first_day + 1).cast("int")
-    valid = F.col(start).isNotNull() & hours_col.isNotNull()
-    return shifts.withColumns(
-        {end_col: F.when(valid, end_ts), days_col: F.when(valid, days)}
+
+    # stage 2: cumulative working time at the start and at the end
+    zero = _lit(0)
+    done = reduce(lambda a, b: a + b, [F.greatest(zero, F.least(F.col("__wt_in"), _lit(e)) - _lit(b)) for b, e, _, _ in spans])
+    begin_total = F.col("__wt_week") * _lit(week_total) + done
+    out = out.withColumn("__wt_begin", begin_total).withColumn("__wt_end", F.col("__wt_begin") + F.col("__wt_len"))
+
+    # stage 3: the week and the offset into its working time, start side (first working instant) and end side
+    k1 = F.floor(F.col("__wt_begin") / _lit(week_total)).cast("bigint")
+    k2 = (F.ceil(F.col("__wt_end") / _lit(week_total)) - 1).cast("bigint")
+    out = out.withColumns({"__wt_k1": k1, "__wt_k2": k2}).withColumns(
+        {
+            "__wt_r1": F.col("__wt_begin") - F.col("__wt_k1") * _lit(week_total),
+            "__wt_r2": F.col("__wt_end") - F.col("__wt_k2") * _lit(week_total),
+        }
     )
+
+    # stage 4: locate the interval; the start side is closed left, the end side closed right
+    r1, r2 = F.col("__wt_r1"), F.col("__wt_r2")
+    first_day, end_in_week, last_day = None, None, None
+    for b, e, c, wd in spans:
+        hit1 = (r1 >= _lit(c)) & (r1 < _lit(c + e - b))
+        hit2 = (r2 > _lit(c)) & (r2 <= _lit(c + e - b))
+        first_day = (F.when(hit1, _lit(days_before[wd])) if first_day is None else first_day.when(hit1, _lit(days_before[wd])))
+        end_in_week = (F.when(hit2, _lit(b - c) + r2) if end_in_week is None else end_in_week.when(hit2, _lit(b - c) + r2))
+        last_day = (F.when(hit2, _lit(days_before[wd])) if last_day is None else last_day.when(hit2, _lit(days_before[wd])))
+    first_day = F.col("__wt_k1") * _lit(per_week_days) + first_day
+    last_day = F.col("__wt_k2") * _lit(per_week_days) + last_day
+    end_us = F.col("__wt_k2") * _lit(WEEK_US) + end_in_week - _lit(_MONDAY_SHIFT_US)
+    end_ts = F.timestamp_add("MICROSECOND", end_us, F.lit(_EPOCH).cast("timestamp_ntz"))
+    days = F.greatest(_lit(1), last_day - first_day + _lit(1)).cast("int")
+    valid = F.col(start).isNotNull() & hours_col.isNotNull()
+    out = out.withColumns({end_col: F.when(valid, end_ts), days_col: F.when(valid, days)})
+    return out.drop(*[c for c in out.columns if c.startswith("__wt_")])
