@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapshift.session import persist
 
@@ -22,6 +23,8 @@ MAX_BUCKETS = 1 << 14
 
 
 def _bucket_expr(df: DataFrame, order_col: str) -> Column:
+    if not isinstance(df.schema[order_col].dataType, T.NumericType):
+        raise TypeError(f"order column {order_col!r} must be numeric, not {df.schema[order_col].dataType.simpleString()}")
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")).first()
     if not stats or stats["n"] == 0:
         return F.lit(0).cast("bigint")

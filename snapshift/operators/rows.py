@@ -68,15 +68,18 @@ def merge_catalog(
     """Upsert by code: matched entries get ``flag`` set, missing codes are inserted.
 
     Inserted rows are enabled, have NULL in other columns, fresh ids above
-    every existing id, and ``inserted`` true.
+    every existing id, and ``inserted`` true.  ``order_col`` is a numeric
+    expression over ``source_codes`` that orders the new ids (default: the
+    code itself, which must then be numeric).
     """
-    codes = source_codes.select(F.col(code).alias("__code")).distinct()
-    joined = t.join(codes.withColumn("__hit", F.lit(True)), t[code] == F.col("__code"), "left")
+    order = order_col if order_col is not None else F.col(code)
+    codes = source_codes.select(F.col(code).alias("__code"), order.alias("__order")).distinct()
+    hits = codes.select("__code").distinct().withColumn("__hit", F.lit(True))
+    joined = t.join(hits, t[code] == F.col("__code"), "left")
     updated = joined.withColumn(flag, F.when(null_as_false("__hit"), F.lit(True)).otherwise(F.col(flag))).select(
         *t.columns
     ).withColumn("inserted", F.lit(False))
     missing = codes.join(t.select(F.col(code).alias("__code")), "__code", "left_anti")
-    missing = missing.withColumn("__order", order_col if order_col is not None else F.col("__code"))
     fresh = allocate_ids(missing, "__order", max_id(t, id_col), new_col=id_col)
     inserted = fresh.select(
         *[

@@ -57,7 +57,7 @@ def merge_code_catalog_table(spark: SparkSession, snapshot_dir: str) -> DataFram
     codes = _t(spark, snapshot_dir, "products").select(F.trim("catalog_code").alias("code")).filter(
         F.col("code").rlike(CATALOG_CODE_PATTERN)
     )
-    return rows.merge_catalog(catalog, codes, order_col=F.col("__code").cast("bigint"))
+    return rows.merge_catalog(catalog, codes, order_col=F.col("code").cast("bigint"))
 
 
 def merge_code_catalog(spark: SparkSession, snapshot_dir: str) -> DataFrame:
