@@ -35,6 +35,26 @@ def one_per_key(s: DataFrame, key: str | list[str], value_cols: list[str] | None
     return s.groupBy(*keys).agg(F.min(F.struct(*vals)).alias("__v")).select(*keys, "__v.*")
 
 
+def spread_probe(t: DataFrame, probe: Column, salt: list[str] | None = None) -> DataFrame:
+    """Add the probe key ``__pk`` and its flag ``__pok`` for a left lookup join.
+
+    In a shuffle join every NULL key hashes to the same partition, so a large
+    table whose rows mostly do not probe (other entities, empty keys) would
+    land in one task.  Rows with a NULL probe get a hash of their own columns
+    as key instead, which spreads them over all partitions, and ``__pok``
+    false, which keeps them from matching.  Join with ``probe_matches``.
+    """
+    hashable = salt or [c for c, dtype in t.dtypes if not dtype.startswith("map")]
+    return t.withColumns(
+        {"__pk": F.coalesce(probe.cast("bigint"), F.xxhash64(*hashable)), "__pok": probe.isNotNull()}
+    )
+
+
+def probe_matches(key: Column) -> Column:
+    """Join condition between a ``spread_probe`` frame and a lookup key column."""
+    return F.col("__pok") & (F.col("__pk") == key)
+
+
 def fill_from(
     t: DataFrame,
     s: DataFrame,
@@ -59,7 +79,7 @@ def fill_from(
     if not source_unique:
         src = one_per_key(src, "__k")
     src = src.withColumn("__hit", F.lit(True))
-    joined = t.join(src, t[t_key] == src["__k"], "left")
+    joined = spread_probe(t, F.col(t_key)).join(src, probe_matches(F.col("__k")), "left")
     fallback = fallback or {}
     new, changed = {}, None
     for d in cols:
@@ -115,7 +135,7 @@ def remap_keys(
     """
     cw = crosswalk.select(F.col(old).alias("__old"), F.col(new).alias("__new"), F.lit(True).alias("__hit"))
     probe = F.col(col) if where is None else F.when(where, F.col(col))
-    joined = t.withColumn("__probe", probe).join(cw, F.col("__probe") == F.col("__old"), "left")
+    joined = spread_probe(t, probe).withColumn("__probe", probe).join(cw, probe_matches(F.col("__old")), "left")
     hit = null_as_false("__hit")
     miss_value = F.col(col) if on_miss == "keep" else F.lit(None).cast(t.schema[col].dataType)
     value = F.when(hit, F.col("__new")).when(F.col("__probe").isNotNull(), miss_value).otherwise(F.col(col))
@@ -145,7 +165,7 @@ def retarget_refs(
     """
     cw = crosswalk.select(F.col(old).alias("__old"), F.col(new).alias("__new"), F.lit(True).alias("__hit"))
     probe = F.when(F.col(entity_col) == F.lit(old_entity), F.col(id_col))
-    joined = t.withColumn("__probe", probe).join(cw, F.col("__probe") == F.col("__old"), "left")
+    joined = spread_probe(t, probe).join(cw, probe_matches(F.col("__old")), "left")
     hit = null_as_false("__hit")
     return joined.withColumns(
         {
@@ -195,7 +215,11 @@ def link_parents(
     ids = one_per_key(
         t.select(F.col(scope).alias("__s"), F.col(key).alias("__k"), F.col(id_col).alias("__pid")), ["__s", "__k"]
     )
-    joined = t.join(ids, (t[scope] == ids["__s"]) & (t[parent_key] == ids["__k"]), "left")
+    probe = F.when(F.col(parent_key).isNotNull() & F.col(scope).isNotNull(), F.xxhash64(scope, parent_key))
+    keyed = ids.withColumn("__h", F.xxhash64("__s", "__k"))
+    joined = spread_probe(t, probe).join(
+        keyed, probe_matches(F.col("__h")) & (F.col(scope) == F.col("__s")) & (F.col(parent_key) == F.col("__k")), "left"
+    )
     return joined.withColumn(dst, F.col("__pid")).select(*t.columns, dst)
 
 
@@ -337,7 +361,7 @@ def flag_if_exists(t: DataFrame, s: DataFrame, on: str | tuple[str, str], dst: s
     """True where at least one row of ``s`` has the key, else false (never NULL)."""
     t_key, s_key = (on, on) if isinstance(on, str) else on
     keys = s.select(F.col(s_key).alias("__k")).distinct().withColumn("__hit", F.lit(True))
-    joined = t.join(keys, t[t_key] == keys["__k"], "left")
+    joined = spread_probe(t, F.col(t_key)).join(keys, probe_matches(F.col("__k")), "left")
     return joined.withColumn(dst, null_as_false("__hit")).select(*t.columns, dst)
 
 
@@ -370,5 +394,5 @@ def repoint_to_representative(
     ).select("__g", F.col("__best.__member").alias("__rep"))
     mapping = members.select("__member", "__g").join(reps, "__g").select("__member", "__rep")
     probe = F.col(fk) if where is None else F.when(where, F.col(fk))
-    joined = t.withColumn("__probe", probe).join(mapping, F.col("__probe") == F.col("__member"), "left")
+    joined = spread_probe(t, probe).join(mapping, probe_matches(F.col("__member")), "left")
     return joined.withColumn(fk, F.coalesce(F.col("__rep"), F.col(fk))).select(*t.columns)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snapshift.functions import ref_entity, ref_id
 from snapshift.operators.issues import issue_rows
+from snapshift.operators.lookups import probe_matches, spread_probe
 
 TENANT_LIST_LIMIT = 10_000
 
@@ -102,22 +103,22 @@ def record_rows(
         known = _known_keys(records, "__kent")
         checked = list(records)
         probe = F.when(F.col("entity").isin(checked), F.col("record_id"))
-        rows = rows.withColumn("__probe", probe).join(
-            known, (F.col("__probe") == F.col("__known")) & (F.col("entity") == F.col("__kent")), "left"
+        rows = spread_probe(rows, probe, ["id"]).join(
+            known, probe_matches(F.col("__known")) & (F.col("entity") == F.col("__kent")), "left"
         )
         rows = rows.filter(~F.col("entity").isin(checked) | F.col("__known_hit").isNotNull())
-        rows = rows.drop("__probe", "__kent", "__known", "__known_hit")
+        rows = rows.drop("__pk", "__pok", "__kent", "__known", "__known_hit")
     ref_targets = ref_targets or {}
     if ref_targets:
         known = _known_keys(ref_targets, "__kfield")
         fields = list(ref_targets)
         probe = F.when(F.col("field").isin(fields), F.col("value_id"))
-        rows = rows.withColumn("__probe", probe).join(
-            known, (F.col("__probe") == F.col("__known")) & (F.col("field") == F.col("__kfield")), "left"
+        rows = spread_probe(rows, probe, ["id"]).join(
+            known, probe_matches(F.col("__known")) & (F.col("field") == F.col("__kfield")), "left"
         )
         dangling = F.col("field").isin(fields) & F.col("__known_hit").isNull()
         rows = rows.withColumn("value_id", F.when(dangling, F.lit(None).cast("bigint")).otherwise(F.col("value_id")))
-        rows = rows.drop("__probe", "__kfield", "__known", "__known_hit")
+        rows = rows.drop("__pk", "__pok", "__kfield", "__known", "__known_hit")
     return rows
 
 
@@ -131,16 +132,18 @@ def spread_to_tenants(rows: DataFrame, tenants: DataFrame, tenant_key: str = "id
     """
     tenant_ids = bounded_values(tenants, tenant_key, TENANT_LIST_LIMIT)
     keep = ["entity", "record_id", "field", "tenant_id", "id", *VALUE_FIELDS]
-    own = rows.filter(F.col("tenant_id").isNotNull())
-    shared = rows.filter(F.col("tenant_id").isNull())
+    own = F.col("tenant_id").isNotNull()
+    rows = rows.select(*keep, own.cast("int").alias("__prio"))
     if tenant_ids is not None:
-        own = own.filter(F.col("tenant_id").isin(tenant_ids))
-        shared = shared.withColumn("tenant_id", F.explode(F.array(*[F.lit(t).cast("bigint") for t in tenant_ids])))
+        # one pass: an own row stands for its tenant, a shared row for every tenant of the list
+        every = F.array(*[F.lit(t).cast("bigint") for t in tenant_ids])
+        targets = F.when(own, F.array(F.col("tenant_id"))).otherwise(every)
+        both = rows.withColumn("tenant_id", F.explode(targets)).filter(F.col("tenant_id").isin(tenant_ids))
     else:
         tids = tenants.select(F.col(tenant_key).alias("__t")).distinct()
-        own = own.join(tids, own["tenant_id"] == tids["__t"], "left_semi")
-        shared = shared.drop("tenant_id").crossJoin(tids.withColumnRenamed("__t", "tenant_id"))
-    both = own.select(*keep, F.lit(1).alias("__prio")).unionByName(shared.select(*keep, F.lit(0).alias("__prio")))
+        mine = rows.filter(own).join(tids, F.col("tenant_id") == F.col("__t"), "left_semi")
+        shared = rows.filter(~own).drop("tenant_id").crossJoin(tids.withColumnRenamed("__t", "tenant_id"))
+        both = mine.unionByName(shared.select(*keep, "__prio"))
     best = F.max(F.struct("__prio", "id", *VALUE_FIELDS)).alias("__w")
     winners = both.groupBy("entity", "record_id", "field", "tenant_id").agg(best)
     return winners.select("entity", "record_id", "field", "tenant_id", *[F.col(f"__w.{c}").alias(c) for c in VALUE_FIELDS])
