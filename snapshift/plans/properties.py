@@ -177,6 +177,34 @@ WHERE field = 'default_folder' AND entity = 'product' AND value_type = 'many2one
 """
 
 
+def extend_default_folder_pairs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The product-folder bridge, extended from the files attached to products.
+
+    Each file attached to an existing product, in an existing folder, gives
+    the pair (product, folder) - but only for products that have no
+    default-folder pair yet, so the per-tenant choice is never widened.
+    """
+    from snapshift.operators import rows as rows_ops
+
+    pairs = default_folder_pairs(spark, snapshot_dir)
+    links = _t(spark, snapshot_dir, "files").filter(
+        (F.col("res_entity") == "product") & F.col("res_id").isNotNull()
+    ).select(F.col("res_id").alias("product_id"), "folder_id")
+    links = links.join(_t(spark, snapshot_dir, "products").select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    links = links.join(_t(spark, snapshot_dir, "folders").select(F.col("id").alias("folder_id")), "folder_id", "left_semi")
+    return rows_ops.fk_to_bridge(links, "product_id", "folder_id", pairs, skip="owner")
+
+
+EXTEND_DEFAULT_FOLDER_PAIRS_SQL = f"""
+WITH pairs AS ({DEFAULT_FOLDER_PAIRS_SQL})
+SELECT product_id, folder_id FROM pairs
+UNION
+SELECT res_id, folder_id FROM files
+WHERE res_entity = 'product' AND res_id IN (SELECT id FROM products) AND folder_id IN (SELECT id FROM folders)
+  AND res_id NOT IN (SELECT product_id FROM pairs)
+"""
+
+
 def primary_default_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One preferred default folder per product, with the candidates when several."""
     pairs = default_folder_pairs(spark, snapshot_dir)
