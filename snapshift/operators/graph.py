@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshift.functions import null_as_false
+from snapshift.operators.lookups import probe_matches, spread_probe
 from snapshift.session import persist
 
 MAX_ROUNDS = 64
@@ -31,8 +32,8 @@ def find_roots(nodes: DataFrame, key: str = "id", parent: str = "parent_id", max
     shows up as a loop that stops shrinking and raises.
     """
     ids = nodes.select(F.col(key).alias("__id")).distinct()
-    base = nodes.select(F.col(key).alias("node"), F.col(parent).alias("__p")).join(
-        ids.withColumn("__exists", F.lit(True)), F.col("__p") == F.col("__id"), "left"
+    base = spread_probe(nodes.select(F.col(key).alias("node"), F.col(parent).alias("__p")), F.col("__p"), ["node"]).join(
+        ids.withColumn("__exists", F.lit(True)), probe_matches(F.col("__id")), "left"
     )
     state = persist(
         base.select("node", F.col("node").alias("top"), F.when(F.col("__exists"), F.col("__p")).alias("up"))
@@ -43,14 +44,12 @@ def find_roots(nodes: DataFrame, key: str = "id", parent: str = "parent_id", max
         rounds += 1
         if rounds > max_rounds:
             raise IterationLimitError(f"root search did not settle in {max_rounds} rounds")
-        step = state.alias("a").join(state.alias("b"), F.col("a.up") == F.col("b.node"), "left")
-        state = persist(
-            step.select(
-                F.col("a.node").alias("node"),
-                F.when(F.col("a.up").isNotNull(), F.col("b.top")).otherwise(F.col("a.top")).alias("top"),
-                F.when(F.col("a.up").isNotNull(), F.col("b.up")).alias("up"),
-            )
+        # only unfinished nodes take part in the join: finished ones have no key to look up
+        moving = state.filter(F.col("up").isNotNull()).alias("a")
+        step = moving.join(state.alias("b"), F.col("a.up") == F.col("b.node"), "inner").select(
+            F.col("a.node").alias("node"), F.col("b.top").alias("top"), F.col("b.up").alias("up")
         )
+        state = persist(state.filter(F.col("up").isNull()).unionByName(step))
         remaining = state.filter(F.col("up").isNotNull()).count()
         if remaining >= pending:
             raise IterationLimitError("parent pointers form a cycle")
@@ -70,7 +69,9 @@ def load_resolvable(
     pointer jumping settles within log2(depth) rounds.
     """
     ids = records.select(F.col(key).alias("__id")).distinct().withColumn("__exists", F.lit(True))
-    base = records.select(F.col(key).alias("node"), F.col(ref).alias("__r")).join(ids, F.col("__r") == F.col("__id"), "left")
+    base = spread_probe(records.select(F.col(key).alias("node"), F.col(ref).alias("__r")), F.col("__r"), ["node"]).join(
+        ids, probe_matches(F.col("__id")), "left"
+    )
     good_edge = F.col("__r").isNotNull() & null_as_false("__exists") & (F.col("__r") < F.col("node"))
     state = persist(
         base.select(
@@ -84,14 +85,12 @@ def load_resolvable(
         rounds += 1
         if rounds > max_rounds:
             raise IterationLimitError(f"load order did not settle in {max_rounds} rounds")
-        step = state.alias("a").join(state.alias("b"), F.col("a.up") == F.col("b.node"), "left")
-        state = persist(
-            step.select(
-                F.col("a.node").alias("node"),
-                F.when(F.col("a.up").isNotNull(), F.col("b.up")).alias("up"),
-                (F.col("a.ok") & F.coalesce(F.col("b.ok"), F.lit(True))).alias("ok"),
-            )
+        # only unresolved records take part in the join; resolved ones carry over unchanged
+        moving = state.filter(F.col("up").isNotNull()).alias("a")
+        step = moving.join(state.alias("b"), F.col("a.up") == F.col("b.node"), "inner").select(
+            F.col("a.node").alias("node"), F.col("b.up").alias("up"), (F.col("a.ok") & F.col("b.ok")).alias("ok")
         )
+        state = persist(state.filter(F.col("up").isNull()).unionByName(step))
     return state.select(F.col("node").alias(key), F.col("ok").alias("loaded"))
 
 
@@ -131,7 +130,7 @@ def retain_referenced(
 def detach_children(t: DataFrame, given: DataFrame, key: str = "id", parent: str = "parent_id") -> DataFrame:
     """Direct children of the ``given`` ids become roots; deeper levels keep their parents."""
     ids = given.select(F.col(key).alias("__g")).distinct().withColumn("__hit", F.lit(True))
-    joined = t.join(ids, t[parent] == ids["__g"], "left")
+    joined = spread_probe(t, F.col(parent), [key]).join(ids, probe_matches(F.col("__g")), "left")
     return joined.withColumn(
         parent, F.when(null_as_false("__hit"), F.lit(None).cast(t.schema[parent].dataType)).otherwise(F.col(parent))
     ).select(*t.columns)
@@ -149,8 +148,8 @@ def delete_with_dependents(
     keys = doomed.select(F.col(key).alias("__d")).distinct()
     remaining, deleted = {}, {}
     for name, (df, tie) in tables.items():
-        probe = df.withColumn("__tie", tie)
-        cond = F.col("__tie") == F.col("__d")
-        remaining[name] = probe.join(keys, cond, "left_anti").drop("__tie")
-        deleted[name] = probe.join(keys, cond, "left_semi").drop("__tie")
+        # rows with no tie never match; spreading them keeps them off a single partition
+        probe = spread_probe(df, tie)
+        remaining[name] = probe.join(keys, probe_matches(F.col("__d")), "left_anti").drop("__pk", "__pok")
+        deleted[name] = probe.join(keys, probe_matches(F.col("__d")), "left_semi").drop("__pk", "__pok")
     return remaining, deleted

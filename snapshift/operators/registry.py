@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from snapshift.operators.columns import map_values
 from snapshift.operators.issues import issue_rows
+from snapshift.operators.lookups import probe_matches, spread_probe
+
+
+def _hashed(name: Column) -> Column:
+    return F.when(name.isNotNull(), F.xxhash64(name))
 
 
 def rename_entities(t: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
@@ -38,8 +43,10 @@ def rename_external_ids(
         m["namespace"]
     )
     taken = registry.select(F.col("namespace").alias("__tns"), F.col("name").alias("__taken")).distinct()
-    joined = joined.join(
-        taken, (F.col("namespace") == F.col("__tns")) & (F.col("__new") == F.col("__taken")), "left"
+    taken = taken.withColumn("__th", F.xxhash64("__tns", "__taken"))
+    probe = F.when(F.col("__new").isNotNull(), F.xxhash64("namespace", "__new"))
+    joined = spread_probe(joined, probe, ["namespace", "name"]).join(
+        taken, probe_matches(F.col("__th")) & (F.col("namespace") == F.col("__tns")) & (F.col("__new") == F.col("__taken")), "left"
     )
     conflict = F.col("__new").isNotNull() & F.col("__taken").isNotNull()
     issues = issue_rows(
@@ -57,8 +64,11 @@ def merge_namespaces(registry: DataFrame, source: str, target: str) -> tuple[Dat
     reported.  Other namespaces are untouched.
     """
     names = registry.filter(F.col("namespace") == target).select(F.col("name").alias("__taken")).distinct()
+    names = names.withColumn("__th", F.xxhash64("__taken"))
     probe = F.when(F.col("namespace") == source, F.col("name"))
-    joined = registry.withColumn("__probe", probe).join(names, F.col("__probe") == F.col("__taken"), "left")
+    joined = spread_probe(registry.withColumn("__probe", probe), _hashed(probe), ["namespace", "name"]).join(
+        names, probe_matches(F.col("__th")) & (F.col("__probe") == F.col("__taken")), "left"
+    )
     lost = F.col("__taken").isNotNull()
     issues = issue_rows(
         joined.filter(lost), "merge_namespaces", "registry", F.concat_ws(".", "namespace", "name"),
@@ -82,8 +92,11 @@ def park_external_ids(
     """
     matched = (F.col("namespace") == namespace) & (F.col("entity") == entity) & F.col("name").rlike(pattern)
     names = registry.filter(F.col("namespace") == namespace).select(F.col("name").alias("__taken")).distinct()
+    names = names.withColumn("__th", F.xxhash64("__taken"))
     probe = F.when(matched, F.concat(F.lit(prefix), F.col("name")))
-    joined = registry.withColumn("__probe", probe).join(names, F.col("__probe") == F.col("__taken"), "left")
+    joined = spread_probe(registry.withColumn("__probe", probe), _hashed(probe), ["namespace", "name"]).join(
+        names, probe_matches(F.col("__th")) & (F.col("__probe") == F.col("__taken")), "left"
+    )
     parked = F.col("__probe").isNotNull() & F.col("__taken").isNull()
     joined = joined.withColumn("__parked", parked)
     out = joined.withColumn("name", F.when(parked, F.col("__probe")).otherwise(F.col("name"))).select(*registry.columns)
