@@ -517,6 +517,20 @@ def find_or_create_folder_tables(spark: SparkSession, snapshot_dir: str) -> tupl
     return linked, placeholders
 
 
+def relink_orphan_files(spark: SparkSession, snapshot_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Orphan files with their final folder - the best existing one or the
+    placeholder of their key - and the placeholder folders to append."""
+    linked, placeholders = find_or_create_folder_tables(spark, snapshot_dir)
+    ph = placeholders.select(F.col("tenant_id").alias("__t"), F.col("owner_id").alias("__o"), F.col("id").alias("__ph"))
+    cond = linked["tenant_id"].eqNullSafe(ph["__t"]) & linked["owner_id"].eqNullSafe(ph["__o"])
+    final = linked.join(ph, cond, "left").select("id", F.coalesce("folder_id", "__ph").alias("folder_id"), "placeholder")
+    new_folders = placeholders.select(
+        "id", F.create_map(F.lit(PREFERRED_LANG), F.lit(UNNAMED_FOLDER)).alias("name"), "tenant_id", "owner_id",
+        "active", "create_date",
+    )
+    return final, new_folders
+
+
 def find_or_create_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Files whose folder is gone: the best folder with their key, else a placeholder."""
     return find_or_create_folder_tables(spark, snapshot_dir)[0].select("id", "folder_id", "placeholder")

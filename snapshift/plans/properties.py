@@ -296,11 +296,14 @@ FROM properties
 """
 
 
-def convert_tenant_property_tables(spark: SparkSession, snapshot_dir: str, ledger: DataFrame | None = None) -> dict[str, DataFrame]:
+def convert_tenant_property_tables(
+    spark: SparkSession, snapshot_dir: str, ledger: DataFrame | None = None, fields: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The full conversion run: values, defaults, invalid-default issues and
-    new ledger rows, converting only fields not yet in ``ledger``."""
+    new ledger rows, converting only fields not yet in ``ledger`` (and only
+    ``fields`` when given)."""
     props = _t(spark, snapshot_dir, "properties")
-    items = props.select(*LEDGER_KEYS).distinct()
+    items = props.select(*LEDGER_KEYS).distinct() if fields is None else fields.select(*LEDGER_KEYS).distinct()
     pending = items if ledger is None else pending_work(items, ledger, LEDGER_KEYS)
     values = convert_tenant_properties(spark, snapshot_dir, pending)
     defaults, issues = props_ops.property_defaults(props.join(pending, LEDGER_KEYS, "left_semi"))
@@ -315,6 +318,52 @@ def convert_tenant_property_tables(spark: SparkSession, snapshot_dir: str, ledge
     return {"values": values, "defaults": defaults, "issues": issues, "ledger": new_ledger}
 
 
+def run_property_conversion(
+    spark: SparkSession, snapshot_dir: str, out_dir: str, max_fields: int = 10_000
+) -> DataFrame:
+    """Convert every pending property field, one field at a time, with a ledger.
+
+    ``out_dir`` holds ``values``, ``defaults`` and ``issues`` (partitioned by
+    entity and field) and ``ledger``.  A field already in the ledger is
+    skipped, so a restart continues where the last run stopped.  Each field's
+    outputs are written, partition by partition, before its ledger row is
+    appended; a field whose conversion fails gets an issue row and no ledger
+    row, so the next run retries it.  The field list is small (bounded by
+    ``max_fields``); the per-field work runs on the cluster.  Returns the
+    ledger.
+    """
+    from snapshift.operators.issues import ISSUE_SCHEMA
+
+    ledger_path = f"{out_dir.rstrip('/')}/ledger"
+    ledger_schema = "entity STRING, field STRING, source STRING, records BIGINT, defaults BIGINT"
+    try:
+        ledger = spark.read.schema(ledger_schema).parquet(ledger_path)
+    except Exception:
+        ledger = spark.createDataFrame([], ledger_schema)
+    props = _t(spark, snapshot_dir, "properties")
+    items = pending_work(props.select(*LEDGER_KEYS).distinct(), ledger, LEDGER_KEYS)
+    todo = items.limit(max_fields + 1).collect()
+    if len(todo) > max_fields:
+        raise ValueError(f"more than {max_fields} property fields to convert")
+    for item in sorted(todo, key=lambda r: (r["entity"], r["field"])):
+        one = spark.createDataFrame([(item["entity"], item["field"])], "entity STRING, field STRING")
+        try:
+            tables = convert_tenant_property_tables(spark, snapshot_dir, fields=one)
+            for name in ("values", "defaults"):
+                tables[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    *LEDGER_KEYS
+                ).parquet(f"{out_dir.rstrip('/')}/{name}")
+            tables["issues"].write.mode("append").parquet(f"{out_dir.rstrip('/')}/issues")
+            tables["ledger"].write.mode("append").parquet(ledger_path)
+        except Exception as exc:
+            failed = spark.createDataFrame(
+                [("run_property_conversion", "properties", f"{item['entity']}.{item['field']}", "conversion failed", str(exc)[:1000])],
+                ISSUE_SCHEMA,
+            )
+            failed.write.mode("append").parquet(f"{out_dir.rstrip('/')}/issues")
+    return spark.read.schema(ledger_schema).parquet(ledger_path)
+
+
 __all__ = [
     "VALUE_FIELDS",
     "check_property_map_coverage",

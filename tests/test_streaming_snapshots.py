@@ -92,3 +92,42 @@ def test_write_snapshot_round_trip(spark, tmp_path):
         assert back.schema == df.schema
         assert rows_of(back) == rows_of(df)
     assert before == {n: os.stat(os.path.join(base, f"{n}.parquet")).st_mtime for n in SNAPSHOT_SCHEMAS}
+
+
+def test_property_conversion_run_resumes_from_ledger(spark, tmp_path):
+    from snapshift.plans import properties
+
+    base = data_dir("sf0.001")
+    out = str(tmp_path / "conversion")
+    fields = {(r.entity, r.field) for r in read_table(spark, base, "properties").select("entity", "field").distinct().collect()}
+    # a stop after the first two fields: seed the ledger with them
+    seeded = sorted(fields)[:2]
+    spark.createDataFrame(
+        [(e, f, "properties", 0, 0) for e, f in seeded],
+        "entity STRING, field STRING, source STRING, records BIGINT, defaults BIGINT",
+    ).write.parquet(out + "/ledger")
+    ledger = {(r.entity, r.field): r.records for r in properties.run_property_conversion(spark, base, out).collect()}
+    assert set(ledger) == fields
+    values = spark.read.parquet(out + "/values")
+    converted = {(r.entity, r.field) for r in values.select("entity", "field").distinct().collect()}
+    assert converted == fields - set(seeded)
+    expected = properties.convert_tenant_properties(spark, base).join(
+        spark.createDataFrame(seeded, "entity STRING, field STRING"), ["entity", "field"], "left_anti"
+    )
+    assert values.count() == expected.count()
+    again = properties.run_property_conversion(spark, base, out)
+    assert again.count() == len(fields)
+
+
+def test_relink_orphan_files_to_placeholders(spark):
+    from snapshift.plans import documents
+
+    base = data_dir("sf0.001")
+    final, new_folders = documents.relink_orphan_files(spark, base)
+    linked = documents.find_or_create_folder(spark, base)
+    assert final.count() == linked.count()
+    assert final.filter("folder_id IS NULL").count() == 0
+    ids = {r.id for r in new_folders.collect()}
+    assert {r.folder_id for r in final.filter("placeholder").collect()} <= ids
+    top = read_table(spark, base, "folders").agg(F.max("id")).first()[0]
+    assert all(i > top for i in ids) and not any(r.active for r in new_folders.collect())
