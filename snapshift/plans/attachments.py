@@ -82,3 +82,40 @@ def consolidate_certificate_tables(
 def consolidate_certificates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One certificate record per certificate source, with its linked key."""
     return consolidate_certificate_tables(spark, snapshot_dir)["certificates"]
+
+
+def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_dir: str) -> DataFrame:
+    """Write certificate records, key records, the crosswalk and issues to ``out_dir``.
+
+    New certificate records get fresh ids above every existing record id.  On
+    a rerun a source already in the crosswalk whose record still exists is
+    reused, not created again.  Returns the number of certificates per status
+    (created, reused, failed).
+    """
+    from snapshift.operators.ids import allocate_ids
+
+    base = out_dir.rstrip("/")
+    cw_schema = "source_entity STRING, source_field STRING, source_id BIGINT, target_entity STRING, target_id BIGINT"
+    rec_schema = "id BIGINT, row_id BIGINT, payload BINARY, payload_sha1 STRING, key_attachment_id BIGINT"
+    try:
+        crosswalk = spark.read.schema(cw_schema).parquet(f"{base}/crosswalk")
+        records = spark.read.schema(rec_schema).parquet(f"{base}/certificates")
+    except Exception:
+        crosswalk = spark.createDataFrame([], cw_schema)
+        records = spark.createDataFrame([], rec_schema)
+    certs, keys = _certificate_inputs(spark, snapshot_dir)
+    matches, key_issues = credentials.match_keys(certs.select("row_id", "payload"), keys, "row_id", PUBLIC_PART_BYTES)
+    out = credentials.consolidate_certificates(
+        certs, keys, matches, crosswalk, records.select("id"), CERTIFICATE_ENTITY, CERTIFICATE_FIELD
+    )
+    created = out["certificates"].filter(F.col("status") == "created").join(certs.select("row_id", "payload"), "row_id")
+    top = records.agg(F.max("id")).first()[0] or 0
+    fresh = allocate_ids(created, "row_id", top, new_col="id")
+    fresh.select("id", "row_id", "payload", "payload_sha1", "key_attachment_id").write.mode("append").parquet(f"{base}/certificates")
+    fresh.select(
+        F.lit(CERTIFICATE_ENTITY).alias("source_entity"), F.lit(CERTIFICATE_FIELD).alias("source_field"),
+        F.col("row_id").alias("source_id"), F.lit("certificate").alias("target_entity"), F.col("id").alias("target_id"),
+    ).write.mode("append").parquet(f"{base}/crosswalk")
+    out["keys"].write.mode("overwrite").parquet(f"{base}/keys")
+    out["issues"].unionByName(key_issues).write.mode("append").parquet(f"{base}/issues")
+    return out["counts"]

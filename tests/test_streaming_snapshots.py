@@ -131,3 +131,18 @@ def test_relink_orphan_files_to_placeholders(spark):
     assert {r.folder_id for r in final.filter("placeholder").collect()} <= ids
     top = read_table(spark, base, "folders").agg(F.max("id")).first()[0]
     assert all(i > top for i in ids) and not any(r.active for r in new_folders.collect())
+
+
+def test_certificate_consolidation_reuses_on_rerun(spark, tmp_path):
+    from snapshift.plans import attachments
+
+    base = data_dir("sf0.001")
+    out = str(tmp_path / "certs")
+    first = {r.status: r.records for r in attachments.run_certificate_consolidation(spark, base, out).collect()}
+    second = {r.status: r.records for r in attachments.run_certificate_consolidation(spark, base, out).collect()}
+    assert first.get("created", 0) > 0 and "reused" not in first
+    assert second.get("reused") == first["created"] and "created" not in second
+    assert second.get("failed") == first.get("failed")
+    records = spark.read.parquet(out + "/certificates")
+    assert records.count() == first["created"] and records.select("id").distinct().count() == first["created"]
+    assert spark.read.parquet(out + "/crosswalk").count() == first["created"]
