@@ -144,6 +144,16 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         folded = documents.fold_folders_into_files(spark, snapshot_dir)
         return _one(folded, F.count_if(F.col("name").isNull()) == 0, F.count(F.lit(1)))
 
+    def retired_removed() -> DataFrame:
+        from snapshift.plans import catalog
+
+        res = catalog.check_removed_records(spark, snapshot_dir)
+        return res.select("passed", F.concat_ws("/", "retired", "left_in_table", "left_in_registry").alias("actual"))
+
+    def links_kept() -> DataFrame:
+        lost = documents.unresolved_refs_after_remap(spark, snapshot_dir)
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
     def tags_named() -> DataFrame:
         tags = _t(spark, snapshot_dir, "tags")
         return _one(tags, F.count_if(F.col("name").isNull()) == 0, F.count(F.lit(1)))
@@ -158,6 +168,8 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         Check("contract states recoded", states, [("contracts", ("state",))], "payroll"),
         Check("loadings are fractions", loadings, [("contracts", ("loading",))], "payroll"),
         Check("user types set", user_types, [("users", ("external",))], "base"),
+        Check("retired products removed", retired_removed, [("registry", ("namespace", "name")), ("products", ("id",))], "stock"),
+        Check("folder links kept after remap", links_kept, [("files", ("folder_id",)), ("folders", ("parent_id",))], "documents"),
         Check("tags named", tags_named, [("tags", ("id", "name"))], "documents"),
     ]
 
