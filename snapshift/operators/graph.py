@@ -153,3 +153,55 @@ def delete_with_dependents(
         remaining[name] = probe.join(keys, probe_matches(F.col("__d")), "left_anti").drop("__pk", "__pok")
         deleted[name] = probe.join(keys, probe_matches(F.col("__d")), "left_semi").drop("__pk", "__pok")
     return remaining, deleted
+
+
+def retire_entities(
+    users: DataFrame,
+    fk: str,
+    parents: DataFrame,
+    retired: Column,
+    successor: Column,
+    live: Column,
+    children: DataFrame,
+    child_fk: str,
+    registry: DataFrame,
+    parent_entity: str,
+    child_entity: str,
+    key: str = "id",
+) -> dict[str, DataFrame]:
+    """Retire parents: move live users to the successor, archive and pin the rest.
+
+    ``retired`` and ``successor`` are conditions on ``parents`` choosing the
+    retired rows and the one successor row.  Users (rows whose ``fk`` names a
+    retired parent) that satisfy ``live`` move to the successor; the others
+    keep pointing at the retired parent, as history.  The retired parents and
+    all their children (rows of ``children`` whose ``child_fk`` names one) are
+    archived, and their registry rows pinned.  Returns ``users`` (with a
+    ``moved`` flag), ``parents``, ``children`` and ``registry``.
+    """
+    gone = parents.filter(retired).select(F.col(key).alias("__gone")).distinct()
+    heir = parents.filter(successor).groupBy().agg(F.min(key).alias("__heir"))
+    probe = spread_probe(users, F.col(fk))
+    u = probe.join(gone, probe_matches(F.col("__gone")), "left").crossJoin(F.broadcast(heir))
+    move = F.col("__gone").isNotNull() & F.coalesce(live, F.lit(False)) & F.col("__heir").isNotNull()
+    new_users = u.withColumns(
+        {fk: F.when(move, F.col("__heir")).otherwise(F.col(fk)).cast(users.schema[fk].dataType), "moved": move}
+    ).select(*users.columns, "moved")
+
+    def archive(df: DataFrame, col: str) -> DataFrame:
+        marked = spread_probe(df, F.col(col)).join(gone, probe_matches(F.col("__gone")), "left")
+        return marked.withColumn(
+            "active", F.when(F.col("__gone").isNotNull(), F.lit(False)).otherwise(F.col("active"))
+        ).select(*df.columns)
+
+    new_children = archive(children, child_fk)
+    kids = children.join(gone, children[child_fk] == gone["__gone"], "left_semi").select(F.col(key).alias("__kid"))
+    named = gone.select(F.lit(parent_entity).alias("__e"), F.col("__gone").alias("__rid")).unionByName(
+        kids.select(F.lit(child_entity).alias("__e"), F.col("__kid").alias("__rid"))
+    ).withColumn("__pin", F.lit(True))
+    reg = spread_probe(registry, F.when(F.col("entity").isin(parent_entity, child_entity), F.col("row_id")), ["namespace", "name"])
+    reg = reg.join(named, probe_matches(F.col("__rid")) & (F.col("entity") == F.col("__e")), "left")
+    new_registry = reg.withColumn("pinned", F.when(F.col("__pin"), F.lit(True)).otherwise(F.col("pinned"))).select(
+        *registry.columns
+    )
+    return {"users": new_users, "parents": archive(parents, key), "children": new_children, "registry": new_registry}

@@ -120,3 +120,26 @@ def test_delete_with_dependents(spark):
     )
     assert sorted(r.id for r in remaining["files"].collect()) == [11, 12]
     assert sorted(r.id for r in deleted["messages"].collect()) == [1]
+
+
+def test_retire_entities(spark):
+    structures = spark.createDataFrame([(1, "APPR", True), (2, "STD", True), (3, "OTHER", True)], "id BIGINT, code STRING, active BOOLEAN")
+    rules = spark.createDataFrame([(10, 1, True), (11, 1, True), (12, 2, True)], "id BIGINT, structure_id BIGINT, active BOOLEAN")
+    contracts = spark.createDataFrame(
+        [(100, 1, "open", True), (101, 1, "close", True), (102, 1, "open", False), (103, 3, "open", True), (104, None, "open", True)],
+        "id BIGINT, structure_id BIGINT, state STRING, active BOOLEAN",
+    )
+    registry = spark.createDataFrame(
+        [("p", "s1", "structure", 1, False), ("p", "r10", "rule", 10, None), ("p", "r12", "rule", 12, False), ("p", "x", "product", 1, False)],
+        "namespace STRING, name STRING, entity STRING, row_id BIGINT, pinned BOOLEAN",
+    )
+    out = graph.retire_entities(
+        contracts, "structure_id", structures, F.col("code") == "APPR", F.col("code") == "STD",
+        (F.col("state") == "open") & F.col("active"), rules, "structure_id", registry, "structure", "rule",
+    )
+    assert sorted((r.id, r.structure_id, r.moved) for r in out["users"].collect()) == [
+        (100, 2, True), (101, 1, False), (102, 1, False), (103, 3, False), (104, None, False)
+    ]
+    assert {r.id: r.active for r in out["parents"].collect()} == {1: False, 2: True, 3: True}
+    assert {r.id: r.active for r in out["children"].collect()} == {10: False, 11: False, 12: True}
+    assert {r.name: r.pinned for r in out["registry"].collect()} == {"s1": True, "r10": True, "r12": False, "x": False}
