@@ -240,3 +240,24 @@ def diff_snapshots(before: DataFrame, after: DataFrame, key: str) -> tuple[DataF
         "state", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("rows")
     )
     return per_key, totals
+
+
+def check_removed(retired: DataFrame, table: DataFrame, registry: DataFrame, entity: str, key: str = "id") -> DataFrame:
+    """One row: how many of the ``retired`` ids are left in ``table`` or named
+    by a registry row of ``entity``; passed only for a non-empty retired set
+    with nothing left."""
+    gone = retired.select(F.col(retired.columns[0]).alias("__rid")).distinct()
+    in_table = table.select(F.col(key).alias("__pid")).distinct().withColumn("__in_t", F.lit(True))
+    in_reg = registry.filter(F.col("entity") == entity).select(F.col("row_id").alias("__reg")).distinct().withColumn(
+        "__in_r", F.lit(True)
+    )
+    joined = gone.join(in_table, F.col("__rid") == F.col("__pid"), "left").join(in_reg, F.col("__rid") == F.col("__reg"), "left")
+    agg = joined.groupBy().agg(
+        F.count(F.lit(1)).alias("retired"),
+        F.count_if(F.col("__in_t").isNotNull()).alias("left_in_table"),
+        F.count_if(F.col("__in_r").isNotNull()).alias("left_in_registry"),
+    )
+    return agg.select(
+        F.col("retired").cast("bigint"), F.col("left_in_table").cast("bigint"), F.col("left_in_registry").cast("bigint"),
+        ((F.col("retired") > 0) & (F.col("left_in_table") == 0) & (F.col("left_in_registry") == 0)).alias("passed"),
+    )

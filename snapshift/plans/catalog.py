@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.operators import columns, lookups, rows
+from snapshift.operators import checks, columns, lookups, rows
 from snapshift.operators.collapse import first_if
 from snapshift.operators.properties import column_to_tenant_map
 from snapshift.sources import read_table
@@ -154,18 +154,5 @@ WHERE r.namespace = 'stock' AND r.entity = 'product' AND starts_with(r.name, '8_
 def check_removed_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Verdict: none of the deleted products is left in products or the registry."""
     t = remove_obsolete_record_tables(spark, snapshot_dir)
-    retired = t["outcomes"].filter(F.col("outcome") == "deleted").select(F.col("row_id").alias("__rid")).distinct()
-    in_table = t["products"].select(F.col("id").alias("__pid")).distinct().withColumn("__in_t", F.lit(True))
-    in_reg = t["registry"].filter(F.col("entity") == "product").select(F.col("row_id").alias("__reg")).distinct().withColumn(
-        "__in_r", F.lit(True)
-    )
-    joined = retired.join(in_table, F.col("__rid") == F.col("__pid"), "left").join(in_reg, F.col("__rid") == F.col("__reg"), "left")
-    agg = joined.groupBy().agg(
-        F.count(F.lit(1)).alias("retired"),
-        F.count_if(F.col("__in_t").isNotNull()).alias("left_in_table"),
-        F.count_if(F.col("__in_r").isNotNull()).alias("left_in_registry"),
-    )
-    return agg.select(
-        F.col("retired").cast("bigint"), F.col("left_in_table").cast("bigint"), F.col("left_in_registry").cast("bigint"),
-        ((F.col("retired") > 0) & (F.col("left_in_table") == 0) & (F.col("left_in_registry") == 0)).alias("passed"),
-    )
+    retired = t["outcomes"].filter(F.col("outcome") == "deleted").select("row_id")
+    return checks.check_removed(retired, t["products"], t["registry"], "product")
