@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from snapshift.functions import ref_entity
 from snapshift.operators import checks, collapse, properties as props_ops
-from snapshift.operators.issues import issue_rows
-from snapshift.operators.properties import VALUE_FIELDS, pending_work
+from snapshift.operators.properties import pending_work
 from snapshift.sources import read_table
 
 # record entities that must exist in a table of the snapshot
@@ -362,19 +361,3 @@ def run_property_conversion(
             )
             failed.write.mode("append").parquet(f"{out_dir.rstrip('/')}/issues")
     return spark.read.schema(ledger_schema).parquet(ledger_path)
-
-
-__all__ = [
-    "VALUE_FIELDS",
-    "check_property_map_coverage",
-    "convert_tenant_properties",
-    "decode_record_refs",
-    "default_folder_pairs",
-    "issue_rows",
-    "primary_default_folder",
-    "properties_to_tenant_map",
-    "property_defaults",
-    "property_to_single_value",
-    "resume_property_conversion",
-    "unexplained_links",
-]
