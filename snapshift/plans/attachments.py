@@ -111,11 +111,13 @@ def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_di
     created = out["certificates"].filter(F.col("status") == "created").join(certs.select("row_id", "payload"), "row_id")
     top = records.agg(F.max("id")).first()[0] or 0
     fresh = allocate_ids(created, "row_id", top, new_col="id")
-    fresh.select("id", "row_id", "payload", "payload_sha1", "key_attachment_id").write.mode("append").parquet(f"{base}/certificates")
+    # The crosswalk is written before the records: after a stop in between, a mapped source whose record
+    # is missing is created again on the rerun, with the same id, instead of twice.
     fresh.select(
         F.lit(CERTIFICATE_ENTITY).alias("source_entity"), F.lit(CERTIFICATE_FIELD).alias("source_field"),
         F.col("row_id").alias("source_id"), F.lit("certificate").alias("target_entity"), F.col("id").alias("target_id"),
     ).write.mode("append").parquet(f"{base}/crosswalk")
+    fresh.select("id", "row_id", "payload", "payload_sha1", "key_attachment_id").write.mode("append").parquet(f"{base}/certificates")
     out["keys"].write.mode("overwrite").parquet(f"{base}/keys")
     out["issues"].unionByName(key_issues).write.mode("append").parquet(f"{base}/issues")
     return out["counts"]
