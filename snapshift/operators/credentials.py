@@ -86,7 +86,8 @@ def consolidate_certificates(
         live = crosswalk.filter(
             (F.col("source_entity") == source_entity) & (F.col("source_field") == source_field)
         ).join(live_targets.select(F.col("id").alias("target_id")), "target_id", "left_semi")
-        src = src.join(live.select(F.col("source_id").alias("__mapped")), F.col("row_id") == F.col("__mapped"), "left").withColumn(
+        mapped = live.select(F.col("source_id").alias("__mapped")).distinct()
+        src = src.join(mapped, F.col("row_id") == F.col("__mapped"), "left").withColumn(
             "__reused", F.col("__mapped").isNotNull()
         ).drop("__mapped")
     else:
