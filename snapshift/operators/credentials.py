@@ -8,7 +8,7 @@ every certificate of an owner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshift.functions import sha1_hex, strict_base64_payload
@@ -45,7 +45,7 @@ def match_keys(
     ``key_attachment_id`` and ``usable_keys``, and an issue per candidate
     left unlinked.
     """
-    def prefix(c: str) -> F.Column:
+    def prefix(c: str) -> Column:
         return F.when(F.length(c) >= prefix_len, F.substring(c, 1, prefix_len))
 
     certs = certificates.select(F.col(owner).alias("__o"), prefix("payload").alias("__p"))

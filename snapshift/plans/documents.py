@@ -10,7 +10,7 @@ snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.functions import null_as_false, pick_translation
@@ -45,7 +45,7 @@ def _t(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
     return read_table(spark, snapshot_dir, name)
 
 
-def _en_name(col: str = "name") -> F.Column:
+def _en_name(col: str = "name") -> Column:
     return F.try_element_at(F.col(col), F.lit(PREFERRED_LANG))
 
 

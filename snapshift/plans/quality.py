@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.operators import checks
@@ -91,7 +91,7 @@ UNION ALL SELECT 'registry.folder', count(row_id),
 """
 
 
-def _one(df: DataFrame, passed: F.Column, actual: F.Column) -> DataFrame:
+def _one(df: DataFrame, passed: Column, actual: Column) -> DataFrame:
     return df.groupBy().agg(passed.alias("passed"), actual.cast("string").alias("actual"))
 
 

@@ -7,7 +7,7 @@ schema, so the rest of the library sees the same types as from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,7 @@ def read_jdbc_table(
         return df
     types = dict(df.dtypes)
 
-    def column(f: T.StructField) -> F.Column:
+    def column(f: T.StructField) -> Column:
         if f.name not in types:
             return F.lit(None).cast(f.dataType).alias(f.name)
         if isinstance(f.dataType, (T.MapType, T.ArrayType)) and types[f.name] == "string":
