@@ -154,6 +154,27 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         lost = documents.unresolved_refs_after_remap(spark, snapshot_dir)
         return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
 
+    def certificates_have_content() -> DataFrame:
+        from snapshift.plans import attachments
+
+        certs = attachments.consolidate_certificates(spark, snapshot_dir)
+        created = certs.filter(F.col("status") == "created")
+        return _one(created, F.count_if(F.col("payload_sha1").isNull()) == 0, F.count(F.lit(1)))
+
+    def employee_loadings() -> DataFrame:
+        terms = contracts.migrate_employee_contract_terms(spark, snapshot_dir)
+        return _one(terms, F.count_if(F.col("loading") > 1) == 0, F.count_if(F.col("loading").isNotNull()))
+
+    def codes_resolvable() -> DataFrame:
+        from snapshift.plans import catalog
+
+        merged = catalog.merge_code_catalog_table(spark, snapshot_dir).select(F.col("code").alias("__c"))
+        wanted = _t(spark, snapshot_dir, "products").select(F.trim("catalog_code").alias("__w")).filter(
+            F.col("__w").rlike(catalog.CATALOG_CODE_PATTERN)
+        )
+        missing = wanted.join(merged, F.col("__w") == F.col("__c"), "left_anti")
+        return _one(missing, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
     def tags_named() -> DataFrame:
         tags = _t(spark, snapshot_dir, "tags")
         return _one(tags, F.count_if(F.col("name").isNull()) == 0, F.count(F.lit(1)))
@@ -170,6 +191,9 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         Check("user types set", user_types, [("users", ("external",))], "base"),
         Check("retired products removed", retired_removed, [("registry", ("namespace", "name")), ("products", ("id",))], "stock"),
         Check("folder links kept after remap", links_kept, [("files", ("folder_id",)), ("folders", ("parent_id",))], "documents"),
+        Check("certificates carry content", certificates_have_content, [("attachments", ("entity", "field", "content"))], "certificate"),
+        Check("employee loadings are fractions", employee_loadings, [("contracts", ("employee_id", "loading"))], "payroll"),
+        Check("official codes resolve after merge", codes_resolvable, [("products", ("catalog_code",)), ("code_catalog", ("code",))], "stock"),
         Check("tags named", tags_named, [("tags", ("id", "name"))], "documents"),
     ]
 
