@@ -136,7 +136,7 @@ def collapse_by_preference(
     best = F.min(F.struct(*[F.col(f"__o{i}") for i in range(len(order))], F.col("__member"))).getField("__member")
     out = joined.groupBy("__owner").agg(
         best.alias(member),
-        F.count_distinct("__member").cast("int").alias("candidates"),
+        F.count(F.lit(1)).cast("int").alias("candidates"),
         F.sort_array(F.collect_set("__member")).alias("__ids"),
     )
     return out.select(
