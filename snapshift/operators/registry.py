@@ -101,7 +101,7 @@ def park_external_ids(
     joined = joined.withColumn("__parked", parked)
     out = joined.withColumn("name", F.when(parked, F.col("__probe")).otherwise(F.col("name"))).select(*registry.columns)
     entries = joined.filter(F.col("__probe").isNotNull()).select(
-        F.regexp_extract("name", tenant_pattern, 1).cast("bigint").alias("tenant_id"), F.col("__parked").alias("parked")
+        F.regexp_extract("name", tenant_pattern, 1).try_cast("bigint").alias("tenant_id"), F.col("__parked").alias("parked")
     )
     return out, entries
 

@@ -250,7 +250,7 @@ def apply_patch(
     """Override named fields of records named by external id, pinned ones included.
 
     ``patch`` has (namespace, name, field, value) with text values cast to the
-    column type.  Names with no registry row are ignored.  Only ``fields`` are
+    column type (values that do not convert are ignored).  Names with no registry row are ignored.  Only ``fields`` are
     patched; if a record gets several values for one field, the largest wins.
     """
     named = registry.filter(F.col("entity") == entity).select("namespace", "name", "row_id")
@@ -258,9 +258,8 @@ def apply_patch(
     wide = rows.groupBy("row_id").pivot("field", fields).agg(F.max("value"))
     wide = wide.select(F.col("row_id").alias("__rid"), *[F.col(f).alias(f"__p_{f}") for f in fields])
     joined = t.join(wide, t[key] == wide["__rid"], "left")
+    # a patch value that does not convert to the column type leaves the old value
+    patched = {f: F.col(f"__p_{f}").try_cast(t.schema[f].dataType) for f in fields}
     return joined.withColumns(
-        {
-            f: F.when(F.col("__rid").isNotNull() & F.col(f"__p_{f}").isNotNull(), F.col(f"__p_{f}").cast(t.schema[f].dataType)).otherwise(F.col(f))
-            for f in fields
-        }
+        {f: F.when(F.col("__rid").isNotNull() & patched[f].isNotNull(), patched[f]).otherwise(F.col(f)) for f in fields}
     ).select(*t.columns)

@@ -57,7 +57,7 @@ def merge_code_catalog_table(spark: SparkSession, snapshot_dir: str) -> DataFram
     codes = _t(spark, snapshot_dir, "products").select(F.trim("catalog_code").alias("code")).filter(
         F.col("code").rlike(CATALOG_CODE_PATTERN)
     )
-    return rows.merge_catalog(catalog, codes, order_col=F.col("code").cast("bigint"))
+    return rows.merge_catalog(catalog, codes, order_col=F.col("code").try_cast("bigint"))
 
 
 def merge_code_catalog(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def remove_obsolete_record_tables(spark: SparkSession, snapshot_dir: str) -> dic
     by_files = files.filter(F.col("res_entity") == "product").select("res_id")
     # only the canonical text of an id equals 'product,' followed by that id
     by_props = props.filter(F.col("record_ref").rlike("^product,(0|-?[1-9][0-9]*)$")).select(
-        F.substring("record_ref", len("product,") + 1, 1 << 30).cast("bigint").alias("pid")
+        F.substring("record_ref", len("product,") + 1, 1 << 30).try_cast("bigint").alias("pid")
     )
     outcome, remaining, new_registry, issues = rows.delete_by_registry(
         products, registry, selector, [by_files, by_props], table="products"
