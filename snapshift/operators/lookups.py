@@ -43,8 +43,16 @@ def spread_probe(t: DataFrame, probe: Column, salt: list[str] | None = None) ->
     land in one task.  Rows with a NULL probe get a hash of their own columns
     as key instead, which spreads them over all partitions, and ``__pok``
     false, which keeps them from matching.  Join with ``probe_matches``.
+    ``salt`` names the columns hashed (default: the row's ``id`` when it has
+    one, else every non-map column); identical copies of a row still share a
+    partition, which adaptive skew handling splits when it grows large.
     """
-    hashable = salt or [c for c, dtype in t.dtypes if not dtype.startswith("map")]
+    if salt:
+        hashable = salt
+    elif "id" in t.columns:
+        hashable = ["id"]
+    else:
+        hashable = [c for c, dtype in t.dtypes if not dtype.startswith("map")]
     return t.withColumns(
         {"__pk": F.coalesce(probe.cast("bigint"), F.xxhash64(*hashable)), "__pok": probe.isNotNull()}
     )
