@@ -1,6 +1,7 @@
 """Snapshot sources and sinks."""
 
 from snapshift.sources.schemas import OPTIONAL_SCHEMAS, REGISTRY_COLUMNS, SNAPSHOT_SCHEMAS
+from snapshift.sources.filestore import attach_store_content, read_file_store
 from snapshift.sources.snapshot import Snapshot, read_table, table_path, write_snapshot
 
 __all__ = [
@@ -8,6 +9,8 @@ __all__ = [
     "REGISTRY_COLUMNS",
     "SNAPSHOT_SCHEMAS",
     "Snapshot",
+    "attach_store_content",
+    "read_file_store",
     "read_table",
     "table_path",
     "write_snapshot",

@@ -146,3 +146,27 @@ def test_certificate_consolidation_reuses_on_rerun(spark, tmp_path):
     records = spark.read.parquet(out + "/certificates")
     assert records.count() == first["created"] and records.select("id").distinct().count() == first["created"]
     assert spark.read.parquet(out + "/crosswalk").count() == first["created"]
+
+
+def test_file_store_fills_missing_content(spark, tmp_path):
+    import hashlib
+
+    from snapshift.sources.filestore import attach_store_content, read_file_store
+
+    # made-up stored files for the test: two good entries and one damaged entry
+    blobs = [b"first file", b"second file"]
+    for blob in blobs:
+        digest = hashlib.sha1(blob).hexdigest()
+        (tmp_path / digest[:2]).mkdir(exist_ok=True)
+        (tmp_path / digest[:2] / digest).write_bytes(blob)
+    bad = hashlib.sha1(b"original").hexdigest()
+    (tmp_path / bad[:2]).mkdir(exist_ok=True)
+    (tmp_path / bad[:2] / bad).write_bytes(b"tampered")
+    store = read_file_store(spark, str(tmp_path))
+    assert sorted(r.checksum for r in store.collect()) == sorted(hashlib.sha1(b).hexdigest() for b in blobs)
+    rows = spark.createDataFrame(
+        [(1, None, hashlib.sha1(blobs[0]).hexdigest()), (2, b"inline", hashlib.sha1(blobs[1]).hexdigest()), (3, None, bad), (4, None, None)],
+        "id BIGINT, content BINARY, checksum STRING",
+    )
+    got = {r.id: (bytes(r.content) if r.content is not None else None) for r in attach_store_content(rows, store).collect()}
+    assert got == {1: blobs[0], 2: b"inline", 3: None, 4: None}
