@@ -18,6 +18,7 @@ from snapshift.operators import access, checks, collapse, columns, graph, lookup
 from snapshift.operators.collapse import first_if, latest_timestamp
 from snapshift.operators.ids import allocate_ids, max_id
 from snapshift.operators.issues import issue_rows, union_all
+from snapshift.operators.registry import merge_namespaces
 from snapshift.session import persist, scratch_path
 from snapshift.sources import read_table, write_snapshot
 
@@ -761,13 +762,14 @@ def migrate_document_store_tables(spark: SparkSession, snapshot_dir: str) -> dic
     ).drop("__vid", "__vis")
     new_files = columns.assign_tokens(old_files.unionByName(folder_rows), "access_token", "id", token_secret(spark))
 
-    grants = expand_folder_grants(spark, snapshot_dir)
-    grants = grants.join(cw.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        F.when(F.col("kind") == "folder", F.col("new_id")).otherwise(F.col("doc_id")).alias("doc_id"), "person_id", "role"
+    grants, _ = lookups.remap_keys(
+        expand_folder_grants(spark, snapshot_dir), "doc_id", cw, "id", "new_id", "keep",
+        key="doc_id", table="file_access", where=F.col("kind") == "folder",
     )
+    grants = grants.select("doc_id", "person_id", "role")
 
     messages = lookups.retarget_refs(_t(spark, snapshot_dir, "messages"), "entity", "row_id", "folder", "file", cw, "id", "new_id")
-    merged, reg_issues = merge_namespaces_for_documents(registry)
+    merged, reg_issues = merge_namespaces(registry, "docs_legacy", "docs")
     new_registry = lookups.retarget_refs(merged, "entity", "row_id", "folder", "file", cw, "id", "new_id")
     return {
         "files": new_files,
@@ -779,12 +781,6 @@ def migrate_document_store_tables(spark: SparkSession, snapshot_dir: str) -> dic
     }
 
 
-def merge_namespaces_for_documents(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    from snapshift.operators.registry import merge_namespaces
-
-    return merge_namespaces(registry, "docs_legacy", "docs")
-
-
 def migrate_document_store(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the document-store upgrade and write the new tables.
 
