@@ -1,9 +1,11 @@
 """Access rights: group grants on containers become per-person rights.
 
 Grants are first reduced to one row per (folder, user) with two flags (may
-write, may read), so the later join with the contained items multiplies each
-item by that folder's distinct members only once.  A folder holding a large
-share of all items is a skewed join key; adaptive execution splits it.
+write, may read) and then to one row per (folder, person), so the later join
+with the contained items multiplies each item by that folder's distinct
+persons only once and each output row is final as it leaves the join.  A
+folder holding a large share of all items is a skewed join key; adaptive
+execution splits it.
 """
 
 from __future__ import annotations
@@ -57,34 +59,47 @@ def expand_grants(
     (``own_only_write`` for edit, ``own_only_read`` for view; NULL is false).
     Rows in ``existing`` (kind, doc_id, person_id) win: they are not emitted
     again, so a second run adds nothing.
+
+    Rights are first gathered per (folder, person) as the short list of that
+    person's users and their two flags, so each (item, person) row is decided
+    right after the item join, with no shuffle of the output.
     """
     eligible = users.filter(eligible_user).select(F.col("id").alias("user_id"))
     persons = users.select(F.col("id").alias("user_id"), "person_id")
-    rights = folder_member_rights(grants, memberships(users), eligible)
+    rights = folder_member_rights(grants, memberships(users), eligible).filter(F.col("may_write") | F.col("may_read"))
     meta = folders.select(
         F.col("id").alias("folder_id"),
         folder_owner.alias("__owner"),
         null_as_false("own_only_write").alias("__oow"),
         null_as_false("own_only_read").alias("__oor"),
     )
-    rights = rights.join(meta, "folder_id")
-    on_folder = rights.filter((F.col("may_write") | F.col("may_read")) & ~F.col("user_id").eqNullSafe(F.col("__owner"))).select(
-        F.lit("folder").alias("kind"), F.col("folder_id").alias("doc_id"), "user_id", F.col("may_write").alias("__edit")
+    per_person = (
+        rights.join(persons, "user_id")
+        .join(meta, "folder_id")
+        .groupBy("folder_id", "person_id", "__owner", "__oow", "__oor")
+        .agg(F.collect_list(F.struct("user_id", "may_write", "may_read")).alias("__users"))
+    )
+
+    def others(owner: Column) -> Column:
+        return F.filter("__users", lambda u: ~u["user_id"].eqNullSafe(owner))
+
+    on_folder = per_person.select(
+        F.lit("folder").alias("kind"), F.col("folder_id").alias("doc_id"), "person_id",
+        others(F.col("__owner")).alias("__mine"),
+    ).filter(F.size("__mine") > 0).select(
+        "kind", "doc_id", "person_id",
+        F.when(F.exists("__mine", lambda u: u["may_write"]), "edit").otherwise("view").alias("role"),
     )
-    item_rights = rights.select(
-        "folder_id",
-        "user_id",
-        (F.col("may_write") & ~F.col("__oow")).alias("__ew"),
-        (F.col("may_read") & ~F.col("__oor")).alias("__vr"),
-    ).filter(F.col("__ew") | F.col("__vr"))
     docs = items.select(F.col("id").alias("doc_id"), "folder_id", F.col("owner_id").alias("__item_owner"))
-    on_items = docs.join(item_rights, "folder_id").filter(~F.col("user_id").eqNullSafe(F.col("__item_owner"))).select(
-        F.lit("file").alias("kind"), "doc_id", "user_id", F.col("__ew").alias("__edit")
+    on_items = docs.join(per_person, "folder_id").select(
+        "doc_id", "person_id", "__oow", "__oor", others(F.col("__item_owner")).alias("__mine")
     )
-    per_user = on_folder.unionByName(on_items).join(persons, "user_id")
-    out = per_user.groupBy("kind", "doc_id", "person_id").agg(F.max("__edit").alias("__edit")).select(
-        "kind", "doc_id", "person_id", F.when(F.col("__edit"), "edit").otherwise("view").alias("role")
+    edit = F.exists("__mine", lambda u: u["may_write"]) & ~F.col("__oow")
+    view = F.exists("__mine", lambda u: u["may_read"]) & ~F.col("__oor")
+    on_items = on_items.filter(edit | view).select(
+        F.lit("file").alias("kind"), "doc_id", "person_id", F.when(edit, "edit").otherwise("view").alias("role")
     )
+    out = on_folder.unionByName(on_items)
     if existing is not None:
         out = out.join(existing.select("kind", "doc_id", "person_id"), ["kind", "doc_id", "person_id"], "left_anti")
     return out
