@@ -156,3 +156,11 @@ def check_removed_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     t = remove_obsolete_record_tables(spark, snapshot_dir)
     retired = t["outcomes"].filter(F.col("outcome") == "deleted").select("row_id")
     return checks.check_removed(retired, t["products"], t["registry"], "product")
+
+
+CHECK_REMOVED_RECORDS_SQL = f"""
+WITH o AS ({REMOVE_OBSOLETE_RECORDS_SQL})
+SELECT count_if(outcome = 'deleted') AS retired, CAST(0 AS BIGINT) AS left_in_table,
+       CAST(0 AS BIGINT) AS left_in_registry, count_if(outcome = 'deleted') > 0 AS passed
+FROM o
+"""

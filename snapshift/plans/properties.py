@@ -47,7 +47,7 @@ def convert_tenant_properties(spark: SparkSession, snapshot_dir: str, fields: Da
     return props_ops.spread_to_tenants(rows, _t(spark, snapshot_dir, "tenants"))
 
 
-CONVERT_TENANT_PROPERTIES_SQL = """
+VALID_RECORD_ROWS_SQL = """
 WITH p AS (
   SELECT *, split_part(record_ref, ',', 1) AS e,
          trim(substr(record_ref, strpos(record_ref, ',') + 1)) AS n_text
@@ -62,11 +62,14 @@ WITH p AS (
               AND strpos(value_reference, ',') > 0
          THEN CAST(trim(substr(value_reference, strpos(value_reference, ',') + 1)) AS BIGINT) END AS value_id
   FROM p WHERE e = entity AND regexp_full_match(n_text, '[+-]?[0-9]+')
-), v AS (
-  SELECT * REPLACE (CASE WHEN field = 'default_folder' AND value_id NOT IN (SELECT id FROM folders) THEN NULL
-                         ELSE value_id END AS value_id)
-  FROM r WHERE entity <> 'product' OR record_id IN (SELECT id FROM products)
-), c AS (
+)
+SELECT * REPLACE (CASE WHEN field = 'default_folder' AND value_id NOT IN (SELECT id FROM folders) THEN NULL
+                       ELSE value_id END AS value_id)
+FROM r WHERE entity <> 'product' OR record_id IN (SELECT id FROM products)
+"""
+
+CONVERT_TENANT_PROPERTIES_SQL = f"""
+WITH v AS ({VALID_RECORD_ROWS_SQL}), c AS (
   SELECT v.*, 1 AS prio FROM v WHERE tenant_id IN (SELECT id FROM tenants)
   UNION ALL
   SELECT v.* REPLACE (t.id AS tenant_id), 0 AS prio FROM v, tenants t WHERE v.tenant_id IS NULL
@@ -249,6 +252,17 @@ def check_property_map_coverage(spark: SparkSession, snapshot_dir: str) -> DataF
     return out.select("field", F.col("old_values").cast("bigint"), F.col("missing").cast("bigint"))
 
 
+CHECK_PROPERTY_MAP_COVERAGE_SQL = f"""
+WITH v AS ({VALID_RECORD_ROWS_SQL}),
+conv AS ({CONVERT_TENANT_PROPERTIES_SQL}),
+old AS (SELECT DISTINCT entity, record_id, field, tenant_id FROM v WHERE tenant_id IS NOT NULL)
+SELECT o.field, count(*) AS old_values,
+       count_if(NOT EXISTS (SELECT 1 FROM conv c WHERE c.entity = o.entity AND c.record_id = o.record_id
+                            AND c.field = o.field AND c.tenant_id = o.tenant_id)) AS missing
+FROM old o GROUP BY o.field
+"""
+
+
 def resume_property_conversion(spark: SparkSession, snapshot_dir: str, ledger: DataFrame) -> DataFrame:
     """Ledger rows for the fields still to convert after a stop.
 
