@@ -118,6 +118,12 @@ def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_di
         F.col("row_id").alias("source_id"), F.lit("certificate").alias("target_entity"), F.col("id").alias("target_id"),
     ).write.mode("append").parquet(f"{base}/crosswalk")
     fresh.select("id", "row_id", "payload", "payload_sha1", "key_attachment_id").write.mode("append").parquet(f"{base}/certificates")
-    out["keys"].write.mode("overwrite").parquet(f"{base}/keys")
+    key_schema = "key_attachment_id BIGINT, row_id BIGINT, payload BINARY, payload_sha1 STRING"
+    try:
+        known_keys = spark.read.schema(key_schema).parquet(f"{base}/keys").select("key_attachment_id")
+    except Exception:
+        known_keys = spark.createDataFrame([], "key_attachment_id BIGINT")
+    # only keys not recorded by an earlier run are added; nothing written before is replaced
+    out["keys"].join(known_keys, "key_attachment_id", "left_anti").write.mode("append").parquet(f"{base}/keys")
     out["issues"].unionByName(key_issues).write.mode("append").parquet(f"{base}/issues")
     return out["counts"]

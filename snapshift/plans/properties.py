@@ -336,23 +336,23 @@ def run_property_conversion(
 ) -> DataFrame:
     """Convert every pending property field, one field at a time, with a ledger.
 
-    ``out_dir`` holds ``values``, ``defaults`` and ``issues`` (partitioned by
-    entity and field) and ``ledger``.  A field already in the ledger is
-    skipped, so a restart continues where the last run stopped.  Each field's
-    outputs are written, partition by partition, before its ledger row is
-    appended; a field whose conversion fails gets an issue row and no ledger
-    row, so the next run retries it.  The field list is small (bounded by
-    ``max_fields``); the per-field work runs on the cluster.  Returns the
-    ledger.
+    ``out_dir`` holds ``values``, ``defaults`` and ``issues`` and the
+    ``ledger``.  A field already in the ledger is skipped, so a restart
+    continues where the last run stopped.  Each field's outputs are written
+    under a fresh ``attempt`` before its ledger row (which names that
+    attempt) is appended; a field whose conversion fails gets an issue row
+    and no ledger row, so the next run retries it.  Nothing is ever deleted:
+    outputs of failed attempts stay but are never read, because readers
+    (``read_conversion``) keep only the attempts the ledger names.  The field
+    list is small (bounded by ``max_fields``); the per-field work runs on the
+    cluster.  Returns the ledger.
     """
+    import uuid
+
     from snapshift.operators.issues import ISSUE_SCHEMA
 
-    ledger_path = f"{out_dir.rstrip('/')}/ledger"
-    ledger_schema = "entity STRING, field STRING, source STRING, records BIGINT, defaults BIGINT"
-    try:
-        ledger = spark.read.schema(ledger_schema).parquet(ledger_path)
-    except Exception:
-        ledger = spark.createDataFrame([], ledger_schema)
+    base = out_dir.rstrip("/")
+    ledger = read_ledger(spark, base)
     props = _t(spark, snapshot_dir, "properties")
     items = pending_work(props.select(*LEDGER_KEYS).distinct(), ledger, LEDGER_KEYS)
     todo = items.limit(max_fields + 1).collect()
@@ -360,18 +360,37 @@ def run_property_conversion(
         raise ValueError(f"more than {max_fields} property fields to convert")
     for item in sorted(todo, key=lambda r: (r["entity"], r["field"])):
         one = spark.createDataFrame([(item["entity"], item["field"])], "entity STRING, field STRING")
+        attempt = uuid.uuid4().hex
         try:
             tables = convert_tenant_property_tables(spark, snapshot_dir, fields=one)
             for name in ("values", "defaults"):
-                tables[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    *LEDGER_KEYS
-                ).parquet(f"{out_dir.rstrip('/')}/{name}")
-            tables["issues"].write.mode("append").parquet(f"{out_dir.rstrip('/')}/issues")
-            tables["ledger"].write.mode("append").parquet(ledger_path)
+                tables[name].withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+                    *LEDGER_KEYS, "attempt"
+                ).parquet(f"{base}/{name}")
+            tables["issues"].write.mode("append").parquet(f"{base}/issues")
+            tables["ledger"].withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{base}/ledger")
         except Exception as exc:
             failed = spark.createDataFrame(
                 [("run_property_conversion", "properties", f"{item['entity']}.{item['field']}", "conversion failed", str(exc)[:1000])],
                 ISSUE_SCHEMA,
             )
-            failed.write.mode("append").parquet(f"{out_dir.rstrip('/')}/issues")
-    return spark.read.schema(ledger_schema).parquet(ledger_path)
+            failed.write.mode("append").parquet(f"{base}/issues")
+    return read_ledger(spark, base)
+
+
+LEDGER_SCHEMA = "entity STRING, field STRING, source STRING, records BIGINT, defaults BIGINT, attempt STRING"
+
+
+def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The conversion ledger under ``out_dir`` (empty when there is none yet)."""
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir.rstrip('/')}/ledger")
+    except Exception:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def read_conversion(spark: SparkSession, out_dir: str, name: str = "values") -> DataFrame:
+    """Converted ``values`` or ``defaults``, only from the attempts the ledger records."""
+    done = read_ledger(spark, out_dir).select(*LEDGER_KEYS, "attempt")
+    data = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+    return data.join(done, [*LEDGER_KEYS, "attempt"], "left_semi").drop("attempt")

@@ -110,14 +110,17 @@ class Snapshot:
 
 
 def write_snapshot(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table to ``out_dir/<name>.parquet``, replacing that table whole.
+    """Write each table to ``out_dir/<name>.parquet`` as a new snapshot version.
 
     The source snapshot is never touched: the new version goes to its own
-    folder.  Rows are written as they are, repeated rows included.
+    folder.  Rows are written as they are, repeated rows included.  A table
+    that already exists there is never deleted or appended to; the write
+    fails instead, so a rerun goes to a new version folder and the old
+    version stays readable until its owner removes it.
     """
     written = {}
     for name, df in tables.items():
         path = table_path(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written[name] = path
     return written

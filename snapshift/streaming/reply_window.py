@@ -9,14 +9,17 @@ only the chats it changed (update mode).
 
 The sink is an upsert by chat: each micro-batch merges its changed chats into
 the previous version of the result table and writes the merged table as a new
-version folder ``epoch=<n>``.  Replaying an epoch after a failure rewrites the
-same folder from the same inputs, and the merge is a maximum, so the result
-neither loses nor double counts rows.  Readers take the highest epoch.
+version folder ``epoch=<n>/attempt=<id>``.  Nothing is overwritten: replaying
+an epoch after a failure writes another attempt of the same epoch from the
+same inputs.  Readers take the highest epoch and merge its attempts by
+maximum, which is exact because every attempt holds final values, so the
+result neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,7 @@ from snapshift.plans.messages import customer_messages
 from snapshift.session import scratch_path
 from snapshift.sources import SNAPSHOT_SCHEMAS, read_table, table_path
 
-RESULT_SCHEMA = "row_id BIGINT, last_message_id BIGINT, epoch BIGINT"
+RESULT_SCHEMA = "row_id BIGINT, last_message_id BIGINT, epoch BIGINT, attempt STRING"
 
 
 def read_reply_window(spark: SparkSession, sink_dir: str, before_epoch: int | None = None) -> DataFrame | None:
@@ -41,7 +44,8 @@ def read_reply_window(spark: SparkSession, sink_dir: str, before_epoch: int | No
     latest = versions.agg(F.max("epoch")).first()[0]
     if latest is None:
         return None
-    return versions.filter(F.col("epoch") == latest).select("row_id", "last_message_id")
+    newest = versions.filter(F.col("epoch") == latest)
+    return newest.groupBy("row_id").agg(F.max("last_message_id").alias("last_message_id"))
 
 
 def _upsert(sink_dir: str):
@@ -51,7 +55,7 @@ def _upsert(sink_dir: str):
         previous = read_reply_window(spark, sink_dir, before_epoch=epoch)
         merged = changed if previous is None else previous.unionByName(changed)
         merged = merged.groupBy("row_id").agg(F.max("last_message_id").alias("last_message_id"))
-        merged.write.mode("overwrite").parquet(f"{sink_dir}/epoch={epoch}")
+        merged.write.mode("errorifexists").parquet(f"{sink_dir}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
     return merge
 

@@ -86,7 +86,9 @@ def test_write_snapshot_round_trip(spark, tmp_path):
     out = str(tmp_path / "v2")
     tables = {n: snap[n] for n in SNAPSHOT_SCHEMAS}
     write_snapshot(tables, out)
-    write_snapshot(tables, out)
+    # a second write into the same version is refused and leaves the first intact
+    with pytest.raises(Exception):
+        write_snapshot(tables, out)
     for name, df in tables.items():
         back = read_table(spark, out, name)
         assert back.schema == df.schema
@@ -103,12 +105,11 @@ def test_property_conversion_run_resumes_from_ledger(spark, tmp_path):
     # a stop after the first two fields: seed the ledger with them
     seeded = sorted(fields)[:2]
     spark.createDataFrame(
-        [(e, f, "properties", 0, 0) for e, f in seeded],
-        "entity STRING, field STRING, source STRING, records BIGINT, defaults BIGINT",
+        [(e, f, "properties", 0, 0, "before-the-stop") for e, f in seeded], properties.LEDGER_SCHEMA
     ).write.parquet(out + "/ledger")
     ledger = {(r.entity, r.field): r.records for r in properties.run_property_conversion(spark, base, out).collect()}
     assert set(ledger) == fields
-    values = spark.read.parquet(out + "/values")
+    values = properties.read_conversion(spark, out)
     converted = {(r.entity, r.field) for r in values.select("entity", "field").distinct().collect()}
     assert converted == fields - set(seeded)
     expected = properties.convert_tenant_properties(spark, base).join(
