@@ -77,3 +77,78 @@ def test_stash_is_idempotent(spark, values):
     restored = columns.restore_columns(once, ["code", "n"]).select("id", "code", "n")
     assert sorted(tuple(r) for r in restored.collect()) == sorted(tuple(r) for r in df.collect())
     assert once.filter(F.col("code").isNotNull()).count() == 0
+
+
+PROPERTY_ROWS = st.lists(
+    st.tuples(
+        st.integers(1, 4),                                   # record id
+        st.one_of(st.none(), st.integers(1, 3), st.just(9)),  # tenant (9 is unknown)
+        st.one_of(st.none(), st.floats(0, 100, allow_nan=False).map(lambda x: round(x, 2))),
+    ),
+    max_size=20,
+)
+
+
+@SETTINGS
+@given(rows=PROPERTY_ROWS)
+def test_spread_to_tenants_matches_brute_force(spark, rows):
+    from snapshift.operators.properties import record_rows, spread_to_tenants
+
+    data = [
+        (i + 1, "cost", "product", f"product,{rec}", tenant, "float", None, value, None, None, None)
+        for i, (rec, tenant, value) in enumerate(rows)
+    ]
+    schema = (
+        "id BIGINT, field STRING, entity STRING, record_ref STRING, tenant_id BIGINT, value_type STRING, "
+        "value_integer BIGINT, value_float DOUBLE, value_text STRING, value_datetime TIMESTAMP_NTZ, value_reference STRING"
+    )
+    props = spark.createDataFrame(data, schema)
+    tenants = spark.createDataFrame([(1,), (2,), (3,)], "id BIGINT")
+    got = {(r.record_id, r.tenant_id): r.value_float for r in spread_to_tenants(record_rows(props), tenants).collect()}
+    expected = {}
+    for rec in {r for r, _, _ in rows}:
+        for tenant in (1, 2, 3):
+            own = [(i, v) for i, (r, t, v) in enumerate(rows) if r == rec and t == tenant]
+            shared = [(i, v) for i, (r, t, v) in enumerate(rows) if r == rec and t is None]
+            if own:
+                expected[(rec, tenant)] = max(own)[1]
+            elif shared:
+                expected[(rec, tenant)] = max(shared)[1]
+    assert got == expected
+
+
+EDGES = st.lists(st.tuples(st.integers(1, 12), st.integers(1, 12)), max_size=25)
+
+
+@SETTINGS
+@given(edges=EDGES, refs=st.sets(st.integers(1, 15), max_size=5), cands=st.sets(st.integers(1, 12), min_size=1, max_size=12))
+def test_retain_referenced_matches_brute_force(spark, edges, refs, cands):
+    from snapshift.operators.graph import retain_referenced
+
+    cand_edges = sorted({(a, b) for a, b in edges if a in cands and b in cands})
+    kept = {c for c in cands if c in refs}
+    while True:
+        more = {b for a, b in cand_edges if a in kept} - kept
+        if not more:
+            break
+        kept |= more
+    got = retain_referenced(
+        spark.createDataFrame([(c,) for c in sorted(cands)], "id BIGINT"),
+        spark.createDataFrame([(r,) for r in sorted(refs)], "target BIGINT"),
+        spark.createDataFrame(cand_edges, "source BIGINT, target BIGINT"),
+    )
+    assert {r.id: r.kept for r in got.collect()} == {c: c in kept for c in cands}
+
+
+@SETTINGS
+@given(parents=st.lists(st.one_of(st.none(), st.integers(1, 15)), min_size=1, max_size=15))
+def test_load_resolvable_matches_brute_force(spark, parents):
+    from snapshift.operators.graph import load_resolvable
+
+    table = {i + 1: p for i, p in enumerate(parents)}
+    loaded = {}
+    for node in sorted(table):
+        p = table[node]
+        loaded[node] = p is None or (p in loaded and p < node and loaded[p])
+    got = load_resolvable(spark.createDataFrame(sorted(table.items()), "id BIGINT, parent_id BIGINT"))
+    assert {r.id: r.loaded for r in got.collect()} == loaded
