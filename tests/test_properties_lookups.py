@@ -217,3 +217,30 @@ def test_find_or_create_parent_null_safe_keys(spark):
     ]
     ph = placeholders.collect()
     assert [(r.t, r.o, r.id, r.create_date, r.active) for r in ph] == [(3, None, 4, dt.datetime(2023, 5, 1), False)]
+
+
+def test_tenant_fallback_join_agrees_with_literal_list(spark, monkeypatch):
+    tenants = spark.createDataFrame([(1,), (2,), (3,)], "id BIGINT")
+    products = spark.createDataFrame([(10,), (11,)], "id BIGINT")
+    data = [
+        prop(1, "cost", "product,10", None, "float", flt=3.0),
+        prop(2, "cost", "product,10", 1, "float", flt=5.5),
+        prop(3, "cost", "product,11", 2, "float"),
+        prop(4, "cost", "product,11", 9, "float", flt=9.0),
+    ]
+    df = spark.createDataFrame(data, PROPS)
+    plain = spark.createDataFrame([(1, 5, 1), (2, 7, None), (3, 0, 1)], "id BIGINT, v INT, t BIGINT")
+
+    def run():
+        spread = properties.spread_to_tenants(properties.record_rows(df, {"product": products}), tenants)
+        maps = properties.column_to_tenant_map(plain, "v", "t", tenants)
+        return (
+            sorted((r.record_id, r.tenant_id, r.value_float) for r in spread.collect()),
+            sorted((r.id, sorted(r.v.items())) for r in maps.collect()),
+        )
+
+    literal = run()
+    monkeypatch.setattr(properties, "TENANT_LIST_LIMIT", 1)
+    assert run() == literal
+    assert literal[0] == [(10, 1, 5.5), (10, 2, 3.0), (10, 3, 3.0), (11, 2, None)]
+    assert literal[1] == [(1, [(1, 5)]), (2, [(1, 7), (2, 7), (3, 7)])]
