@@ -47,7 +47,7 @@ def convert_tenant_properties(spark: SparkSession, snapshot_dir: str, fields: Da
     return props_ops.spread_to_tenants(rows, _t(spark, snapshot_dir, "tenants"))
 
 
-VALID_RECORD_ROWS_SQL = """
+PROPERTY_RECORD_ROWS_SQL = """
 WITH p AS (
   SELECT *, split_part(record_ref, ',', 1) AS e,
          trim(substr(record_ref, strpos(record_ref, ',') + 1)) AS n_text
@@ -69,7 +69,7 @@ FROM r WHERE entity <> 'product' OR record_id IN (SELECT id FROM products)
 """
 
 CONVERT_TENANT_PROPERTIES_SQL = f"""
-WITH v AS ({VALID_RECORD_ROWS_SQL}), c AS (
+WITH v AS ({PROPERTY_RECORD_ROWS_SQL}), c AS (
   SELECT v.*, 1 AS prio FROM v WHERE tenant_id IN (SELECT id FROM tenants)
   UNION ALL
   SELECT v.* REPLACE (t.id AS tenant_id), 0 AS prio FROM v, tenants t WHERE v.tenant_id IS NULL
@@ -253,7 +253,7 @@ def check_property_map_coverage(spark: SparkSession, snapshot_dir: str) -> DataF
 
 
 CHECK_PROPERTY_MAP_COVERAGE_SQL = f"""
-WITH v AS ({VALID_RECORD_ROWS_SQL}),
+WITH v AS ({PROPERTY_RECORD_ROWS_SQL}),
 conv AS ({CONVERT_TENANT_PROPERTIES_SQL}),
 old AS (SELECT DISTINCT entity, record_id, field, tenant_id FROM v WHERE tenant_id IS NOT NULL)
 SELECT o.field, count(*) AS old_values,
