@@ -415,6 +415,32 @@ SELECT id, id IN (SELECT folder_id FROM files) AS has_files,
 FROM folders
 """
 
+def folder_first_file_date(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per folder, the creation time of its first file made after the folder itself.
+
+    Files dated before their folder (carried over from an older store) do
+    not count; a folder with no such file gets NULL.  The filter compares
+    child and parent, so files are joined to their folder's date first and
+    the minimum is a partial aggregate per folder.
+    """
+    folders = _t(spark, snapshot_dir, "folders").select("id", "create_date")
+    dated = folders.select(F.col("id").alias("__fid"), F.col("create_date").alias("__folder_date"))
+    files = _t(spark, snapshot_dir, "files").select("folder_id", "create_date")
+    kids = files.join(dated, files["folder_id"] == dated["__fid"], "inner")
+    out = collapse.rollup_children(
+        folders.select("id"), kids, ("id", "folder_id"), "min", "create_date", "first_file_date",
+        where=F.col("create_date") >= F.col("__folder_date"),
+    )
+    return out.select("id", "first_file_date")
+
+
+FOLDER_FIRST_FILE_DATE_SQL = """
+SELECT d.id, (SELECT min(f.create_date) FROM files f WHERE f.folder_id = d.id AND f.create_date >= d.create_date)
+       AS first_file_date
+FROM folders d
+"""
+
+
 # ---------------------------------------------------------------- tenants and keys
 
 
