@@ -229,3 +229,31 @@ SELECT id, CASE WHEN state = 'open' AND active THEN 'STD' ELSE structure_code EN
        coalesce(state = 'open' AND active, false) AS moved
 FROM contracts WHERE structure_code = 'APPR'
 """
+
+
+def retire_pay_structure_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
+    """The whole retirement on the extracted structures table.
+
+    Structures are extracted from the contracts' codes; live contracts of the
+    retired structure move to the successor, the retired structure and its
+    rules are archived and their registry rows pinned.  The snapshot has no
+    rules table, so the rules side is empty here.  Returns ``contracts`` (with
+    ``structure_id``, ``structure_code`` and ``moved``), ``structures``,
+    ``rules`` and ``registry``.
+    """
+    from snapshift.operators.graph import retire_entities
+
+    structures, linked = extract_pay_structures_tables(spark, snapshot_dir)
+    structures = structures.select("id", "code", F.lit(True).alias("active"))
+    rules = spark.createDataFrame([], "id BIGINT, structure_id BIGINT, active BOOLEAN")
+    out = retire_entities(
+        linked, "structure_id", structures,
+        F.col("code") == RETIRED_STRUCTURE, F.col("code") == SUCCESSOR_STRUCTURE,
+        (F.col("state") == "open") & F.col("active"),
+        rules, "structure_id", read_table(spark, snapshot_dir, "registry"), "payroll_structure", "payroll_rule",
+    )
+    codes = structures.select(F.col("id").alias("__sid"), F.col("code").alias("__code"))
+    moved = out["users"].join(codes, F.col("structure_id") == F.col("__sid"), "left").withColumn(
+        "structure_code", F.col("__code")
+    ).drop("__sid", "__code")
+    return {"contracts": moved, "structures": out["parents"], "rules": out["children"], "registry": out["registry"]}

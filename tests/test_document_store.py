@@ -25,3 +25,21 @@ def test_document_store_integrity(spark):
         assert folder_msgs.join(ids, "doc_id", "left_anti").count() == 0
         assert messages.count() == read_table(spark, base, "messages").count()
         assert t["registry"].filter(F.col("namespace") == "docs_legacy").count() == 0
+
+
+def test_retirement_on_extracted_structures_agrees(spark):
+    from snapshift.plans import contracts
+
+    for scale in ("sf0.001", "odd"):
+        base = data_dir(scale)
+        tables = contracts.retire_pay_structure_tables(spark, base)
+        retired_ids = {r.id for r in contracts.retire_pay_structure(spark, base).collect()}
+        via_tables = {
+            r.id: (r.structure_code, r.moved)
+            for r in tables["contracts"].collect()
+            if r.id in retired_ids
+        }
+        direct = {r.id: (r.structure_code, r.moved) for r in contracts.retire_pay_structure(spark, base).collect()}
+        assert via_tables == direct
+        archived = {r.code: r.active for r in tables["structures"].collect()}
+        assert archived["APPR"] is False and archived["STD"] is True
