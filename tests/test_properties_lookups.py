@@ -244,3 +244,19 @@ def test_tenant_fallback_join_agrees_with_literal_list(spark, monkeypatch):
     assert run() == literal
     assert literal[0] == [(10, 1, 5.5), (10, 2, 3.0), (10, 3, 3.0), (11, 2, None)]
     assert literal[1] == [(1, [(1, 5)]), (2, [(1, 7), (2, 7), (3, 7)])]
+
+
+def test_collapse_if_single_counts_partners(spark):
+    owners = spark.createDataFrame([(1,), (2,), (3,)], "id BIGINT")
+    bridge = spark.createDataFrame([(2, 20), (3, 30), (3, 31), (3, 31)], "owner BIGINT, member BIGINT")
+    out = collapse.collapse_if_single(owners, bridge, "owner", "member", "single", "partners")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, None, 0), (2, 20, 1), (3, None, 2)]
+
+
+def test_fk_to_bridge_modes(spark):
+    t = spark.createDataFrame([(1, 10), (2, 20), (3, None), (2, 21)], "owner BIGINT, fk BIGINT")
+    bridge = spark.createDataFrame([(2, 20), (4, 40)], "owner_id BIGINT, member_id BIGINT")
+    by_pair = sorted(tuple(r) for r in rows.fk_to_bridge(t, "owner", "fk", bridge, skip="pair").collect())
+    by_owner = sorted(tuple(r) for r in rows.fk_to_bridge(t, "owner", "fk", bridge, skip="owner").collect())
+    assert by_pair == [(1, 10), (2, 20), (2, 21), (4, 40)]
+    assert by_owner == [(1, 10), (2, 20), (4, 40)]
