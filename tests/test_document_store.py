@@ -43,3 +43,21 @@ def test_retirement_on_extracted_structures_agrees(spark):
         assert via_tables == direct
         archived = {r.code: r.active for r in tables["structures"].collect()}
         assert archived["APPR"] is False and archived["STD"] is True
+
+
+def test_whole_upgrade_is_consistent(spark):
+    from snapshift.plans import catalog, upgrade
+
+    base = data_dir("sf0.001")
+    t = upgrade.upgrade_snapshot_tables(spark, base)
+    old = {n: read_table(spark, base, n).count() for n in ("users", "contracts", "files", "folders", "products")}
+    assert t["users"].count() == old["users"] and t["contracts"].count() == old["contracts"]
+    assert t["files"].count() == old["files"] + old["folders"]
+    deleted = catalog.remove_obsolete_records(spark, base).filter(F.col("outcome") == "deleted").count()
+    assert t["products"].count() == old["products"] - deleted
+    namespaces = {r.namespace for r in t["registry"].select("namespace").distinct().collect()}
+    assert "docs_legacy" not in namespaces and "__export__" not in namespaces
+    assert t["contracts"].filter(F.col("leave_loading") > 1).count() == 0
+    assert t["contracts"].filter(F.col("state").isin("draft", "open", "close", "cancel")).count() == 0
+    assert set(t["issues"].columns) == {"operator", "table_name", "row_key", "reason", "detail"}
+    assert t["issues"].count() >= 0
