@@ -182,8 +182,12 @@ def folder_crosswalk(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
     The n-th folder by id gets the largest file id plus n.
     """
-    folders = _t(spark, snapshot_dir, "folders").select("id")
-    return allocate_ids(folders, "id", max_id(_t(spark, snapshot_dir, "files")), keep=False)
+    return crosswalk_for(_t(spark, snapshot_dir, "folders"), _t(spark, snapshot_dir, "files"))
+
+
+def crosswalk_for(folders: DataFrame, files: DataFrame) -> DataFrame:
+    """The folder crosswalk for given folder and file tables."""
+    return allocate_ids(folders.select("id"), "id", max_id(files), keep=False)
 
 
 def allocate_new_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -317,13 +321,19 @@ SELECT 'file', f.id, v.a FROM files f JOIN v ON f.folder_id = v.id
 """
 
 
-def expand_folder_grants(spark: SparkSession, snapshot_dir: str, existing: DataFrame | None = None) -> DataFrame:
+def expand_folder_grants(
+    spark: SparkSession,
+    snapshot_dir: str,
+    existing: DataFrame | None = None,
+    folders: DataFrame | None = None,
+    files: DataFrame | None = None,
+) -> DataFrame:
     """Group rights on folders as per-person rights on folders and their files."""
     users = _t(spark, snapshot_dir, "users")
     eligible = (F.col("external") == F.lit(False)) & ~F.array_contains("group_ids", F.lit(ADMIN_GROUP))
     return access.expand_grants(
-        _t(spark, snapshot_dir, "folders"),
-        _t(spark, snapshot_dir, "files"),
+        folders if folders is not None else _t(spark, snapshot_dir, "folders"),
+        files if files is not None else _t(spark, snapshot_dir, "files"),
         _t(spark, snapshot_dir, "group_grants"),
         users,
         F.coalesce(eligible, F.lit(False)),
@@ -746,19 +756,22 @@ FROM folders
 # ---------------------------------------------------------------- the whole upgrade
 
 
-def migrate_document_store_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
+def migrate_document_store_tables(
+    spark: SparkSession, snapshot_dir: str, folders: DataFrame | None = None, files: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """All steps of the document-store upgrade, as the new tables.
 
     Folders are folded into files with fresh ids; file, parent and message
     keys are remapped; visibility and per-person rights are derived; folder
     names are deduplicated before folding; missing tokens are filled; the
     registry's folder entries follow their rows and the legacy namespace is
-    merged.
+    merged.  ``folders`` and ``files`` replace the snapshot's tables when an
+    earlier step has already changed them.
     """
-    folders = _t(spark, snapshot_dir, "folders")
-    files = _t(spark, snapshot_dir, "files")
+    folders = folders if folders is not None else _t(spark, snapshot_dir, "folders")
+    files = files if files is not None else _t(spark, snapshot_dir, "files")
     registry = _t(spark, snapshot_dir, "registry")
-    cw = folder_crosswalk(spark, snapshot_dir)
+    cw = crosswalk_for(folders, files)
 
     deduped = collapse.dedupe_names(folders, "name")
     target = columns.add_columns(files, {"access_via_link": ("string", None), "access_internal": ("string", None)})
@@ -789,7 +802,7 @@ def migrate_document_store_tables(spark: SparkSession, snapshot_dir: str) -> dic
     new_files = columns.assign_tokens(old_files.unionByName(folder_rows), "access_token", "id", token_secret(spark))
 
     grants, _ = lookups.remap_keys(
-        expand_folder_grants(spark, snapshot_dir), "doc_id", cw, "id", "new_id", "keep",
+        expand_folder_grants(spark, snapshot_dir, folders=folders, files=files), "doc_id", cw, "id", "new_id", "keep",
         key="doc_id", table="file_access", where=F.col("kind") == "folder",
     )
     grants = grants.select("doc_id", "person_id", "role")

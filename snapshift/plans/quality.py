@@ -96,69 +96,89 @@ def _one(df: DataFrame, passed: Column, actual: Column) -> DataFrame:
 
 
 def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
-    """The verification suite over the snapshot upgraded by this library's jobs."""
-    from snapshift.plans import contracts, documents, properties, registry, users
+    """The verification suite over the snapshot upgraded by ``upgrade.upgrade_snapshot_tables``.
+
+    Each check reads the upgraded tables (and the old snapshot where it
+    compares before and after) and returns one row: passed and the actual
+    value.
+    """
+    from snapshift.plans import contracts, documents, properties, upgrade
+
+    new: dict[str, DataFrame] = {}
+
+    def t(name: str) -> DataFrame:
+        if not new:
+            new.update(upgrade.upgrade_snapshot_tables(spark, snapshot_dir))
+        return new[name]
+
+    def old(name: str) -> DataFrame:
+        return _t(spark, snapshot_dir, name)
 
     def tokens() -> DataFrame:
-        tok = documents.assign_access_tokens(spark, snapshot_dir)
+        files = t("files")
         return _one(
-            tok,
+            files,
             (F.count_if(F.col("access_token").isNull()) == 0) & (F.count_distinct("access_token") == F.count(F.lit(1))),
             F.count(F.lit(1)),
         )
 
-    def crosswalk() -> DataFrame:
-        cw = documents.allocate_new_ids(spark, snapshot_dir)
-        mx = _t(spark, snapshot_dir, "files").agg(F.max("id").alias("m"))
-        return _one(
-            cw.crossJoin(F.broadcast(mx)),
-            (F.count_distinct("new_id") == F.count(F.lit(1))) & (F.min(F.col("new_id") > F.col("m")) | (F.count(F.lit(1)) == 0)),
-            F.count(F.lit(1)),
-        )
+    def fresh_ids() -> DataFrame:
+        mx = old("files").agg(F.max("id").alias("m"))
+        cw = t("folder_crosswalk").crossJoin(F.broadcast(mx))
+        return _one(cw, (F.count_distinct("new_id") == F.count(F.lit(1))) & F.coalesce(F.min(F.col("new_id") > F.col("m")), F.lit(True)), F.count(F.lit(1)))
 
-    def coverage() -> DataFrame:
-        cov = properties.check_property_map_coverage(spark, snapshot_dir)
-        return _one(cov, F.coalesce(F.sum("missing") == 0, F.lit(True)), F.sum("missing"))
+    def folder_rows() -> DataFrame:
+        folded = t("files").filter(F.col("type") == "folder")
+        return _one(folded, (F.count_if(F.col("name").isNull()) == 0) & (F.count(F.lit(1)) == t("folder_crosswalk").count()), F.count(F.lit(1)))
 
-    def states() -> DataFrame:
-        st = contracts.recode_contract_states(spark, snapshot_dir)
-        return _one(st, F.count_if(F.col("state").isin(*contracts.STATE_CODES)) == 0, F.count_if(F.col("state").isin(*contracts.STATE_CODES)))
+    def access_rows_resolve() -> DataFrame:
+        lost = t("file_access").join(t("files").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
 
-    def loadings() -> DataFrame:
-        ld = contracts.normalize_loading_and_daily_wage(spark, snapshot_dir)
-        return _one(ld, F.count_if(F.col("loading") > 1) == 0, F.count_if(F.col("loading") > 1))
+    def message_refs_resolve() -> DataFrame:
+        refs = t("messages").filter(F.col("entity") == "file").select(F.col("row_id").alias("id"))
+        lost = refs.join(t("files").select("id"), "id", "left_anti")
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
+    def folder_links_kept() -> DataFrame:
+        folders = t("files").filter(F.col("type") == "folder").select(F.col("id").alias("folder_id"))
+        lost = t("files").filter(F.col("type") != "folder").join(folders, "folder_id", "left_anti")
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
 
     def group_copy() -> DataFrame:
         diff = documents.compare_group_members(spark, snapshot_dir)
         return _one(diff, F.coalesce(F.sum("removed") == 0, F.lit(True)), F.coalesce(F.sum("removed"), F.lit(0)))
 
     def legacy_namespace() -> DataFrame:
-        merged = registry.merge_namespaces(spark, snapshot_dir)
-        return _one(merged, F.count_if(F.col("namespace") == "docs_legacy") == 0, F.count_if(F.col("namespace") == "docs_legacy"))
+        reg = t("registry")
+        gone = F.col("namespace").isin("docs_legacy", "__export__")
+        return _one(reg, F.count_if(gone) == 0, F.count_if(gone))
 
-    def user_types() -> DataFrame:
-        ut = users.recode_user_type(spark, snapshot_dir)
-        return _one(ut, F.count_if(F.col("user_type").isNull()) == 0, F.count(F.lit(1)))
+    def coverage() -> DataFrame:
+        olds = properties.valid_record_rows(spark, snapshot_dir).filter(F.col("tenant_id").isNotNull())
+        cov = checks.check_map_coverage(olds, t("property_values"), ["entity", "record_id", "field", "tenant_id"], "field")
+        return _one(cov, F.coalesce(F.sum("missing") == 0, F.lit(True)), F.coalesce(F.sum("missing"), F.lit(0)))
 
-    def folder_rows() -> DataFrame:
-        folded = documents.fold_folders_into_files(spark, snapshot_dir)
-        return _one(folded, F.count_if(F.col("name").isNull()) == 0, F.count(F.lit(1)))
+    def states() -> DataFrame:
+        left = F.col("state").isin(*contracts.STATE_CODES)
+        return _one(t("contracts"), F.count_if(left) == 0, F.count_if(left))
+
+    def loadings() -> DataFrame:
+        big = F.col("leave_loading") > 1
+        return _one(t("contracts"), F.count_if(big) == 0, F.count_if(big))
+
+    def user_types() -> DataFrame:
+        return _one(t("users"), F.count_if(F.col("user_type").isNull()) == 0, F.count(F.lit(1)))
 
     def retired_removed() -> DataFrame:
         from snapshift.plans import catalog
 
-        res = catalog.check_removed_records(spark, snapshot_dir)
+        retired = catalog.remove_obsolete_records(spark, snapshot_dir).filter(F.col("outcome") == "deleted").select("product_id")
+        res = checks.check_removed(retired, t("products"), t("registry"), "product")
         return res.select("passed", F.concat_ws("/", "retired", "left_in_table", "left_in_registry").alias("actual"))
 
-    def links_kept() -> DataFrame:
-        lost = documents.unresolved_refs_after_remap(spark, snapshot_dir)
-        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
     def certificates_have_content() -> DataFrame:
-        from snapshift.plans import attachments
-
-        certs = attachments.consolidate_certificates(spark, snapshot_dir)
-        created = certs.filter(F.col("status") == "created")
+        created = t("certificates").filter(F.col("status") == "created")
         return _one(created, F.count_if(F.col("payload_sha1").isNull()) == 0, F.count(F.lit(1)))
 
     def employee_loadings() -> DataFrame:
@@ -168,38 +188,39 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
     def codes_resolvable() -> DataFrame:
         from snapshift.plans import catalog
 
-        merged = catalog.merge_code_catalog_table(spark, snapshot_dir).select(F.col("code").alias("__c"))
-        wanted = _t(spark, snapshot_dir, "products").select(F.trim("catalog_code").alias("__w")).filter(
-            F.col("__w").rlike(catalog.CATALOG_CODE_PATTERN)
-        )
-        missing = wanted.join(merged, F.col("__w") == F.col("__c"), "left_anti")
+        official = F.trim("catalog_code").rlike(catalog.CATALOG_CODE_PATTERN)
+        missing = t("products").filter(official & F.col("catalog_id").isNull())
         return _one(missing, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
 
     def tags_named() -> DataFrame:
         tags = _t(spark, snapshot_dir, "tags")
         return _one(tags, F.count_if(F.col("name").isNull()) == 0, F.count(F.lit(1)))
 
+    docs = [("folders", ("id", "name", "parent_id")), ("files", ("id", "folder_id", "access_token"))]
     return [
-        Check("access tokens unique and set", tokens, [("files", ("id", "access_token"))], "documents"),
-        Check("folder ids fresh and distinct", crosswalk, [("folders", ("id",)), ("files", ("id",))], "documents"),
-        Check("folder rows named", folder_rows, [("folders", ("name",))], "documents"),
+        Check("access tokens unique and set", tokens, docs, "documents"),
+        Check("folder ids fresh and distinct", fresh_ids, docs, "documents"),
+        Check("every folder became a named file row", folder_rows, docs, "documents"),
+        Check("access rows point at file rows", access_rows_resolve, [*docs, ("group_grants", ("folder_id",))], "documents"),
+        Check("folder messages point at file rows", message_refs_resolve, [*docs, ("messages", ("entity", "row_id"))], "documents"),
+        Check("files keep their folder after folding", folder_links_kept, docs, "documents"),
         Check("write groups also read", group_copy, [("group_grants", ("folder_id", "group_id", "role"))], "documents"),
-        Check("legacy namespace merged", legacy_namespace, [("registry", ("namespace", "name"))], "documents"),
+        Check("legacy and exported names gone", legacy_namespace, [("registry", ("namespace", "name"))], "base"),
         Check("property values covered", coverage, [("properties", ("record_ref", "tenant_id"))], "base"),
         Check("contract states recoded", states, [("contracts", ("state",))], "payroll"),
         Check("loadings are fractions", loadings, [("contracts", ("loading",))], "payroll"),
+        Check("employee loadings are fractions", employee_loadings, [("contracts", ("employee_id", "loading"))], "payroll"),
         Check("user types set", user_types, [("users", ("external",))], "base"),
         Check("retired products removed", retired_removed, [("registry", ("namespace", "name")), ("products", ("id",))], "stock"),
-        Check("folder links kept after remap", links_kept, [("files", ("folder_id",)), ("folders", ("parent_id",))], "documents"),
+        Check("official codes resolve", codes_resolvable, [("products", ("catalog_code",)), ("code_catalog", ("code",))], "stock"),
         Check("certificates carry content", certificates_have_content, [("attachments", ("entity", "field", "content"))], "certificate"),
-        Check("employee loadings are fractions", employee_loadings, [("contracts", ("employee_id", "loading"))], "payroll"),
-        Check("official codes resolve after merge", codes_resolvable, [("products", ("catalog_code",)), ("code_catalog", ("code",))], "stock"),
         Check("tags named", tags_named, [("tags", ("id", "name"))], "documents"),
     ]
 
 
 def verify_upgraded_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """PASS, FAIL or SKIP per check of the upgrade suite, then one totals row per verdict."""
+    """PASS, FAIL or SKIP per check of the upgrade suite over the upgraded snapshot,
+    then one totals row per verdict."""
     snap = Snapshot.load(spark, snapshot_dir)
     verdicts, totals = checks.run_checks(spark, upgrade_checks(spark, snapshot_dir), lambda t, c: snap.has(t, *c))
     totals = totals.select(

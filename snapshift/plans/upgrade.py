@@ -56,7 +56,15 @@ def upgraded_users(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
     """Every table of the new version, plus ``issues``."""
     issues = []
-    docs = documents.migrate_document_store_tables(spark, snapshot_dir)
+    # files whose folder is gone get the best folder of their (tenant, owner), or a placeholder folder
+    relinked, placeholders = documents.relink_orphan_files(spark, snapshot_dir)
+    old_files = read_table(spark, snapshot_dir, "files")
+    moved = relinked.select(F.col("id").alias("__oid"), F.col("folder_id").alias("__fid"))
+    files = old_files.join(moved, old_files["id"] == moved["__oid"], "left").withColumn(
+        "folder_id", F.coalesce(F.col("__fid"), F.col("folder_id"))
+    ).select(*old_files.columns)
+    folders = read_table(spark, snapshot_dir, "folders").unionByName(placeholders, allowMissingColumns=True)
+    docs = documents.migrate_document_store_tables(spark, snapshot_dir, folders=folders, files=files)
     issues.append(docs["issues"])
 
     products_t = catalog.remove_obsolete_record_tables(spark, snapshot_dir)

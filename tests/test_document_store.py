@@ -52,7 +52,10 @@ def test_whole_upgrade_is_consistent(spark):
     t = upgrade.upgrade_snapshot_tables(spark, base)
     old = {n: read_table(spark, base, n).count() for n in ("users", "contracts", "files", "folders", "products")}
     assert t["users"].count() == old["users"] and t["contracts"].count() == old["contracts"]
-    assert t["files"].count() == old["files"] + old["folders"]
+    placeholders = documents.relink_orphan_files(spark, base)[1].count()
+    assert t["files"].count() == old["files"] + old["folders"] + placeholders
+    folder_ids = t["files"].filter(F.col("type") == "folder").select(F.col("id").alias("folder_id"))
+    assert t["files"].filter(F.col("type") != "folder").join(folder_ids, "folder_id", "left_anti").count() == 0
     deleted = catalog.remove_obsolete_records(spark, base).filter(F.col("outcome") == "deleted").count()
     assert t["products"].count() == old["products"] - deleted
     namespaces = {r.namespace for r in t["registry"].select("namespace").distinct().collect()}
