@@ -103,12 +103,17 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
     value.
     """
     from snapshift.plans import contracts, documents, properties, upgrade
+    from snapshift.session import scratch_path
+    from snapshift.sources import write_snapshot
 
     new: dict[str, DataFrame] = {}
 
     def t(name: str) -> DataFrame:
+        # the upgraded version is written once and every check reads it back, as
+        # checks run on an upgraded database, instead of recomputing its lineage per check
         if not new:
-            new.update(upgrade.upgrade_snapshot_tables(spark, snapshot_dir))
+            written = write_snapshot(upgrade.upgrade_snapshot_tables(spark, snapshot_dir), scratch_path(spark, "upgraded"))
+            new.update({n: spark.read.parquet(path) for n, path in written.items()})
         return new[name]
 
     def old(name: str) -> DataFrame:
