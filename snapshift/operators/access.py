@@ -114,7 +114,7 @@ def inherit_visibility(
 ) -> DataFrame:
     """Folder visibility from its own grant rows; direct items inherit it.
 
-    A folder with any grant row is restricted.  Sub-folders are judged by
+    A folder with any grant row is restricted.  Sub-folders are decided by
     their own rows only.  Items in a missing folder get no row.  Returns
     (kind, id, access_internal).
     """
