@@ -8,23 +8,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# where a local session without spark.checkpoint.dir keeps its private folder (settable at run time)
+PRIVATE_ROOT_CONF = "spark.snapshift.privateCheckpointRoot"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a private temporary folder; on a cluster the setting is
-    required, since executors must all see the folder.
+    that setting gets a private temporary folder (made once per session); on
+    a cluster the setting is required, since executors must all see the
+    folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
+    root = spark.conf.get(PRIVATE_ROOT_CONF, None)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="snapshift-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
+    spark.conf.set(PRIVATE_ROOT_CONF, root)
     return root
 
 

@@ -171,3 +171,13 @@ def test_file_store_fills_missing_content(spark, tmp_path):
     )
     got = {r.id: (bytes(r.content) if r.content is not None else None) for r in attach_store_content(rows, store).collect()}
     assert got == {1: blobs[0], 2: b"inline", 3: None, 4: None}
+
+
+def test_checkpoint_root_prefers_the_session_setting(spark):
+    from snapshift.session import CHECKPOINT_CONF, PRIVATE_ROOT_CONF, checkpoint_root, scratch_path
+
+    root = checkpoint_root(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    assert root == (configured.rstrip("/") if configured else spark.conf.get(PRIVATE_ROOT_CONF))
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a != b and a.startswith(root + "/job-")
