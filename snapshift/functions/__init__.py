@@ -13,6 +13,7 @@ _INTEGER_TEXT = "^[+-]?[0-9]+$"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from its name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -53,6 +54,7 @@ def strict_base64_payload(content: str | Column) -> Column:
 
 
 def sha1_hex(payload: str | Column) -> Column:
+    """Lowercase SHA-1 hex of binary bytes; NULL for NULL."""
     return F.sha1(col_(payload))
 
 
@@ -78,4 +80,5 @@ def sorted_entries(name_map: str | Column) -> Column:
 
 
 def null_as_false(c: str | Column) -> Column:
+    """A boolean where NULL reads as false."""
     return F.coalesce(col_(c), F.lit(False))

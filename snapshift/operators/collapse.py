@@ -22,6 +22,7 @@ def first_if(cond: Column) -> Column:
 
 
 def nulls_last(c: Column) -> Column:
+    """Sort key placing NULL values after all others."""
     return c.isNull()
 
 

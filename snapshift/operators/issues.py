@@ -33,8 +33,10 @@ def issue_rows(
 
 
 def no_issues(spark: SparkSession) -> DataFrame:
+    """An empty issues frame, for steps that found nothing to report."""
     return spark.createDataFrame([], ISSUE_SCHEMA)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union frames of the same columns by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -59,6 +59,7 @@ def _certificate_inputs(spark: SparkSession, snapshot_dir: str) -> tuple[DataFra
 
 
 def match_certificate_key_tables(spark: SparkSession, snapshot_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The key chosen per certificate, and the key attachments left unlinked as issues."""
     certs, keys = _certificate_inputs(spark, snapshot_dir)
     return credentials.match_keys(certs.select("row_id", "payload"), keys, "row_id", PUBLIC_PART_BYTES)
 

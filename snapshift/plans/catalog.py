@@ -31,6 +31,7 @@ FAN_OUT_PRICE_COLUMNS_SQL = "SELECT id, list_price, list_price AS price_web, lis
 
 
 def resolve_catalog_code_tables(spark: SparkSession, snapshot_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Products with their resolved catalog id, and the unmatched codes as issues."""
     products = _t(spark, snapshot_dir, "products")
     return lookups.resolve_codes(
         products, "catalog_code", _t(spark, snapshot_dir, "code_catalog"), "code", "id", "catalog_id",

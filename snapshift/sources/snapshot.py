@@ -18,6 +18,7 @@ from snapshift.sources.schemas import OPTIONAL_SCHEMAS, SNAPSHOT_SCHEMAS
 
 
 def table_path(snapshot_dir: str, name: str) -> str:
+    """Where a table of a snapshot lives: ``<snapshot_dir>/<name>.parquet``."""
     return f"{snapshot_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -35,6 +36,8 @@ def _is_missing_path(exc: AnalysisException) -> bool:
 
 @dataclass
 class TableStatus:
+    """Whether a declared table was found, and which declared columns it lacks."""
+
     name: str
     required: bool
     present: bool
