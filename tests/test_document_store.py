@@ -64,3 +64,14 @@ def test_whole_upgrade_is_consistent(spark):
     assert t["contracts"].filter(F.col("state").isin("draft", "open", "close", "cancel")).count() == 0
     assert set(t["issues"].columns) == {"operator", "table_name", "row_key", "reason", "detail"}
     assert t["issues"].count() >= 0
+
+
+def test_whole_upgrade_runs_on_odd_rows(spark):
+    from snapshift.plans import upgrade
+
+    base = data_dir("odd")
+    t = upgrade.upgrade_snapshot_tables(spark, base)
+    for name, df in t.items():
+        df.write.format("noop").mode("overwrite").save()
+    assert t["messages"].count() == read_table(spark, base, "messages").count()
+    assert t["files"].select("id").distinct().count() == t["files"].count()
