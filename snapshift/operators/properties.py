@@ -185,12 +185,13 @@ def property_defaults(props: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def column_to_tenant_map(
-    t: DataFrame, col: str, owner: str, tenants: DataFrame, empty_values: tuple = (0,), tenant_key: str = "id"
+    t: DataFrame, col: str, owner: str, tenants: DataFrame, empty_values: tuple = (0,), tenant_key: str = "id", key: str = "id"
 ) -> DataFrame:
     """A plain value becomes a map for its owner, or for every tenant when it has none.
 
     NULL and ``empty_values`` give no map and no row.  With a small tenant
-    list the map is built per row, without a shuffle.
+    list the map is built per row, without a shuffle; beyond it the maps are
+    built per ``key`` (unique per row) from a join with the tenant table.
     """
     vtype = t.schema[col].dataType.simpleString()
     rows = t.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(empty_values)))
@@ -202,13 +203,12 @@ def column_to_tenant_map(
         value = F.when(F.col(owner).isNull(), shared_map).otherwise(own_map)
         return rows.withColumn(col, value.cast(f"map<bigint,{vtype}>"))
     tids = tenants.select(F.col(tenant_key).alias("__t")).distinct()
-    own = rows.filter(F.col(owner).isNotNull()).withColumn("__t", F.col(owner))
-    shared = rows.filter(F.col(owner).isNull()).crossJoin(tids)
-    spread = own.unionByName(shared)
-    others = [c for c in t.columns if c != col]
-    return spread.groupBy(*others).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("__t").cast("bigint").alias("key"), F.col(col).alias("value"))))).alias(col)
-    ).select(*t.columns)
+    slim = rows.select(key, owner, col)
+    own = slim.filter(F.col(owner).isNotNull()).withColumn("__t", F.col(owner))
+    shared = slim.filter(F.col(owner).isNull()).crossJoin(tids)
+    entries = F.array_sort(F.collect_list(F.struct(F.col("__t").cast("bigint").alias("key"), F.col(col).alias("value"))))
+    maps = own.unionByName(shared).groupBy(key).agg(F.map_from_entries(entries).alias("__map"))
+    return rows.join(maps, key).withColumn(col, F.col("__map")).select(*t.columns)
 
 
 def properties_to_column(rows: DataFrame, value_col: str) -> DataFrame:

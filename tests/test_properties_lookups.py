@@ -260,3 +260,14 @@ def test_fk_to_bridge_modes(spark):
     by_owner = sorted(tuple(r) for r in rows.fk_to_bridge(t, "owner", "fk", bridge, skip="owner").collect())
     assert by_pair == [(1, 10), (2, 20), (2, 21), (4, 40)]
     assert by_owner == [(1, 10), (2, 20), (4, 40)]
+
+
+def test_tenant_map_fallback_keeps_map_columns(spark, monkeypatch):
+    tenants = spark.createDataFrame([(1,), (2,)], "id BIGINT")
+    df = spark.createDataFrame(
+        [(1, {"en_US": "a"}, 5, 1), (2, {"en_US": "b"}, 7, None), (3, None, 0, None)],
+        "id BIGINT, name MAP<STRING,STRING>, v INT, t BIGINT",
+    )
+    monkeypatch.setattr(properties, "TENANT_LIST_LIMIT", 1)
+    out = {r.id: (r.name, r.v) for r in properties.column_to_tenant_map(df, "v", "t", tenants).collect()}
+    assert out == {1: ({"en_US": "a"}, {1: 5}), 2: ({"en_US": "b"}, {1: 7, 2: 7})}
