@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,25 +29,32 @@ def topic_of(text_col: str) -> Column:
 def rake(
     cells: DataFrame, targets: dict[str, Column], weight: str = "tokens", tolerance: float = 1e-3, max_passes: int = 60
 ) -> DataFrame:
-    """Iterative proportional fitting: ``cells`` with a column ``share`` that meets all marginals.
+    """Iterative proportional fitting: ``cells`` with a factor per dimension that makes all marginals right.
 
     ``targets`` gives for each dimension the wanted share of the cell's value
     as a column expression.  Every pass scales the shares to one marginal
     after the other.  It ends when no marginal is off by more than
     ``tolerance``, or after ``max_passes`` where the marginals contradict each other.
     A few passes make one job.
+
+    Adds ``share``, the cell's part of the mix, and ``<dimension>_factor``; the share
+    is the cell's part of all tokens times its factors.
     """
     total = F.sum(weight).over(Window.partitionBy())
-    fitted = stored(cells.withColumn("share", F.col(weight) / total), "cells")
+    factors = {f"{dimension}_factor": F.lit(1.0) for dimension in targets}
+    fitted = stored(cells.withColumns({"share": F.col(weight) / total} | factors), "cells")
     per_job = 4
     for _ in range(-(-max_passes // per_job)):
         for _ in range(per_job):
             off = F.lit(0.0)
             for dimension, wanted in targets.items():
-                held = F.sum("share").over(Window.partitionBy(dimension))
-                fitted = fitted.withColumn("held", held)
-                off = F.greatest(off, F.abs(F.col("held") - wanted))
-                fitted = fitted.withColumn("off", off).withColumn("share", F.col("share") * wanted / F.col("held"))
+                factor = f"{dimension}_factor"
+                fitted = fitted.withColumn("held", F.sum("share").over(Window.partitionBy(dimension)))
+                fitted = fitted.withColumns({
+                    "off": F.greatest(off, F.abs(F.col("held") - wanted)),
+                    "share": F.col("share") * wanted / F.col("held"),
+                    factor: F.col(factor) * wanted / F.col("held"),
+                })
                 off = F.col("off")
         fitted = stored(fitted, "cells")
         worst = fitted.agg(F.max("off")).first()[0]
@@ -54,37 +63,35 @@ def rake(
     return fitted.drop("held", "off")
 
 
-def sampling_rates(
-    docs: DataFrame, dimensions: list[str], weight: str, temper: dict[str, float], least_share: float = 0.001
-) -> DataFrame:
-    """Per cell of pooled values: its tokens, its share of the mix and the rate at which its rows are sampled.
+def calibrate(docs: DataFrame, weight: str, temper: dict[str, float], least_share: float = 0.001) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The factors of every dimension's values, and the largest product of factors of any cell.
 
     The wanted share of a value is its share of the tokens to the power
     ``temper[dimension]`` (1 keeps it, 0 makes all values equal), scaled to 1.
-    Values below ``least_share`` of all tokens are pooled first.  A dimension
-    thus has at most ``1 / least_share`` values, which bounds the table of cells,
-    and no rate depends on a handful of rows.
+    Values below ``least_share`` of all tokens are pooled.  A dimension thus
+    has at most ``1 / least_share`` values and one for the pool, so each
+    table of factors is small for any corpus, and no rate depends on a handful of rows.
     """
-    raw = stored(docs.groupBy(*dimensions).agg(F.sum(weight).alias("tokens")), "marginals")
+    raw = stored(docs.groupBy(*temper).agg(F.sum(weight).alias("tokens")), "marginals")
+    all_tokens = F.broadcast(raw.agg(F.sum("tokens").alias("all_tokens")))
     cells = raw
-    for d in dimensions:
-        sizes = raw.groupBy(d).agg(F.sum("tokens").alias("held"))
-        all_tokens = raw.agg(F.sum("tokens").alias("all_tokens"))
-        large = sizes.crossJoin(F.broadcast(all_tokens)).where(F.col("held") >= least_share * F.col("all_tokens"))
-        cells = cells.join(F.broadcast(large.select(d, F.lit(True).alias("large"))), d, "left")
-        cells = cells.withColumn(f"{d}_pool", F.when(F.col("large"), F.col(d)).otherwise(POOLED)).drop("large")
-    pools = [f"{d}_pool" for d in dimensions]
-    pooled = cells.groupBy(*pools).agg(F.sum("tokens").alias("tokens"))
+    for d in temper:
+        sizes = raw.groupBy(d).agg(F.sum("tokens").alias("held")).crossJoin(all_tokens)
+        large = sizes.where(F.col("held") >= least_share * F.col("all_tokens")).select(d, F.col(d).alias(f"{d}_pool"))
+        cells = cells.join(F.broadcast(large), d, "left").fillna(POOLED, [f"{d}_pool"])
+    cells = cells.groupBy(*(f"{d}_pool" for d in temper)).agg(F.sum("tokens").alias("tokens"))
     wanted = {}
-    for d, pool in zip(dimensions, pools, strict=True):
-        sizes = pooled.groupBy(pool).agg(F.pow(F.sum("tokens"), F.lit(temper.get(d, 1.0))).alias("part"))
+    for d, power in temper.items():
+        sizes = cells.groupBy(f"{d}_pool").agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
         shares = sizes.withColumn(f"{d}_share", F.col("part") / F.sum("part").over(Window.partitionBy())).drop("part")
-        pooled = pooled.join(shares, pool)
-        wanted[pool] = F.col(f"{d}_share")
-    fitted = rake(pooled, wanted)
-    rate = F.col("share") / F.col("tokens")
-    fitted = fitted.withColumn("rate", rate / F.max(rate).over(Window.partitionBy()))
-    return cells.drop("tokens").join(fitted.select(*pools, "tokens", "share", "rate"), pools)
+        cells = cells.join(F.broadcast(shares), f"{d}_pool")
+        wanted[f"{d}_pool"] = F.col(f"{d}_share")
+    fitted = rake(cells, wanted)
+    factors = {
+        d: fitted.groupBy(F.col(f"{d}_pool").alias("value")).agg(F.first(f"{d}_pool_factor").alias("factor")) for d in temper
+    }
+    largest = fitted.agg(F.max(reduce(Column.__mul__, (F.col(f"{d}_pool_factor") for d in temper))).alias("__largest"))
+    return factors, largest
 
 
 def sample_mix(
@@ -98,8 +105,9 @@ def sample_mix(
     """A sample of ``docs`` whose tokens meet the target shares of every dimension in ``temper``.
 
     ``temper`` maps a column, or ``topic`` for the form of the text, to its
-    exponent (see ``sampling_rates``).  The rate of a cell is its raked share
-    over its tokens, scaled so that the scarcest cell is kept whole.  A row is
+    exponent (see ``calibrate``).  The rate of a row is the product of the
+    factors of its values, scaled so that the scarcest cell is kept whole.
+    The factors are small tables, so the texts are not moved.  A row is
     drawn by a hash of its id and text: a repeat of the job draws the same rows,
     and rows of the same id and text share their fate.
 
@@ -110,15 +118,26 @@ def sample_mix(
     names = {d: f"__{d}" for d in temper}
     values = {names[d]: topic_of(text_col) if d == "topic" else F.coalesce(F.col(d).cast("string"), F.lit(UNKNOWN)) for d in temper}
     keyed = docs.withColumns(values | {"__tokens": token_weight(text_col)})
-    rates = sampling_rates(
-        keyed.select(*names.values(), "__tokens"), [*names.values()], "__tokens", {names[d]: x for d, x in temper.items()}, least_share
+    factors, largest = calibrate(
+        keyed.select(*names.values(), "__tokens"), "__tokens", {names[d]: x for d, x in temper.items()}, least_share
     )
+    rated, rate = keyed.crossJoin(F.broadcast(largest)), F.lit(1.0)
+    for name, table in factors.items():
+        pool = table.agg(F.max(F.when(F.col("value") == POOLED, F.col("factor"))).alias(f"{name}_rest"))
+        own = table.select(F.col("value").alias(name), F.col("factor").alias(f"{name}_own"))
+        rated = rated.join(F.broadcast(own), name, "left").crossJoin(F.broadcast(pool))
+        rate = rate * F.coalesce(f"{name}_own", f"{name}_rest")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text_of(text_col)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    topic = F.col(names["topic"]) if "topic" in names else F.lit(None).cast("string")
     return (
-        keyed.join(rates.select(*names.values(), F.col("rate").alias("mix_rate")), [*names.values()])
-        .where(draw < F.col("mix_rate"))
-        .select(*(F.col(f"`{c}`") for c in docs.columns), F.col(names.get("topic", "__tokens")).cast("string").alias("mix_topic"),
-                F.col("__tokens").alias("mix_tokens"), "mix_rate")
+        rated.withColumn("__rate", rate / F.col("__largest"))
+        .where(draw < F.col("__rate"))
+        .select(
+            *(F.col(f"`{c}`") for c in docs.columns),
+            topic.alias("mix_topic"),
+            F.col("__tokens").alias("mix_tokens"),
+            F.col("__rate").alias("mix_rate"),
+        )
     )
 
 
