@@ -27,6 +27,8 @@ MAP_BITS = 27
 BUCKET_BYTES = 32 << 20
 #: A frequent shingle is in at least this many documents; more in a large corpus, so that their list stays below 64 MB.
 FREQUENT = 48
+#: Groups of a list that all others are compared with in one round.
+PIVOTS = 3
 _NODE = np.uint64(0x9E3779B97F4A7C15)
 _GROUP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -220,14 +222,14 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
     """``(node, component)`` of all nodes with a similar one.
 
     ``groups`` holds the members (group, node), ``lists`` the groups of each
-    prefix token.  First every group of a list is compared with one group
+    prefix token.  First every group of a list is compared with a few groups
     drawn from it, and the members of a group with one of them; that joins
-    most of a large family in few comparisons.  Rounds go on while the lists hold far more
-    unjoined pairs than entries.  Then all pairs of groups that are
+    most of a large family in few comparisons.  Rounds go on while the lists hold
+    far more unjoined pairs than entries and a round still joins a fifth of them.  Then all pairs of groups that are
     not yet in one component are compared, so that no link is missed.
     """
     entries = lists.count()
-    edges = None
+    edges, before = None, None
     state = groups.select("group", "node", F.col("node").alias("component"))
     for number in range(max_rounds + 1):
         # a group whose members are not in one component yet counts as one of its own
@@ -240,15 +242,17 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
             (F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))).alias("pairs")
         )
         open_pairs = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
-        last = number == max_rounds or (number > 0 and (open_pairs <= 4 * entries or open_pairs > 0.9 * before))  # noqa: F821
+        last = number == max_rounds or (number > 0 and (open_pairs <= 4 * entries or open_pairs > 0.8 * before))
         before = open_pairs
         if last:
             other = labelled.select("token", F.col("group").alias("other"), F.col("component").alias("other_component"))
             pairs = labelled.join(other, "token").where(F.col("group") < F.col("other"))
         else:
             span = F.floor(F.log(F.col("group.size")) / F.log(F.lit(100 / percent))).alias("span")
-            drawn = F.min(F.struct(F.xxhash64(F.lit(number), "group").alias("draw"), F.col("group").alias("other"), F.col("component").alias("other_component")))
-            pivots = labelled.groupBy("token", span).agg(drawn.alias("pivot")).select("token", "span", "pivot.other", "pivot.other_component")
+            named = F.col("group").alias("other"), F.col("component").alias("other_component")
+            drawn = [F.min(F.struct(F.xxhash64(F.lit(number * PIVOTS + i), "group").alias("draw"), *named)) for i in range(PIVOTS)]
+            pivots = labelled.groupBy("token", span).agg(F.array(*drawn).alias("drawn")).select("token", "span", F.explode("drawn").alias("pivot"))
+            pivots = pivots.select("token", "span", "pivot.other", "pivot.other_component").distinct()
             pairs = labelled.withColumn("span", span).join(pivots, ["token", "span"])
         pairs = pairs.where(
             (F.col("component") != F.col("other_component")) & _may_match(F.col("group.size"), F.col("other.size"), percent)

@@ -60,8 +60,8 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
         if end - begin >= words:
             sets.append(np.unique(runs[begin : end - words + 1]))
         elif end > begin:
-            short = mix(hashes[begin:end] + _PLACES[: end - begin]).sum(dtype=np.uint64) + _PLACES[-1] * np.uint64(end - begin)
-            sets.append(mix(np.array([short])))
+            short = mix(hashes[begin:end] + _PLACES[: end - begin]).sum(dtype=np.uint64, keepdims=True)
+            sets.append(mix(short + _PLACES[-1:] * np.uint64(end - begin)))
         else:
             sets.append(np.empty(0, dtype=np.uint64))
     return sets
