@@ -146,14 +146,10 @@ def run_checks(spark: SparkSession, checks: list[Check], has: Callable[[str, tup
                 F.first("actual", ignorenulls=True).alias("actual"),
                 F.count(F.lit(1)).alias("__n"),
             )
-            parts.append(
-                row.select(
-                    F.lit(chk.name).alias("check_name"),
-                    F.lit(chk.module).alias("module"),
-                    F.when((F.col("__n") > 0) & (F.col("__p") == 1), "PASS").otherwise("FAIL").alias("verdict"),
-                    F.col("actual").cast("string").alias("actual"),
-                )
-            )
+            # run here, so that an error while it runs fails this check only
+            found = row.select("__n", "__p", F.col("actual").cast("string").alias("actual")).first()
+            verdict = "PASS" if found["__n"] and found["__p"] == 1 else "FAIL"
+            parts.append(spark.createDataFrame([(chk.name, chk.module, verdict, found["actual"])], schema))
         except Exception as exc:
             parts.append(spark.createDataFrame([(chk.name, chk.module, "FAIL", f"error: {exc}"[:500])], schema))
     verdicts = union_all(parts)

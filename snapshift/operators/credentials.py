@@ -78,7 +78,7 @@ def consolidate_certificates(
     ``failed`` otherwise.  A source already in ``crosswalk`` whose target is in
     ``live_targets`` is ``reused`` instead of created again.  Every key with a
     non-NULL payload becomes a key record.  Returns ``certificates`` (row_id,
-    status, payload_sha1, key_attachment_id), ``keys``, ``crosswalk`` (new
+    status, payload, payload_sha1, key_attachment_id), ``keys``, ``crosswalk`` (new
     entries), ``issues`` and ``counts``.
     """
     src = certificate_payloads.select("row_id", "payload", "payload_sha1")
@@ -95,7 +95,7 @@ def consolidate_certificates(
     status = F.when(F.col("__reused"), "reused").when(F.col("payload").isNull(), "failed").otherwise("created")
     certs = src.withColumn("status", status).join(matches.select("row_id", "key_attachment_id"), "row_id", "left")
     certificates = certs.select(
-        "row_id", "status", F.when(F.col("status") != "failed", F.col("payload_sha1")).alias("payload_sha1"), "key_attachment_id"
+        "row_id", "status", "payload", F.when(F.col("status") != "failed", F.col("payload_sha1")).alias("payload_sha1"), "key_attachment_id"
     )
     keys = key_payloads.filter(F.col("payload").isNotNull()).select(
         F.col("id").alias("key_attachment_id"), "row_id", "payload", F.sha1("payload").alias("payload_sha1")

@@ -8,12 +8,14 @@ with its key linked.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.functions import strict_base64_payload
 from snapshift.operators import checks, credentials
 from snapshift.sources import read_table
+from snapshift.sources.snapshot import is_missing_path
 
 CERTIFICATE_ENTITY = "edi_certificate"
 CERTIFICATE_FIELD = "content"
@@ -82,7 +84,7 @@ def consolidate_certificate_tables(
 
 def consolidate_certificates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One certificate record per certificate source, with its linked key."""
-    return consolidate_certificate_tables(spark, snapshot_dir)["certificates"]
+    return consolidate_certificate_tables(spark, snapshot_dir)["certificates"].drop("payload")
 
 
 def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_dir: str) -> DataFrame:
@@ -101,7 +103,9 @@ def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_di
     try:
         crosswalk = spark.read.schema(cw_schema).parquet(f"{base}/crosswalk")
         records = spark.read.schema(rec_schema).parquet(f"{base}/certificates")
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         crosswalk = spark.createDataFrame([], cw_schema)
         records = spark.createDataFrame([], rec_schema)
     certs, keys = _certificate_inputs(spark, snapshot_dir)
@@ -109,7 +113,7 @@ def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_di
     out = credentials.consolidate_certificates(
         certs, keys, matches, crosswalk, records.select("id"), CERTIFICATE_ENTITY, CERTIFICATE_FIELD
     )
-    created = out["certificates"].filter(F.col("status") == "created").join(certs.select("row_id", "payload"), "row_id")
+    created = out["certificates"].filter(F.col("status") == "created")
     top = records.agg(F.max("id")).first()[0] or 0
     fresh = allocate_ids(created, "row_id", top, new_col="id")
     # The crosswalk is written before the records: after a stop in between, a mapped source whose record
@@ -122,7 +126,9 @@ def run_certificate_consolidation(spark: SparkSession, snapshot_dir: str, out_di
     key_schema = "key_attachment_id BIGINT, row_id BIGINT, payload BINARY, payload_sha1 STRING"
     try:
         known_keys = spark.read.schema(key_schema).parquet(f"{base}/keys").select("key_attachment_id")
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         known_keys = spark.createDataFrame([], "key_attachment_id BIGINT")
     # only keys not recorded by an earlier run are added; nothing written before is replaced
     out["keys"].join(known_keys, "key_attachment_id", "left_anti").write.mode("append").parquet(f"{base}/keys")

@@ -762,7 +762,7 @@ def migrate_document_store_tables(
     """All steps of the document-store upgrade, as the new tables.
 
     Folders are folded into files with fresh ids; file, parent and message
-    keys are remapped; visibility and per-person rights are derived; folder
+    keys and attached records are remapped; visibility and per-person rights are derived; folder
     names are deduplicated before folding; missing tokens are filled; the
     registry's folder entries follow their rows and the legacy namespace is
     merged.  ``folders`` and ``files`` replace the snapshot's tables when an
@@ -800,6 +800,7 @@ def migrate_document_store_tables(
         "access_internal", F.coalesce(F.col("__vis"), F.col("access_internal"))
     ).drop("__vid", "__vis")
     new_files = columns.assign_tokens(old_files.unionByName(folder_rows), "access_token", "id", token_secret(spark))
+    new_files = lookups.retarget_refs(new_files, "res_entity", "res_id", "folder", "file", cw, "id", "new_id")
 
     grants, _ = lookups.remap_keys(
         expand_folder_grants(spark, snapshot_dir, folders=folders, files=files), "doc_id", cw, "id", "new_id", "keep",

@@ -8,6 +8,7 @@ rules and the checks around it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from snapshift.functions import ref_entity
 from snapshift.operators import checks, collapse, properties as props_ops
 from snapshift.operators.properties import pending_work
 from snapshift.sources import read_table
+from snapshift.sources.snapshot import is_missing_path
 
 # record entities that must exist in a table of the snapshot
 RECORD_TABLES = {"product": "products"}
@@ -42,7 +44,8 @@ def convert_tenant_properties(spark: SparkSession, snapshot_dir: str, fields: Da
     """
     props = _t(spark, snapshot_dir, "properties")
     if fields is not None:
-        props = props.join(fields.select(*LEDGER_KEYS).distinct(), LEDGER_KEYS, "left_semi")
+        # fields come from the schema, so their list is short; a shuffle would send all rows to a task per field
+        props = props.join(F.broadcast(fields.select(*LEDGER_KEYS).distinct()), LEDGER_KEYS, "left_semi")
     rows = valid_record_rows(spark, snapshot_dir, props)
     return props_ops.spread_to_tenants(rows, _t(spark, snapshot_dir, "tenants"))
 
@@ -275,7 +278,7 @@ def resume_property_conversion(spark: SparkSession, snapshot_dir: str, ledger: D
     pending = pending_work(items, ledger, LEDGER_KEYS)
     converted = convert_tenant_properties(spark, snapshot_dir, pending)
     records = converted.groupBy(*LEDGER_KEYS).agg(F.count_distinct("record_id").alias("records"))
-    defaults, _ = props_ops.property_defaults(props.join(pending, LEDGER_KEYS, "left_semi"))
+    defaults, _ = props_ops.property_defaults(props.join(F.broadcast(pending), LEDGER_KEYS, "left_semi"))
     default_counts = defaults.groupBy(*LEDGER_KEYS).agg(F.count(F.lit(1)).alias("defaults"))
     out = pending.join(records, LEDGER_KEYS, "left").join(default_counts, LEDGER_KEYS, "left")
     return out.select(
@@ -318,8 +321,10 @@ def convert_tenant_property_tables(
     props = _t(spark, snapshot_dir, "properties")
     items = props.select(*LEDGER_KEYS).distinct() if fields is None else fields.select(*LEDGER_KEYS).distinct()
     pending = items if ledger is None else pending_work(items, ledger, LEDGER_KEYS)
-    values = convert_tenant_properties(spark, snapshot_dir, pending)
-    defaults, issues = props_ops.property_defaults(props.join(pending, LEDGER_KEYS, "left_semi"))
+    restricted = ledger is not None or fields is not None
+    values = convert_tenant_properties(spark, snapshot_dir, pending if restricted else None)
+    chosen = props.join(F.broadcast(pending), LEDGER_KEYS, "left_semi") if restricted else props
+    defaults, issues = props_ops.property_defaults(chosen)
     records = values.groupBy(*LEDGER_KEYS).agg(F.count_distinct("record_id").alias("records"))
     default_counts = defaults.groupBy(*LEDGER_KEYS).agg(F.count(F.lit(1)).alias("defaults"))
     new_ledger = pending.join(records, LEDGER_KEYS, "left").join(default_counts, LEDGER_KEYS, "left").select(
@@ -332,7 +337,7 @@ def convert_tenant_property_tables(
 
 
 def run_property_conversion(
-    spark: SparkSession, snapshot_dir: str, out_dir: str, max_fields: int = 10_000
+    spark: SparkSession, snapshot_dir: str, out_dir: str
 ) -> DataFrame:
     """Convert every pending property field, one field at a time, with a ledger.
 
@@ -344,8 +349,7 @@ def run_property_conversion(
     and no ledger row, so the next run retries it.  Nothing is ever deleted:
     outputs of failed attempts stay but are never read, because readers
     (``read_conversion``) keep only the attempts the ledger names.  The field
-    list is small (bounded by ``max_fields``); the per-field work runs on the
-    cluster.  Returns the ledger.
+    list is as short as the schema; the per-field work runs on the cluster.  Returns the ledger.
     """
     import uuid
 
@@ -355,10 +359,7 @@ def run_property_conversion(
     ledger = read_ledger(spark, base)
     props = _t(spark, snapshot_dir, "properties")
     items = pending_work(props.select(*LEDGER_KEYS).distinct(), ledger, LEDGER_KEYS)
-    todo = items.limit(max_fields + 1).collect()
-    if len(todo) > max_fields:
-        raise ValueError(f"more than {max_fields} property fields to convert")
-    for item in sorted(todo, key=lambda r: (r["entity"], r["field"])):
+    for item in sorted(items.collect(), key=lambda r: (r["entity"], r["field"])):
         one = spark.createDataFrame([(item["entity"], item["field"])], "entity STRING, field STRING")
         attempt = uuid.uuid4().hex
         try:
@@ -385,7 +386,9 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The conversion ledger under ``out_dir`` (empty when there is none yet)."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir.rstrip('/')}/ledger")
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

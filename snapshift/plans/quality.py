@@ -145,6 +145,26 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         lost = refs.join(t("files").select("id"), "id", "left_anti")
         return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
 
+    def attached_records_resolve() -> DataFrame:
+        refs = t("files").filter(F.col("res_entity") == "file").select(F.col("res_id").alias("id"))
+        lost = refs.join(t("files").select("id"), "id", "left_anti")
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
+    def property_folders_resolve() -> DataFrame:
+        values = t("property_values").filter((F.col("field") == "default_folder") & F.col("value_id").isNotNull())
+        folders = t("files").filter(F.col("type") == "folder").select(F.col("id").alias("value_id"))
+        lost = values.join(folders, "value_id", "left_anti")
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
+    def open_ended_stay_open() -> DataFrame:
+        endless = old("contracts").filter((F.col("state") == "open") & F.col("date_end").isNull()).select("id")
+        closed = t("contracts").filter(F.col("state") == contracts.STATE_CODES["close"]).join(endless, "id", "left_semi")
+        return _one(closed, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
+    def attachments_kept() -> DataFrame:
+        lost = old("attachments").select("id", "checksum").exceptAll(t("attachments").select("id", "checksum"))
+        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
+
     def folder_links_kept() -> DataFrame:
         folders = t("files").filter(F.col("type") == "folder").select(F.col("id").alias("folder_id"))
         lost = t("files").filter(F.col("type") != "folder").join(folders, "folder_id", "left_anti")
@@ -184,7 +204,7 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
 
     def certificates_have_content() -> DataFrame:
         created = t("certificates").filter(F.col("status") == "created")
-        return _one(created, F.count_if(F.col("payload_sha1").isNull()) == 0, F.count(F.lit(1)))
+        return _one(created, F.count_if(F.col("payload").isNull()) == 0, F.count(F.lit(1)))
 
     def employee_loadings() -> DataFrame:
         terms = contracts.migrate_employee_contract_terms(spark, snapshot_dir)
@@ -208,6 +228,10 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         Check("every folder became a named file row", folder_rows, docs, "documents"),
         Check("access rows point at file rows", access_rows_resolve, [*docs, ("group_grants", ("folder_id",))], "documents"),
         Check("folder messages point at file rows", message_refs_resolve, [*docs, ("messages", ("entity", "row_id"))], "documents"),
+        Check("attached records point at file rows", attached_records_resolve, docs, "documents"),
+        Check("property folders point at folder rows", property_folders_resolve, [*docs, ("properties", ("value_reference",))], "documents"),
+        Check("open-ended contracts stay open", open_ended_stay_open, [("contracts", ("state", "date_end"))], "payroll"),
+        Check("attachments are kept", attachments_kept, [("attachments", ("id", "checksum"))], "base"),
         Check("files keep their folder after folding", folder_links_kept, docs, "documents"),
         Check("write groups also read", group_copy, [("group_grants", ("folder_id", "group_id", "role"))], "documents"),
         Check("legacy and exported names gone", legacy_namespace, [("registry", ("namespace", "name"))], "base"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapshift.functions import null_as_false
 from snapshift.operators import columns, lookups
 from snapshift.operators import registry as reg
-from snapshift.operators.issues import union_all
+from snapshift.operators.issues import issue_rows, union_all
 from snapshift.plans import attachments, catalog, contracts, documents, properties, registry, users
 from snapshift.session import scratch_path
 from snapshift.sources import read_table, write_snapshot
@@ -24,14 +24,14 @@ from snapshift.sources import read_table, write_snapshot
 def upgraded_contracts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Contracts in the new schema.
 
-    Periods are filled and expired contracts closed on the old codes, then
-    loadings, daily wages, pay-basis flags and rate columns are derived,
+    Expired contracts are closed on the old codes before missing periods are
+    filled, so an open-ended contract stays open.  Then loadings, daily wages, pay-basis flags and rate columns are derived,
     states recoded, old values stashed, and columns renamed last.
     """
     c = read_table(spark, snapshot_dir, "contracts")
-    c = columns.fill_period(c, "date_start", "date_end", "create_date", 12)
     expired = (F.col("state") == "open") & (F.col("date_end") < F.lit(contracts.CUT_OFF).cast("date"))
     c = columns.update_where(c, expired, {"state": "close"})
+    c = columns.fill_period(c, "date_start", "date_end", "create_date", 12)
     c = columns.rescale(c, "wage", "daily_wage", contracts.DAILY_WAGE_DIVISOR, where=F.col("basis") == "monthly", dtype="decimal(14,4)")
     c = columns.rescale(c, "loading", "loading", 100, where=F.col("loading") > 1, dtype="decimal(9,4)")
     c = columns.enum_to_flags(c, "basis", {"is_hourly": ["hourly"], "time_based": ["hourly", "daily"]})
@@ -53,6 +53,19 @@ def upgraded_users(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return u.withColumn("internal", ~null_as_false("external"))
 
 
+def relinked_folder_values(values: DataFrame, crosswalk: DataFrame, key: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Values of the ``default_folder`` property pointed at the file rows that replace the folders."""
+    return lookups.remap_keys(
+        values, "value_id", crosswalk, "id", "new_id", "keep", key=key, table=table, where=F.col("field") == "default_folder"
+    )
+
+
+def lost_folder_refs(t: DataFrame, entity: str, row: str, key: str, table: str) -> DataFrame:
+    """References that still name a folder after retargeting: their folder no longer exists."""
+    lost = t.filter(F.col(entity) == "folder")
+    return issue_rows(lost, "retarget_refs", table, key, "folder no longer exists", F.col(row))
+
+
 def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
     """Every table of the new version, plus ``issues``."""
     issues = []
@@ -86,13 +99,20 @@ def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str,
         reg_t, "stock", "product", registry.PARKED_NAME_PATTERN, registry.PARK_PREFIX, registry.PARKED_TENANT_PATTERN
     )
     reg_t = reg.release_external_ids(reg_t, F.col("namespace") == registry.RELEASED_NAMESPACE)
+    issues.append(lost_folder_refs(reg_t, "entity", "row_id", "name", "registry"))
     reg_t = reg.rename_entities(reg_t, "entity", registry.ENTITY_RENAMES)
     reg_t = columns.rewrite_prefix(reg_t, "name", registry.OLD_NAME_PREFIX, registry.NEW_NAME_PREFIX)
 
+    issues.append(lost_folder_refs(docs["messages"], "entity", "row_id", "id", "messages"))
     messages = reg.rename_entities(docs["messages"], "entity", registry.ENTITY_RENAMES)
+    issues.append(lost_folder_refs(docs["files"], "res_entity", "res_id", "id", "files"))
+    files = reg.rename_entities(docs["files"], "res_entity", registry.ENTITY_RENAMES)
 
     conversion = properties.convert_tenant_property_tables(spark, snapshot_dir)
     issues.append(conversion["issues"])
+    values, value_issues = relinked_folder_values(conversion["values"], docs["folder_crosswalk"], "record_id", "property_values")
+    defaults, default_issues = relinked_folder_values(conversion["defaults"], docs["folder_crosswalk"], "field", "property_defaults")
+    issues += [value_issues, default_issues]
 
     certs = attachments.consolidate_certificate_tables(spark, snapshot_dir)
     issues.append(certs["issues"])
@@ -103,14 +123,15 @@ def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str,
         "contracts": upgraded_contracts(spark, snapshot_dir),
         "code_catalog": code_catalog,
         "products": products,
-        "files": docs["files"],
+        "files": files,
         "file_access": docs["file_access"],
         "folder_crosswalk": docs["folder_crosswalk"],
         "messages": messages,
         "registry": reg_t,
-        "property_values": conversion["values"],
-        "property_defaults": conversion["defaults"],
+        "property_values": values,
+        "property_defaults": defaults,
         "property_ledger": conversion["ledger"],
+        "attachments": read_table(spark, snapshot_dir, "attachments"),
         "certificates": certs["certificates"],
         "certificate_keys": certs["keys"],
         "issues": union_all(issues),

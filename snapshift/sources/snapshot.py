@@ -29,7 +29,8 @@ def read_table(spark: SparkSession, snapshot_dir: str, name: str, schema: T.Stru
     return reader.parquet(table_path(snapshot_dir, name))
 
 
-def _is_missing_path(exc: AnalysisException) -> bool:
+def is_missing_path(exc: AnalysisException) -> bool:
+    """Whether a read failed because nothing is there yet, not because of the storage."""
     cls = getattr(exc, "getCondition", lambda: None)() or ""
     return "PATH_NOT_FOUND" in cls or "Path does not exist" in str(exc)
 
@@ -69,7 +70,7 @@ class Snapshot:
             try:
                 file_columns = set(spark.read.parquet(table_path(path, name)).columns)
             except AnalysisException as exc:
-                if not _is_missing_path(exc):
+                if not is_missing_path(exc):
                     raise
                 if is_required:
                     raise FileNotFoundError(f"required table {name!r} is missing from {path}") from exc

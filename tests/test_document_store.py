@@ -63,7 +63,29 @@ def test_whole_upgrade_is_consistent(spark):
     assert t["contracts"].filter(F.col("leave_loading") > 1).count() == 0
     assert t["contracts"].filter(F.col("state").isin("draft", "open", "close", "cancel")).count() == 0
     assert set(t["issues"].columns) == {"operator", "table_name", "row_key", "reason", "detail"}
-    assert t["issues"].count() >= 0
+    assert t["attachments"].count() == read_table(spark, base, "attachments").count()
+    assert t["certificates"].filter((F.col("status") == "created") & F.col("payload").isNull()).count() == 0
+
+
+def test_whole_upgrade_keeps_links_and_open_contracts(spark):
+    from snapshift.plans import quality
+
+    base = data_dir("sf0.01")
+    verdicts = {r["check_name"]: (r["verdict"], r["actual"]) for r in quality.verify_upgraded_snapshot(spark, base).collect()}
+    for name in (
+        "attached records point at file rows", "property folders point at folder rows", "open-ended contracts stay open",
+        "attachments are kept", "certificates carry content", "folder messages point at file rows",
+    ):
+        assert verdicts[name][0] == "PASS", (name, verdicts[name])
+
+
+def test_error_while_a_check_runs_fails_that_check_only(spark):
+    from snapshift.operators.checks import Check, run_checks
+
+    broken = Check("broken", lambda: spark.sql("SELECT raise_error('no') IS NULL AS passed, '1' AS actual"), module="m")
+    fine = Check("fine", lambda: spark.sql("SELECT true AS passed, '1' AS actual"), module="m")
+    verdicts, _ = run_checks(spark, [broken, fine], lambda table, columns: True)
+    assert {r["check_name"]: r["verdict"] for r in verdicts.collect()} == {"broken": "FAIL", "fine": "PASS"}
 
 
 def test_whole_upgrade_runs_on_odd_rows(spark):
