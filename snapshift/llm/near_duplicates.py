@@ -27,8 +27,6 @@ MAP_BITS = 27
 BUCKET_BYTES = 32 << 20
 #: A frequent shingle is in at least this many documents; more in a large corpus, so that their list stays below 64 MB.
 FREQUENT = 48
-#: Groups of a list that all others are compared with in one round.
-PIVOTS = 3
 _NODE = np.uint64(0x9E3779B97F4A7C15)
 _GROUP = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -130,7 +128,10 @@ def count_shingles(docs: DataFrame, text_col: str, words: int) -> Frequencies:
 
 
 def _signatures(docs: DataFrame, known: Frequencies, words: int, percent: int) -> DataFrame:
-    """Per row: the size and digest of its set, its group, and the group's joinable prefix tokens.
+    """Per row: the size and digest of its set, its group, and the group's joinable prefix tokens with their places.
+
+    ``weight`` is high where even the rarest shingles of a set are in many documents, as in
+    the text that a family of copies comes from.
 
     A row whose prefix holds only single shingles has no group: nothing can be
     similar to it but an equal set.  Each task gives the tokens of a group once.
@@ -145,28 +146,31 @@ def _signatures(docs: DataFrame, known: Frequencies, words: int, percent: int) -
             ranks, ends = frequencies.rank(hashes), np.cumsum(sizes)
             nodes = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ _NODE), dtype=np.uint64)])
             nodes = mix(nodes[ends] - nodes[ends - sizes])
-            groups, tokens = [], []
+            groups, tokens, places, weights = [], [], [], []
             for size, end, set_ in zip(sizes, ends, sets, strict=True):
                 rank = ranks[end - size : end]
                 length = size - -(-size * percent // 100) + 1
                 if not size or np.count_nonzero(rank == 0) >= length:
-                    groups.append(None)
-                    tokens.append(None)
+                    for column in (groups, tokens, places, weights):
+                        column.append(None)
                     continue
                 order = np.lexsort((set_, rank))[:length]
                 group = int(mix(mix(set_[order] ^ _GROUP).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
                 groups.append(group)
                 new = (group, int(size)) not in told
                 told.add((group, int(size)))
-                tokens.append(set_[order][rank[order] > 0].view(np.int64) if new else None)
+                joinable = np.flatnonzero(rank[order])
+                tokens.append(set_[order[joinable]].view(np.int64) if new else None)
+                places.append(joinable if new else None)
+                weights.append(np.log1p(rank[order]).mean())
             yield pa.RecordBatch.from_arrays(
                 [rows.column("key"), pa.array(sizes, pa.int64()), pa.array(nodes.view(np.int64)), pa.array(groups, pa.int64()),
-                 pa.array(tokens, pa.list_(pa.int64()))],
-                ["key", "size", "hash", "group", "tokens"],
+                 pa.array(tokens, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64())), pa.array(weights, pa.float64())],
+                ["key", "size", "hash", "group", "tokens", "places", "weight"],
             )
 
     key = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(signed, f"key {key}, size bigint, hash bigint, `group` bigint, tokens array<bigint>")
+    return docs.mapInArrow(signed, f"key {key}, size bigint, hash bigint, `group` bigint, tokens array<bigint>, places array<bigint>, weight double")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -204,9 +208,13 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return found.select(F.struct("size", "hash").alias("node"), "shingles").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _may_match(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_match(size: Column, place: Column, other_size: Column, other_place: Column, percent: int) -> Column:
+    """Whether two sets whose first common shingle has these places in them can be similar enough.
+
+    All common shingles lie behind that one, so the shorter rest bounds their number.
+    """
+    both = F.least(size - place, other_size - other_place)
+    return 100 * both >= percent * (size + other_size - both)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -218,12 +226,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
-def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int, max_rounds: int = 12) -> DataFrame:
+def _pivot_pairs(lists: DataFrame, number: int, percent: int) -> DataFrame:
+    """Every group of a list with one of about its size: the most typical group of a component drawn for this round."""
+    span = F.floor(F.log("group.size") / F.log(F.lit(100 / percent))).alias("span")
+    draw = F.lit(0) if number == 0 else F.xxhash64(F.lit(number), "component")
+    first = F.max(F.struct(draw.alias("draw"), "weight", "group", "place", "component")).alias("pivot")
+    pivots = lists.groupBy("token", span).agg(first)
+    near = _may_match(F.col("group.size"), F.col("place"), F.col("pivot.group.size"), F.col("pivot.place"), percent)
+    pairs = lists.withColumn("span", span).join(pivots, ["token", "span"]).where(near & (F.col("component") != F.col("pivot.component")))
+    return pairs.select("group", F.col("pivot.group").alias("other")).distinct()
+
+
+def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs of groups of a list that can be similar and are not in one component.
+
+    Groups of one size that hold the token at one place form a cell.  Cells are
+    paired first, and two cells that lie in one component are left out whole, so a
+    large family that is already joined costs as much as its cells.
+    """
+    size = F.col("group.size").alias("size")
+    cells = lists.groupBy("token", size, "place").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    others = cells.select("token", *(F.col(c).alias(f"other_{c}") for c in ("size", "place", "least", "most")))
+    near = _may_match(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place"), percent)
+    apart = F.least("least", "other_least") != F.greatest("most", "other_most")
+    ordered = F.struct("size", "place") <= F.struct("other_size", "other_place")
+    near_cells = cells.join(others, "token").where(near & apart & ordered).select("token", "size", "place", "other_size", "other_place")
+    members = lists.select("token", size, "place", "group", "component")
+    others = members.select("token", *(F.col(c).alias(f"other_{c}") for c in ("size", "place", "group", "component")))
+    pairs = near_cells.join(members, ["token", "size", "place"]).join(others, ["token", "other_size", "other_place"])
+    return pairs.where(F.col("component") != F.col("other_component")).select(
+        F.least("group", "other_group").alias("group"), F.greatest("group", "other_group").alias("other")
+    ).distinct()
+
+
+def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int, max_rounds: int = 6) -> DataFrame:
     """``(node, component)`` of all nodes with a similar one.
 
     ``groups`` holds the members (group, node), ``lists`` the groups of each
-    prefix token.  First every group of a list is compared with a few groups
-    drawn from it, and the members of a group with one of them; that joins
+    prefix token.  First every group of a list is compared with a typical one, and
+    the members of a group with one of them; that joins
     most of a large family in few comparisons.  Rounds go on while the lists hold
     far more unjoined pairs than entries and a round still joins a fifth of them.  Then all pairs of groups that are
     not yet in one component are compared, so that no link is missed.
@@ -231,6 +272,8 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
     entries = lists.count()
     edges, before = None, None
     state = groups.select("group", "node", F.col("node").alias("component"))
+    # of two similar sets, the smaller one must reach its own size
+    open_entry = _may_match(F.col("group.size"), F.col("place"), F.col("group.size"), F.col("place"), percent)
     for number in range(max_rounds + 1):
         # a group whose members are not in one component yet counts as one of its own
         least, most = F.min("component"), F.max("component")
@@ -238,25 +281,13 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
         of_group = state.groupBy("group").agg(least.alias("least"), most.alias("most"))
         of_group = of_group.select("group", F.when(F.col("least") == F.col("most"), F.col("least")).otherwise(own).alias("component"))
         labelled = stored(lists.join(of_group, "group"), "lists")
-        apart = labelled.groupBy("token", "component").count().groupBy("token").agg(
+        apart = labelled.where(open_entry).groupBy("token", "component").count().groupBy("token").agg(
             (F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))).alias("pairs")
         )
         open_pairs = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
         last = number == max_rounds or (number > 0 and (open_pairs <= 4 * entries or open_pairs > 0.8 * before))
         before = open_pairs
-        if last:
-            other = labelled.select("token", F.col("group").alias("other"), F.col("component").alias("other_component"))
-            pairs = labelled.join(other, "token").where(F.col("group") < F.col("other"))
-        else:
-            span = F.floor(F.log(F.col("group.size")) / F.log(F.lit(100 / percent))).alias("span")
-            named = F.col("group").alias("other"), F.col("component").alias("other_component")
-            drawn = [F.min(F.struct(F.xxhash64(F.lit(number * PIVOTS + i), "group").alias("draw"), *named)) for i in range(PIVOTS)]
-            pivots = labelled.groupBy("token", span).agg(F.array(*drawn).alias("drawn")).select("token", "span", F.explode("drawn").alias("pivot"))
-            pivots = pivots.select("token", "span", "pivot.other", "pivot.other_component").distinct()
-            pairs = labelled.withColumn("span", span).join(pivots, ["token", "span"])
-        pairs = pairs.where(
-            (F.col("component") != F.col("other_component")) & _may_match(F.col("group.size"), F.col("other.size"), percent)
-        ).select("group", "other").distinct()
+        pairs = _open_pairs(labelled, percent) if last else _pivot_pairs(labelled, number, percent)
         members = state.select("group", F.col("node").alias("a"), F.col("component").alias("of_a"))
         others = state.select(F.col("group").alias("other"), F.col("node").alias("b"), F.col("component").alias("of_b"))
         if last:
@@ -296,7 +327,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grouped = signed.where(F.col("group").isNotNull())
     group = F.struct("size", F.col("group").alias("hash")).alias("group")
     members = grouped.select(group, node).distinct()
-    prefixes = grouped.select(group, F.explode("tokens").alias("token")).distinct()
+    prefixes = grouped.select(group, "weight", F.explode(F.arrays_zip("tokens", "places")).alias("entry"))
+    prefixes = prefixes.groupBy(F.col("entry.tokens").alias("token"), "group").agg(
+        F.min("entry.places").alias("place"), F.max("weight").alias("weight")
+    )
     repeated = prefixes.groupBy("token").count().where("count > 1").select("token")
     lists = stored(prefixes.join(repeated, "token"), "prefixes")
     several = members.groupBy("group").count().where("count > 1").select("group")
