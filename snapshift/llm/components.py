@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from snapshift.llm.common import stored
 
 
-def connected(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected(edges: DataFrame, max_rounds: int = 100, partly: bool = False) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``a``, ``b``).
 
     The component is the smallest node that can be reached.  Every round
     points each node's larger neighbours, then the node and its smaller ones, at the
     smallest node around.  The edges shrink to one star per component
     in a logarithmic number of rounds, and no step gathers the neighbours of a node.
+
+    With ``partly`` there is one round only: nodes with a common component are
+    connected, but a component may still have several names.  Stars are done by then.
     """
     stars = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     stars, before = stored(stars, "edges"), None
-    for _ in range(max_rounds):
+    for number in range(max_rounds):
+        if partly and number:
+            named = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return named.unionByName(stars.select(F.col("b").alias("node"), F.col("b").alias("component"))).groupBy("node").agg(
+                F.min("component").alias("component")
+            )
         now = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before or not now[0]:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

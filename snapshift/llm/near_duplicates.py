@@ -300,10 +300,10 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
         expanded = expanded.unionByName(inside.select("a", "b", "of_a", "of_b")).where(F.col("of_a") != F.col("of_b"))
         found = _verified(expanded.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
         edges = found if edges is None else found.unionByName(edges)
-        joined = connected(edges)
         if last:
-            return joined
-        edges = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            return connected(edges)
+        edges = stored(edges, "links")
+        joined = connected(edges, partly=True)
         state = stored(
             groups.join(joined, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component")), "members"
         )
