@@ -170,7 +170,10 @@ def _signatures(docs: DataFrame, known: Frequencies, words: int, percent: int) -
             )
 
     key = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(signed, f"key {key}, size bigint, hash bigint, `group` bigint, tokens array<bigint>, places array<bigint>, weight double")
+    schema = f"key {key}, size bigint, hash bigint, `group` bigint, tokens array<bigint>, places array<bigint>, weight double"
+    rows = stored(docs.mapInArrow(signed, schema), "signatures")
+    shared.destroy()
+    return rows
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -205,7 +208,10 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             )
 
     found = docs.select("text").mapInArrow(chosen, "size bigint, hash bigint, shingles array<bigint>")
-    return found.select(F.struct("size", "hash").alias("node"), "shingles").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    found = found.select(F.struct("size", "hash").alias("node"), "shingles").join(nodes, "node", "left_semi")
+    sets = stored(found.dropDuplicates(["node"]), "sets")
+    shared.destroy()
+    return sets
 
 
 def _may_match(size: Column, place: Column, other_size: Column, other_place: Column, percent: int) -> Column:
@@ -323,7 +329,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     known = count_shingles(docs, "text", words)
     node = F.struct("size", "hash").alias("node")
-    signed = stored(_signatures(docs, known, words, percent), "signatures")
+    signed = _signatures(docs, known, words, percent)
     grouped = signed.where(F.col("group").isNotNull())
     group = F.struct("size", F.col("group").alias("hash")).alias("group")
     members = grouped.select(group, node).distinct()
@@ -335,7 +341,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lists = stored(prefixes.join(repeated, "token"), "prefixes")
     several = members.groupBy("group").count().where("count > 1").select("group")
     members = stored(members.join(lists.select("group").unionByName(several).distinct(), "group", "left_semi"), "members")
-    sets = stored(_sets(docs, members.select("node").distinct(), words), "sets")
+    sets = _sets(docs, members.select("node").distinct(), words)
     linked = _linked(members, lists, sets, percent)
     placed = signed.select("key", "size", node).join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("size > 0").groupBy("component").agg(F.min("key.id").alias("component_id"))
