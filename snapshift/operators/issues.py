@@ -14,7 +14,7 @@ ISSUE_COLUMNS = ["operator", "table_name", "row_key", "reason", "detail"]
 def issue_rows(
     df: DataFrame,
     operator: str,
-    table: str,
+    table: str | Column,
     key: str | Column,
     reason: str | Column,
     detail: str | Column | None = None,
@@ -25,7 +25,7 @@ def issue_rows(
     detail = F.lit(None) if detail is None else (F.col(detail) if isinstance(detail, str) else detail)
     return df.select(
         F.lit(operator).alias("operator"),
-        F.lit(table).alias("table_name"),
+        (F.lit(table) if isinstance(table, str) else table).alias("table_name"),
         key.cast("string").alias("row_key"),
         reason.cast("string").alias("reason"),
         detail.cast("string").alias("detail"),

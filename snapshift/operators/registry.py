@@ -7,8 +7,9 @@ list), broadcast explicitly; the registry itself is joined by shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshift.operators.columns import map_values
@@ -16,6 +17,20 @@ from snapshift.operators.issues import issue_rows
 from snapshift.operators.lookups import probe_matches, spread_probe
 
 
+@dataclass(frozen=True)
+class NamespaceStep:
+    """Move the entries of ``source``, or of one entity there, to ``target``.
+
+    An entry whose name ``target`` already has is dropped, or stays where it
+    is with ``keep_taken``.
+    """
+
+    source: str
+    target: str
+    entity: str | None = None
+    keep_taken: bool = False
+
+
 def _hashed(name: Column) -> Column:
     return F.when(name.isNotNull(), F.xxhash64(name))
 
@@ -80,6 +95,27 @@ def merge_namespaces(registry: DataFrame, source: str, target: str) -> tuple[Dat
     return out.select(*registry.columns), issues
 
 
+def apply_namespace_steps(registry: DataFrame, steps: list[NamespaceStep], moved_to: str = "new_namespace") -> DataFrame:
+    """Add the namespace in which each entry ends up after all ``steps``, or NULL when it is dropped.
+
+    Every step sees the result of the steps before it.  Only entries of one name
+    can be in each other's way, so all steps share one shuffle by name.
+    """
+    of_name = Window.partitionBy("name")
+    out = registry.withColumn(moved_to, F.col("namespace"))
+    for step in steps:
+        now = F.col(moved_to)
+        chosen = now == step.source
+        if step.entity is not None:
+            chosen = chosen & (F.col("entity") == step.entity)
+        taken = F.col("name").isNotNull() & F.coalesce(F.max(now == step.target).over(of_name), F.lit(False))
+        loser = now if step.keep_taken else F.lit(None).cast("string")
+        out = out.withColumn("__taken", taken).withColumn(
+            moved_to, F.when(chosen & F.col("__taken"), loser).when(chosen, F.lit(step.target)).otherwise(now)
+        )
+    return out.drop("__taken")
+
+
 def park_external_ids(
     registry: DataFrame, namespace: str, entity: str, pattern: str, prefix: str, tenant_pattern: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.operators import collapse, columns, rows
+from snapshift.functions import null_as_false
+from snapshift.operators import collapse, columns, lookups, rows
 from snapshift.operators.collapse import first_if, latest_date
-from snapshift.sources import read_table
+from snapshift.session import persist
+from snapshift.sources import publish, read_table
 
 # old column name -> new-version name; wage_kind is optional and may be absent
 CONTRACT_RENAMES = {
@@ -195,7 +197,8 @@ FROM top_all a LEFT JOIN top_rate r USING (employee_id) LEFT JOIN top_loading l
 
 def extract_pay_structures(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One structure row per distinct code, with its contract count and first contract."""
-    table, _linked = extract_pay_structures_tables(spark, snapshot_dir)
+    table, linked = extract_pay_structures_tables(spark, snapshot_dir)
+    table = publish({"pay_structures": table, "contracts": linked}, "pay-structures")["pay_structures"]
     return table.select("code", F.col("owners").alias("contracts"), F.col("first_owner_id").alias("first_contract_id"))
 
 
@@ -231,6 +234,63 @@ FROM contracts WHERE structure_code = 'APPR'
 """
 
 
+def retire_pay_structure_rules(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The retired structures and their rules, with the external ids that name them.
+
+    Writes the structures and rules with the retired ones archived, and the
+    registry with their rows pinned, so that history keeps what it refers to.
+    """
+    structures = read_table(spark, snapshot_dir, "pay_structures")
+    rules = read_table(spark, snapshot_dir, "pay_rules")
+    registry = read_table(spark, snapshot_dir, "registry")
+    gone = structures.filter(F.col("code") == RETIRED_STRUCTURE)
+    gone_rules = rules.join(gone.select(F.col("id").alias("structure_id")), "structure_id", "left_semi")
+    was_active = null_as_false("active").alias("archived")
+    retired = persist(
+        gone.select(F.lit("payroll_structure").alias("entity"), "id", was_active)
+        .unionByName(gone_rules.select(F.lit("payroll_rule").alias("entity"), "id", was_active))
+    )
+    named = registry.filter(F.col("entity").isin("payroll_structure", "payroll_rule")).groupBy("entity", F.col("row_id").alias("id")).agg(
+        F.count("*").alias("external_ids"), F.count_if(~null_as_false("pinned")).alias("pinned")
+    )
+
+    def archived(table: DataFrame, entity: str) -> DataFrame:
+        marks = retired.filter(F.col("entity") == entity).select("id", F.lit(True).alias("__retired"))
+        out = table.join(marks, "id", "left").withColumn("active", F.col("active") & F.col("__retired").isNull())
+        return out.select(*table.columns)
+
+    keys = retired.select(F.col("entity").alias("__entity"), F.col("id").alias("__id"))
+    probe = F.when(F.col("entity").isin("payroll_structure", "payroll_rule"), F.col("row_id"))
+    pinned = lookups.spread_probe(registry, probe, ["namespace", "name"]).join(
+        keys, lookups.probe_matches(F.col("__id")) & (F.col("entity") == F.col("__entity")), "left"
+    ).withColumn("pinned", F.when(F.col("__id").isNotNull(), F.lit(True)).otherwise(F.col("pinned")))
+    publish(
+        {
+            "pay_structures": archived(structures, "payroll_structure"),
+            "pay_rules": archived(rules, "payroll_rule"),
+            "registry": pinned.select(*registry.columns),
+        },
+        "retired-structures", out_dir,
+    )
+    none = F.lit(0).cast("bigint")
+    return retired.join(named, ["entity", "id"], "left").select(
+        "entity", "id", "archived", F.coalesce("external_ids", none).alias("external_ids"), F.coalesce("pinned", none).alias("pinned")
+    )
+
+
+RETIRE_PAY_STRUCTURE_RULES_SQL = """
+WITH x AS (
+  SELECT 'payroll_structure' AS entity, id, active FROM pay_structures WHERE code = 'APPR'
+  UNION ALL
+  SELECT 'payroll_rule', id, active FROM pay_rules WHERE structure_id IN (SELECT id FROM pay_structures WHERE code = 'APPR')
+)
+SELECT entity, id, coalesce(active, false) AS archived,
+  (SELECT count(*) FROM registry r WHERE r.entity = x.entity AND r.row_id = x.id) AS external_ids,
+  (SELECT count(*) FROM registry r WHERE r.entity = x.entity AND r.row_id = x.id AND NOT coalesce(r.pinned, false)) AS pinned
+FROM x
+"""
+
+
 def retire_pay_structure_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
     """The whole retirement on the extracted structures table.
 

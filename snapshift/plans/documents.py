@@ -20,7 +20,7 @@ from snapshift.operators.ids import allocate_ids, max_id
 from snapshift.operators.issues import issue_rows, union_all
 from snapshift.operators.registry import merge_namespaces
 from snapshift.session import persist, scratch_path
-from snapshift.sources import read_table, write_snapshot
+from snapshift.sources import publish, read_table, write_snapshot
 
 SYSTEM_USER = 1
 ADMIN_GROUP = 2
@@ -145,10 +145,11 @@ FROM folders
 
 
 def merge_own_only_flags(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The two own-documents-only flags merged into one."""
-    out, _issues = columns.merge_flags(
+    """The two own-documents-only flags merged into one; folders whose flags differed are written as issues."""
+    out, issues = columns.merge_flags(
         _t(spark, snapshot_dir, "folders"), ["own_only_read", "own_only_write"], "own_only", table="folders"
     )
+    out = publish({"folders": out, "issues": issues}, "own-only-flags")["folders"]
     return out.select("id", "own_only", "differed")
 
 
@@ -214,8 +215,11 @@ def remap_folder_key_tables(spark: SparkSession, snapshot_dir: str) -> dict[str,
 
 
 def remap_folder_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Each file's folder key rewritten through the crosswalk, unmatched kept."""
-    return remap_folder_key_tables(spark, snapshot_dir)["files"].select("id", "folder_id", "matched")
+    """Each file's folder key rewritten through the crosswalk, unmatched kept.
+
+    Folders and messages are remapped and written with the files, unmatched keys as issues.
+    """
+    return publish(remap_folder_key_tables(spark, snapshot_dir), "folder-keys")["files"].select("id", "folder_id", "matched")
 
 
 REMAP_FOLDER_KEYS_SQL = """
@@ -225,6 +229,54 @@ FROM files f LEFT JOIN cw ON f.folder_id = cw.old
 """
 
 
+def remap_all_folder_keys(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every key that names a folder, with its new value; a key without a crosswalk entry stays as it is.
+
+    Writes files, folders and messages with the new keys, the entity of attached records and
+    messages following them, and the unmatched keys as issues.
+    """
+    cw = folder_crosswalk(spark, snapshot_dir)
+    tables = {name: _t(spark, snapshot_dir, name) for name in ("files", "folders", "messages")}
+    places = [
+        ("files", "folder_id", None), ("files", "res_id", "res_entity"), ("folders", "parent_id", None), ("messages", "row_id", "entity"),
+    ]
+    keys = []
+    for name, col, entity in places:
+        rows_ = tables[name].filter(F.col(col).isNotNull() & (F.lit(True) if entity is None else F.col(entity) == "folder"))
+        key = rows_.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "id", F.col(col).alias("old_key"))
+        keys.append(key.distinct() if name == "messages" else key)
+    keys, _ = lookups.remap_keys(union_all(keys).withColumn("new_key", F.col("old_key")), "new_key", cw, "id", "new_id", matched="matched")
+    keys = persist(keys)
+    files, _ = lookups.remap_keys(tables["files"], "folder_id", cw, "id", "new_id")
+    folders, _ = lookups.remap_keys(tables["folders"], "parent_id", cw, "id", "new_id")
+    unmatched = issue_rows(
+        keys.filter(~F.col("matched")), "remap_keys", F.col("table_name"), "id",
+        F.concat(F.lit("no crosswalk entry for "), F.col("column_name")), "old_key",
+    )
+    publish(
+        {
+            "files": lookups.retarget_refs(files, "res_entity", "res_id", "folder", "file", cw, "id", "new_id"),
+            "folders": folders,
+            "messages": lookups.retarget_refs(tables["messages"], "entity", "row_id", "folder", "file", cw, "id", "new_id"),
+            "issues": unmatched,
+        },
+        "all-folder-keys", out_dir,
+    )
+    return keys
+
+
+REMAP_ALL_FOLDER_KEYS_SQL = """
+WITH cw AS (SELECT id AS old, (SELECT max(id) FROM files) + row_number() OVER (ORDER BY id) AS new FROM folders),
+k AS (
+  SELECT 'files' AS table_name, 'folder_id' AS column_name, id, folder_id AS old_key FROM files WHERE folder_id IS NOT NULL
+  UNION ALL SELECT 'files', 'res_id', id, res_id FROM files WHERE res_entity = 'folder' AND res_id IS NOT NULL
+  UNION ALL SELECT 'folders', 'parent_id', id, parent_id FROM folders WHERE parent_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'messages', 'row_id', id, row_id FROM messages WHERE entity = 'folder' AND row_id IS NOT NULL
+)
+SELECT k.*, coalesce(cw.new, k.old_key) AS new_key, cw.new IS NOT NULL AS matched FROM k LEFT JOIN cw ON cw.old = k.old_key
+"""
+
+
 def unresolved_refs_after_remap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Rows whose folder link is lost when unmatched keys are set to NULL."""
     cw = folder_crosswalk(spark, snapshot_dir)
@@ -520,8 +572,9 @@ def route_files_by_root_folder_tables(spark: SparkSession, snapshot_dir: str) ->
 
 
 def route_files_by_root_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Each file's root folder id in the column of that root's category."""
-    return route_files_by_root_folder_tables(spark, snapshot_dir)[0]
+    """Each file's root folder id in the column of that root's category; roots without a column are written as issues."""
+    routed, issues = route_files_by_root_folder_tables(spark, snapshot_dir)
+    return publish({"files": routed, "issues": issues}, "root-folders")["files"]
 
 
 ROUTE_FILES_BY_ROOT_FOLDER_SQL = """
@@ -613,8 +666,11 @@ def insert_missing_tenant_folders_tables(spark: SparkSession, snapshot_dir: str)
 
 
 def insert_missing_tenant_folders(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Standard root folders an active tenant lacks, with fresh ids."""
-    return insert_missing_tenant_folders_tables(spark, snapshot_dir)[0]
+    """Standard root folders an active tenant lacks, with fresh ids; the folders are written with them appended."""
+    fresh, folders = insert_missing_tenant_folders_tables(spark, snapshot_dir)
+    fresh = persist(fresh)
+    publish({"folders": folders}, "tenant-folders")
+    return fresh
 
 
 INSERT_MISSING_TENANT_FOLDERS_SQL = """
@@ -674,7 +730,7 @@ def retain_referenced_folder_tables(spark: SparkSession, snapshot_dir: str) -> d
         F.col("kept").isNull() | F.col("kept")
     ).withColumn("active", F.when(null_as_false("kept"), F.lit(False)).otherwise(F.col("active"))).select(*folders.columns)
     probe = F.when(F.col("entity") == "folder", F.col("row_id"))
-    reg = registry.withColumn("__probe", probe).join(marks, F.col("__probe") == F.col("__cid"), "left")
+    reg = lookups.spread_probe(registry, probe, ["namespace", "name"]).join(marks, lookups.probe_matches(F.col("__cid")), "left")
     new_registry = reg.filter(F.col("kept").isNull() | F.col("kept")).withColumn(
         "pinned", F.when(null_as_false("kept"), F.lit(True)).otherwise(F.col("pinned"))
     ).select(*registry.columns)
@@ -682,8 +738,12 @@ def retain_referenced_folder_tables(spark: SparkSession, snapshot_dir: str) -> d
 
 
 def retain_referenced_folders(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Legacy folders kept because surviving rows still point at them."""
-    kept = retain_referenced_folder_tables(spark, snapshot_dir)["kept"]
+    """Legacy folders kept because surviving rows still point at them.
+
+    Writes the folders without those not kept, the kept ones archived, and the registry with
+    the entries of the kept ones pinned.
+    """
+    kept = publish(retain_referenced_folder_tables(spark, snapshot_dir), "retained-folders")["kept"]
     return kept.select(F.col("id").alias("folder_id"), "kept")
 
 
@@ -724,8 +784,10 @@ def purge_archived_folder_tables(spark: SparkSession, snapshot_dir: str) -> tupl
 
 
 def purge_archived_folders(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Rows deleted per table when archived folders are purged."""
-    return purge_archived_folder_tables(spark, snapshot_dir)[1]
+    """Rows deleted per table when archived folders are purged; the remaining rows are written."""
+    remaining, counts = purge_archived_folder_tables(spark, snapshot_dir)
+    publish(remaining, "purged-folders")
+    return counts
 
 
 PURGE_ARCHIVED_FOLDERS_SQL = """
@@ -753,6 +815,44 @@ SELECT id, CASE WHEN sequence = 10 AND id IN (SELECT row_id FROM registry WHERE
 FROM folders
 """
 
+# ---------------------------------------------------------------- rights given by hand
+
+
+def reconcile_person_access(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Personal rights given by hand next to those that follow from group rights; the manual role wins.
+
+    Writes the completed access table, and as issues the rights that differ or that no group right explains.
+    """
+    keys = ["kind", "doc_id", "person_id"]
+    manual = _t(spark, snapshot_dir, "person_access").select(*keys, F.col("role").alias("manual_role"))
+    groups = expand_folder_grants(spark, snapshot_dir).select(*keys, F.col("role").alias("group_role"))
+    status = (
+        F.when(F.col("manual_role").isNull(), "added")
+        .when(F.col("group_role").isNull(), "unexplained")
+        .when(F.col("manual_role") == F.col("group_role"), "same")
+        .otherwise("conflict")
+    )
+    both = persist(
+        manual.join(groups, keys, "full").select(
+            *keys, "manual_role", "group_role", F.coalesce("manual_role", "group_role").alias("role"), status.alias("status")
+        )
+    )
+    odd = both.filter(F.col("status").isin("conflict", "unexplained"))
+    issues = issue_rows(
+        odd, "reconcile_person_access", "person_access", F.concat_ws(",", *keys), F.col("status"), F.concat_ws("|", "manual_role", "group_role")
+    )
+    publish({"person_access": both.select(*keys, "role"), "issues": issues}, "person-access", out_dir)
+    return both
+
+
+RECONCILE_PERSON_ACCESS_SQL = f"""
+WITH g AS ({EXPAND_FOLDER_GRANTS_SQL})
+SELECT kind, doc_id, person_id, p.role AS manual_role, g.role AS group_role, coalesce(p.role, g.role) AS role,
+       CASE WHEN p.role IS NULL THEN 'added' WHEN g.role IS NULL THEN 'unexplained' WHEN p.role = g.role THEN 'same'
+            ELSE 'conflict' END AS status
+FROM person_access p FULL JOIN g USING (kind, doc_id, person_id)
+"""
+
 # ---------------------------------------------------------------- the whole upgrade
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapshift.functions import ref_entity
 from snapshift.operators import checks, collapse, properties as props_ops
 from snapshift.operators.properties import pending_work
-from snapshift.sources import read_table
+from snapshift.sources import publish, read_table
 from snapshift.sources.snapshot import is_missing_path
 
 # record entities that must exist in a table of the snapshot
@@ -164,8 +164,9 @@ def default_folder_pair_tables(spark: SparkSession, snapshot_dir: str) -> tuple[
 
 
 def default_folder_pairs(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Distinct product-folder pairs from per-tenant default-folder properties."""
-    return default_folder_pair_tables(spark, snapshot_dir)[0]
+    """Distinct product-folder pairs from per-tenant default-folder properties; defaults are written as issues."""
+    pairs, issues = default_folder_pair_tables(spark, snapshot_dir)
+    return publish({"pairs": pairs, "issues": issues}, "default-folders")["pairs"]
 
 
 DEFAULT_FOLDER_PAIRS_SQL = """
@@ -191,7 +192,7 @@ def extend_default_folder_pairs(spark: SparkSession, snapshot_dir: str) -> DataF
     """
     from snapshift.operators import rows as rows_ops
 
-    pairs = default_folder_pairs(spark, snapshot_dir)
+    pairs, _ = default_folder_pair_tables(spark, snapshot_dir)
     links = _t(spark, snapshot_dir, "files").filter(
         (F.col("res_entity") == "product") & F.col("res_id").isNotNull()
     ).select(F.col("res_id").alias("product_id"), "folder_id")
@@ -212,7 +213,7 @@ WHERE res_entity = 'product' AND res_id IN (SELECT id FROM products) AND folder_
 
 def primary_default_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """One preferred default folder per product, with the candidates when several."""
-    pairs = default_folder_pairs(spark, snapshot_dir)
+    pairs, _ = default_folder_pair_tables(spark, snapshot_dir)
     folders = _t(spark, snapshot_dir, "folders")
     out = collapse.collapse_by_preference(pairs, "product_id", "folder_id", folders, [collapse.first_if(F.col("active"))])
     return out.select("product_id", "folder_id", "candidates", "candidate_ids")
@@ -234,7 +235,7 @@ def unexplained_links(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     files = _t(spark, snapshot_dir, "files").filter(
         (F.col("res_entity") == "product") & F.col("res_id").isNotNull()
     ).select(F.col("res_id").alias("product_id"), "folder_id")
-    coarse = default_folder_pairs(spark, snapshot_dir)
+    coarse, _ = default_folder_pair_tables(spark, snapshot_dir)
     return checks.unexplained_links(files, coarse, "product_id", "folder_id")
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.operators import columns, registry as reg
-from snapshift.sources import REGISTRY_COLUMNS, read_table
+from snapshift.operators.issues import issue_rows
+from snapshift.operators.registry import NamespaceStep
+from snapshift.session import persist
+from snapshift.sources import REGISTRY_COLUMNS, publish, read_table
 
 # entity names the new schema calls differently: old -> new
 ENTITY_RENAMES = {"folder": "document", "chat": "whatsapp_chat"}
@@ -19,6 +24,14 @@ PARKED_NAME_PATTERN = "^[0-9]+_product_[0-9]+$"
 PARKED_TENANT_PATTERN = "^([0-9]+)_"
 PARK_PREFIX = "old_"
 RELEASED_NAMESPACE = "__export__"
+# the new release's module map, in the order in which it applies
+NAMESPACE_MAP = [
+    NamespaceStep("stock", "docs", entity="folder", keep_taken=True),
+    NamespaceStep("docs_legacy", "docs"),
+    NamespaceStep("payroll_au", "payroll"),
+    NamespaceStep("payroll_be", "payroll"),
+    NamespaceStep("catalog", "code_lists"),
+]
 
 
 def _registry(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -35,8 +48,11 @@ def rename_entity_name_tables(spark: SparkSession, snapshot_dir: str) -> dict[st
 
 
 def rename_entity_names(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The registry with entity names renamed for the new schema."""
-    return rename_entity_name_tables(spark, snapshot_dir)["registry"].select(*REGISTRY_COLUMNS)
+    """The registry with entity names renamed for the new schema.
+
+    Messages and files, whose entity columns are renamed alike, are written with it.
+    """
+    return publish(rename_entity_name_tables(spark, snapshot_dir), "entity-names")["registry"].select(*REGISTRY_COLUMNS)
 
 
 RENAME_ENTITY_NAMES_SQL = """
@@ -92,6 +108,47 @@ WHERE NOT (namespace = 'docs_legacy' AND name IN (SELECT name FROM registry WHER
 """
 
 
+def apply_namespace_map(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where each external id ends up under the new release's module map; NULL when it is dropped.
+
+    Writes the mapped registry, and as issues the entries that were dropped or
+    stayed because their name was taken.
+    """
+    mapped = persist(reg.apply_namespace_steps(_registry(spark, snapshot_dir), NAMESPACE_MAP))
+    held = [(F.col("new_namespace") == s.source) & (F.col("entity") == s.entity) for s in NAMESPACE_MAP if s.keep_taken]
+    dropped = F.col("new_namespace").isNull()
+    stayed = reduce(Column.__or__, held, F.lit(False))
+    issues = issue_rows(
+        mapped.filter(dropped | stayed), "apply_namespace_map", "registry", F.concat_ws(".", "namespace", "name"),
+        F.when(dropped, "name taken; entry dropped").otherwise("name taken; entry stays"),
+    )
+    after = mapped.filter(~dropped).withColumn("namespace", F.col("new_namespace")).drop("new_namespace")
+    publish({"registry": after, "issues": issues}, "namespace-map", out_dir)
+    return mapped.select("namespace", "name", "new_namespace")
+
+
+APPLY_NAMESPACE_MAP_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN namespace = 'stock' AND entity = 'folder'
+                  AND name NOT IN (SELECT name FROM registry WHERE namespace = 'docs') THEN 'docs' ELSE namespace END AS ns
+  FROM registry
+), b AS (
+  SELECT * REPLACE (CASE WHEN ns <> 'docs_legacy' THEN ns
+                         WHEN name NOT IN (SELECT name FROM a WHERE ns = 'docs') THEN 'docs' END AS ns) FROM a
+), c AS (
+  SELECT * REPLACE (CASE WHEN ns IS DISTINCT FROM 'payroll_au' THEN ns
+                         WHEN name NOT IN (SELECT name FROM b WHERE ns = 'payroll') THEN 'payroll' END AS ns) FROM b
+), d AS (
+  SELECT * REPLACE (CASE WHEN ns IS DISTINCT FROM 'payroll_be' THEN ns
+                         WHEN name NOT IN (SELECT name FROM c WHERE ns = 'payroll') THEN 'payroll' END AS ns) FROM c
+)
+SELECT namespace, name,
+       CASE WHEN ns IS DISTINCT FROM 'catalog' THEN ns
+            WHEN name NOT IN (SELECT name FROM d WHERE ns = 'code_lists') THEN 'code_lists' END AS new_namespace
+FROM d
+"""
+
+
 def park_tenant_external_id_tables(spark: SparkSession, snapshot_dir: str) -> tuple[DataFrame, DataFrame]:
     """The registry with parked names, and per tenant id how many were parked."""
     out, entries = reg.park_external_ids(

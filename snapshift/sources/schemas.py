@@ -61,6 +61,13 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Further tables that single jobs read; a snapshot may come without them.
+EXTRA_SCHEMAS: dict[str, T.StructType] = {
+    "pay_structures": _struct(("id", L), ("code", S), ("name", S), ("active", B), ("create_date", TS)),
+    "pay_rules": _struct(("id", L), ("structure_id", L), ("code", S), ("active", B), ("create_date", TS)),
+    "person_access": _struct(("kind", S), ("doc_id", L), ("person_id", L), ("role", S)),
+}
+
 # Tables a later release may add; a step that needs one is skipped while it is absent.
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "tags": _struct(("id", L), ("name", _MAP_TEXT)),

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapshift.sources.schemas import OPTIONAL_SCHEMAS, SNAPSHOT_SCHEMAS
+from snapshift.session import scratch_path
+from snapshift.sources.schemas import EXTRA_SCHEMAS, OPTIONAL_SCHEMAS, SNAPSHOT_SCHEMAS
 
 
 def table_path(snapshot_dir: str, name: str) -> str:
@@ -24,7 +25,7 @@ def table_path(snapshot_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, snapshot_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one table; snapshot tables use their declared schema."""
-    schema = schema or SNAPSHOT_SCHEMAS.get(name) or OPTIONAL_SCHEMAS.get(name)
+    schema = schema or {**SNAPSHOT_SCHEMAS, **OPTIONAL_SCHEMAS, **EXTRA_SCHEMAS}.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(snapshot_dir, name))
 
@@ -128,3 +129,15 @@ def write_snapshot(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]
         df.write.mode("errorifexists").parquet(path)
         written[name] = path
     return written
+
+
+def publish(tables: dict[str, DataFrame], name: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write ``tables`` as a new version and return them as read back from it.
+
+    ``out_dir`` defaults to a fresh folder, named after ``name``, below the shared
+    checkpoint folder.  What a job returns and what it wrote are then the same rows,
+    computed once.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    written = write_snapshot(tables, out_dir or scratch_path(spark, name))
+    return {table: spark.read.schema(tables[table].schema).parquet(path) for table, path in written.items()}
