@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from snapshift.operators import checks
 from snapshift.operators.checks import Check
-from snapshift.sources import Snapshot, read_table
+from snapshift.operators.issues import union_all
+from snapshift.session import persist, scratch_path
+from snapshift.sources import Snapshot, publish, read_table
 
 CONTRACT_STATES = ["draft", "open", "close", "cancel"]
 FILE_TYPES = ["binary", "url", "empty"]
@@ -247,6 +249,74 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
     ]
 
 
+def audit_upgraded_documents(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Folder links, visibility and personal rights of the old documents, looked up in the written upgrade.
+
+    One row per check with the facts checked and those missing or different
+    afterwards.  The wrong facts are written next to the upgraded tables as ``wrong_facts``.
+    """
+    from snapshift.plans import documents, properties, upgrade
+
+    out_dir = out_dir or scratch_path(spark, "audited-upgrade")
+    new = publish(upgrade.upgrade_snapshot_tables(spark, snapshot_dir), "upgrade", out_dir)
+    old = {name: _t(spark, snapshot_dir, name) for name in ("files", "folders", "messages")}
+    moved = new["folder_crosswalk"].join(new["files"].where("type = 'folder'").select(F.col("id").alias("new_id")), "new_id", "left_semi")
+    docs = new["files"].select(
+        F.col("id").alias("new_doc"), "folder_id", "parent_id", "access_internal", F.when(F.col("res_entity") == "file", F.col("res_id")).alias("res_id")
+    )
+
+    def keyed(rows: DataFrame, key: str) -> DataFrame:
+        """Rows whose old folder exists, with the file row expected in its place."""
+        known = rows.join(old["folders"].select(F.col("id").alias("__known")), F.col(key) == F.col("__known"), "left_semi")
+        targets = moved.select(F.col("id").alias("__old"), F.col("new_id").alias("expected"))
+        return known.join(targets, F.col(key) == F.col("__old"), "left").drop("__old")
+
+    def facts(name: str, table: str, rows: DataFrame, actual: str, key: str | Column = "id") -> DataFrame:
+        right = F.coalesce(F.col("expected") == F.col(actual), F.lit(False))
+        key = F.col(key) if isinstance(key, str) else key
+        return rows.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), key.cast("string").alias("id"), right.alias("right"))
+
+    by_file = F.col("id") == F.col("new_doc")
+    in_folder = keyed(old["files"].select("id", F.col("folder_id").alias("key")), "key").join(docs, by_file, "left")
+    attached = old["files"].where("res_entity = 'folder'").select("id", F.col("res_id").alias("key"))
+    new_row = moved.select("id", F.col("new_id").alias("row"))
+    parents = keyed(old["folders"].select("id", F.col("parent_id").alias("key")), "key").join(new_row, "id", "left")
+    threads = keyed(old["messages"].where("entity = 'folder'").select("id", F.col("row_id").alias("key")).distinct(), "key")
+    new_threads = new["messages"].where("entity = 'file'").select("id", "row_id").distinct()
+    record = ["entity", "record_id", "field", "tenant_id"]
+    values = properties.convert_tenant_properties(spark, snapshot_dir).where("field = 'default_folder' AND value_id IS NOT NULL")
+    new_values = new["property_values"].select(*record, F.col("value_id").alias("actual"))
+
+    is_folder = F.col("kind") == "folder"
+    seen = documents.folder_visibility(spark, snapshot_dir).select("kind", "id", F.col("access_internal").alias("expected"))
+    seen = seen.join(new_row, is_folder & (seen["id"] == new_row["id"]), "left").select("kind", seen["id"], "expected", "row")
+    seen = seen.withColumn("row", F.when(is_folder, F.col("row")).otherwise(F.col("id")))
+    by_hand = read_table(spark, snapshot_dir, "person_access").select("kind", "doc_id", "person_id")
+    rights = documents.expand_folder_grants(spark, snapshot_dir).join(by_hand, ["kind", "doc_id", "person_id"], "left_anti")
+    rights = rights.select("kind", "doc_id", "person_id", F.col("role").alias("expected"))
+    rights = rights.join(new_row, is_folder & (F.col("doc_id") == new_row["id"]), "left").withColumn(
+        "row", F.when(is_folder, F.col("row")).otherwise(F.col("doc_id"))
+    ).drop("id")
+    granted = new["file_access"].select(F.col("doc_id").alias("row"), "person_id", F.col("role").alias("actual"))
+
+    found = [
+        facts("files.folder_id", "files", in_folder, "folder_id"),
+        facts("folders.parent_id", "folders", parents.join(docs, F.col("row") == F.col("new_doc"), "left"), "parent_id"),
+        facts("files.res_id", "files", keyed(attached, "key").join(docs, by_file, "left"), "res_id"),
+        facts("messages.row_id", "messages", threads.join(new_threads, "id", "left"), "row_id"),
+        facts("default_folder", "properties", keyed(values, "value_id").join(new_values, record, "left"), "actual", F.concat_ws(",", *record)),
+        facts("visibility", "files", seen.join(docs, F.col("row") == F.col("new_doc"), "left"), "access_internal", F.concat_ws(",", "kind", "id")),
+        facts("rights", "file_access", rights.join(granted, ["row", "person_id"], "left"), "actual", F.concat_ws(",", "kind", "doc_id", "person_id")),
+    ]
+    checked = persist(union_all(found))
+    publish({"wrong_facts": checked.where(~F.col("right")).drop("right")}, "audit", out_dir)
+    names = ["files.folder_id", "folders.parent_id", "files.res_id", "messages.row_id", "default_folder", "visibility", "rights"]
+    counts = checked.groupBy("check_name").agg(F.count("*").alias("checked"), F.count_if(~F.col("right")).alias("wrong"))
+    all_checks = spark.createDataFrame([(n,) for n in names], "check_name STRING").join(counts, "check_name", "left")
+    all_checks = all_checks.fillna(0, ["checked", "wrong"])
+    return all_checks.withColumn("passed", (F.col("checked") > 0) & (F.col("wrong") == 0))
+
+
 def verify_upgraded_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """PASS, FAIL or SKIP per check of the upgrade suite over the upgraded snapshot,
     then one totals row per verdict."""
