@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapshift.functions import strict_base64_payload
 from snapshift.operators import checks, credentials
+from snapshift.session import scratch_path
 from snapshift.sources import read_table
 from snapshift.sources.snapshot import is_missing_path
 
@@ -83,7 +84,13 @@ def consolidate_certificate_tables(
 
 
 def consolidate_certificates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """One certificate record per certificate source, with its linked key."""
+    """One certificate record per certificate source, with its linked key.
+
+    Certificate and key records, the crosswalk and issues are written; see ``run_certificate_consolidation``
+    for runs that reuse the records of earlier ones.
+    """
+    out_dir = scratch_path(spark, "certificates")
+    run_certificate_consolidation(spark, snapshot_dir, out_dir)
     return consolidate_certificate_tables(spark, snapshot_dir)["certificates"].drop("payload")
 
 

@@ -216,7 +216,11 @@ FROM contracts WHERE structure_code IS NOT NULL GROUP BY structure_code
 
 
 def retire_pay_structure(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Live contracts of the retired structure move to its successor; history stays."""
+    """Live contracts of the retired structure move to its successor; history stays.
+
+    Writes contracts, structures and registry as they are after the retirement.
+    """
+    publish(retire_pay_structure_tables(spark, snapshot_dir), "retired-structure")
     c = _contracts(spark, snapshot_dir).filter(F.col("structure_code") == RETIRED_STRUCTURE)
     live = (F.col("state") == "open") & F.col("active")
     moved = F.coalesce(live, F.lit(False))
