@@ -2,10 +2,11 @@
 
 Each module holds one operator with a general interface and the job that
 applies it to a folder of Parquet tables (``documents``, ``pages``,
-``benchmark``, ``conversations``):
+``labels``, ``benchmark``, ``conversations``):
 
 * ``token_counts``     - token counts through a cache keyed by content digests
 * ``url_templates``    - URL verdicts from rules and learned path templates
+* ``page_labels``      - labels of pages that carry the text of labelled documents
 * ``decontamination``  - benchmark passages found in documents
 * ``chat_format``      - conversations rendered as text that parses back
 * ``language_id``      - language classification with string kernels

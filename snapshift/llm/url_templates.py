@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.llm.common import UPPER, read, stored
+from snapshift.llm.page_labels import label_pages
 
 #: Rules of the page filter: host and path prefix, verdict.
 RULES = [
@@ -105,12 +106,18 @@ def path_templates(
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", least_purity: float = 0.5
+    pages: DataFrame,
+    rules: list[tuple[str, str]],
+    id_col: str = "page_id",
+    url_col: str = "url",
+    least_purity: float = 0.5,
+    label_col: str | None = None,
 ) -> DataFrame:
     """A verdict for every url: its longest rule's, else that of its path template.
 
-    The pages that a rule judges are the labelled ones from which templates
-    learn.  A template is rejected (``block``) when its smoothed purity is
+    Templates learn from the pages' labels in ``label_col`` (1 for good, 0 or null), or
+    without that column from the verdicts on the pages that a rule judges.
+    A template is rejected (``block``) when its smoothed purity is
     below ``least_purity``.  A null url, or one without ``://``, has an empty
     host and path and is judged like any other.  Repeated rows give repeated
     results, and an empty table none.
@@ -118,12 +125,15 @@ def judge_urls(
     Columns: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``,
     ``template`` and ``purity``.
     """
-    parts = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    label = F.col(label_col) if label_col else F.lit(None)
+    parts = pages.select(
+        F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), label.cast("int").alias("label")
+    )
     rule, says = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = parts.select(
         "*", rule.alias("rule"), says.alias("says"), F.regexp_replace("path", "[0-9]+", "0").alias("shape")
     )
-    good = F.when(F.col("says") == "allow", 1).when(F.col("says") == "block", 0)
+    good = F.col("label") if label_col else F.when(F.col("says") == "allow", 1).when(F.col("says") == "block", 0)
     templates = path_templates(judged.select("host", "shape", good.alias("good")))
     learned = F.when(F.col("purity") >= least_purity, "allow").otherwise("block")
     return judged.join(templates, ["host", "shape"]).select(
@@ -132,8 +142,14 @@ def judge_urls(
 
 
 def judge_pages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The verdict on every page's url."""
-    return judge_urls(read(spark, table_dir, "pages"), RULES)
+    """The verdict on every page's url; templates learn from pages that carry the text of labelled documents.
+
+    A good page's text has quality and isn't toxic.
+    """
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    labels = read(spark, table_dir, "labels").select("doc_id", good.cast("int").alias("good"))
+    pages = label_pages(read(spark, table_dir, "pages"), read(spark, table_dir, "documents"), labels)
+    return judge_urls(stored(pages, "labelled-pages"), RULES, label_col="good")
 
 
 #: Host, path and rule of ``judge_pages`` in SQL.

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sqlcompare import duckdb_rows
 
-from snapshift.llm import chat_format, language_id, pseudonyms, token_counts, url_templates
+from snapshift.llm import chat_format, language_id, page_labels, pseudonyms, token_counts, url_templates
 
 BITS = ["a", "don't", " ", "  ", "\n", "\t", "é", ".", ",", "'s", "<|endoftext|>", "|", "<", "12", "\x1c", " ", "😀", "日本", "-", "\r\n"]
 
@@ -116,3 +116,24 @@ def test_templates_learn_from_ruled_pages(spark):
     assert (found[90]["rule"], found[90]["verdict"], found[91]["verdict"]) == (None, "block", "allow")
     assert (found[100]["host"], found[101]["path"]) == ("", "") and len(found) == 64
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_templates_learn_from_labelled_texts(spark, tmp_path):
+    # made-up texts and pages: no rule fits the host, and one of its branches carries the texts of poor quality
+    texts = [(i, f"Text {i} has one sentence that is long enough to be known again. It has R&D number {i} in another one, which is as long.") for i in range(40)]
+    pages = [
+        (i, f"https://shop.example.net/{'bad' if i % 2 else 'good'}/{i}", f"<nav>Menu</nav><article><h1>Text</h1><p>{t.replace('&', '&amp;').replace('long', '<b>long</b>')}</article>")
+        for i, t in texts
+    ]
+    pages += [(90, "https://shop.example.net/bad/x", "<p>new"), (91, "https://shop.example.net/good/x", None)]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(30)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = url_templates.judge_pages(spark, str(tmp_path)).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows if r["page_id"] < 90} == {i: "block" if i % 2 else "allow" for i, _ in texts}
+    assert len(rows) == 42 and all(r["rule"] is None for r in rows)
+
+
+def test_article_text():
+    page = "<p>menu</p><article><h1>A</h1>x &lt; y<br>b<i>o</i>ld<script>var a = '</p>'</script></article><footer>f</footer>"
+    assert page_labels.article_text(page).split() == ["x", "<", "y", "bold"]
