@@ -19,17 +19,27 @@ KEY_CONF = "spark.snapshift.pseudonymKey"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-#: kind and pattern; at equal starts the first one wins.
+#: Card numbers as they are printed: unbroken, or in the issuers' groups.
+PRINTED_CARD = r"(?:\d{13,19}|\d{4}(?: \d{4}){3}(?: \d{1,3})?|\d{4}(?:-\d{4}){3}(?:-\d{1,3})?|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)"
+#: What begins another value, so that a phone number before it has ended.
+_OTHER = rf"(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\d)|\d{{4}}-\d{{2}}-\d{{2}}|\d{{1,2}}\.\d{{1,2}}\.\d{{4}}|\d{{1,2}}/\d{{1,2}}/\d{{4}}|\d{{3}}-\d{{2,3}}-\d{{4}}|{PRINTED_CARD}"
+
+#: kind and pattern; at equal starts the first one with a valid value wins.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "card": r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\d-])",
+    "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?: (?!{_OTHER})|[.-]?)\d{{2,4}}){{2,4}}"
+    r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\d-])",
+    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
-_ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.ASCII)
+_ANY = re.compile("|".join(PATTERNS.values()), re.ASCII)
+_KINDS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+_CARD = re.compile(PRINTED_CARD, re.ASCII)
+_WORD = re.compile(r"\w+|.", re.ASCII | re.DOTALL)
 _HINT = re.compile(r"[@0-9]")
 
 
@@ -146,23 +156,46 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     return _characters(value, permuted)
 
 
+def _values_at(kind: str, text: str, start: int) -> Iterator[str]:
+    """What may be a value of ``kind`` at ``start``, longest first.
+
+    The groups of a card or account number may go on in the next number, so each group may be the last.
+    Next to other digits a card must be grouped as cards are printed: among
+    all parts of a long row of numbers, some pass the checksum by chance.
+    """
+    found = _KINDS[kind].match(text, start)
+    if not found:
+        return
+    ends = [found.end()]
+    if kind in ("card", "iban"):
+        ends += [start + i for i in range(len(found[0]) - 1, 0, -1) if found[0][i] in " -"]
+    for end in ends:
+        value = text[start:end]
+        if kind == "card" and not _CARD.fullmatch(value):
+            if re.search(r"[0-9][ -]?$", text[max(0, start - 2) : start]) or re.match(r"[ -]?[0-9]", text[end : end + 2]):
+                continue
+        if end == found.end() or _KINDS[kind].fullmatch(value):
+            yield value
+
+
 def replace_personal(text: str, key: bytes) -> tuple[str, list[str]]:
     """``text`` with every valid personal value replaced, and the kinds found, in order."""
     kinds: list[str] = []
     if not _HINT.search(text):
         return text, kinds
-
-    def changed(found: re.Match) -> str:
-        # what one kind's check rejects may still be a value of a later kind
-        for kind, pattern in PATTERNS.items():
-            if found[kind] is not None or (found.lastgroup in ("iban", "date", "ip", "card") and re.fullmatch(pattern, found[0], re.ASCII)):
-                new = pseudonym(kind, found[0], key)
-                if new is not None:
-                    kinds.append(kind)
-                    return new
-        return found[0]
-
-    return _ANY.sub(changed, text), kinds
+    out, done, at = [], 0, 0
+    while found := _ANY.search(text, at):
+        start = found.start()
+        # what one kind's check rejects may still be a value of a later kind, or hold one further on
+        at = _WORD.match(text, start).end()
+        for kind, value in ((kind, value) for kind in PATTERNS for value in _values_at(kind, text, start)):
+            new = pseudonym(kind, value, key)
+            if new is not None:
+                kinds.append(kind)
+                out += [text[done:start], new]
+                done = at = start + len(value)
+                break
+    return "".join([*out, text[done:]]), kinds
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", batch: int = 512) -> DataFrame:

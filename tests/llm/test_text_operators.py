@@ -73,6 +73,26 @@ def test_pseudonyms_keep_their_format(kind, value):
     assert back == value or value == "3.4.2019" and back == "03.04.2019"
 
 
+# made-up personal values
+VALUES = [
+    ("email", "jo.doe42@mail3.example.com"), ("ip", "190.137.223.204"), ("date", "2020-02-29"), ("date", "03.04.2019"), ("date", "03/04/2019"),
+    ("card", "4041894974608795"), ("card", "4041 8949 7460 8795"), ("card", "3782-822463-10005"), ("iban", "DE89 3704 0044 0532 0130 00"),
+    ("iban", "BE68 5390 0754 7034"), ("phone", "+1 (826) 555-4081"), ("phone", "+33 1 23 45 67 89"), ("phone", "555-123-4567"), ("ssn", "123-45-6789"),
+]
+
+
+@pytest.mark.parametrize("kind,value", VALUES)
+def test_adjacent_values_are_all_replaced(kind, value):
+    for other, text in VALUES:
+        wanted = f"x {pseudonyms.pseudonym(kind, value, b'key')} {pseudonyms.pseudonym(other, text, b'key')} y"
+        assert pseudonyms.replace_personal(f"x {value} {text} y", b"key") == (wanted, [kind, other])
+
+
+def test_rows_of_numbers_stay():
+    text = " ".join(str(n * n % 90 + 10) for n in range(400))
+    assert pseudonyms.replace_personal(text, b"key") == (text, [])
+
+
 def test_clean_and_odd_texts_stay(odd_documents, no_documents):
     for text in ("4041894974608796 is no card", "version 1.2.3, 300.1.1.1, 2020-02-30", "no value at all"):
         assert pseudonyms.replace_personal(text, b"key") == (text, [])
