@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from snapshift.llm.common import read, stored, text_of
 
-POOLED = "(other)"
 UNKNOWN = "(none)"
 
 
@@ -63,34 +62,21 @@ def rake(
     return fitted.drop("held", "off")
 
 
-def calibrate(docs: DataFrame, weight: str, temper: dict[str, float], least_share: float = 0.001) -> tuple[dict[str, DataFrame], DataFrame]:
+def calibrate(docs: DataFrame, weight: str, temper: dict[str, float]) -> tuple[dict[str, DataFrame], DataFrame]:
     """The factors of every dimension's values, and the largest product of factors of any cell.
 
-    The wanted share of a value is its share of the tokens to the power
+    The wanted share of a value is its own share of the tokens to the power
     ``temper[dimension]`` (1 keeps it, 0 makes all values equal), scaled to 1.
-    Values below ``least_share`` of all tokens are pooled.  A dimension thus
-    has at most ``1 / least_share`` values and one for the pool, so each
-    table of factors is small for any corpus, and no rate depends on a handful of rows.
     """
-    raw = stored(docs.groupBy(*temper).agg(F.sum(weight).alias("tokens")), "marginals")
-    all_tokens = F.broadcast(raw.agg(F.sum("tokens").alias("all_tokens")))
-    cells = raw
-    for d in temper:
-        sizes = raw.groupBy(d).agg(F.sum("tokens").alias("held")).crossJoin(all_tokens)
-        large = sizes.where(F.col("held") >= least_share * F.col("all_tokens")).select(d, F.col(d).alias(f"{d}_pool"))
-        cells = cells.join(F.broadcast(large), d, "left").fillna(POOLED, [f"{d}_pool"])
-    cells = cells.groupBy(*(f"{d}_pool" for d in temper)).agg(F.sum("tokens").alias("tokens"))
-    wanted = {}
+    cells = raw = stored(docs.groupBy(*temper).agg(F.sum(weight).alias("tokens")), "marginals")
     for d, power in temper.items():
-        sizes = cells.groupBy(f"{d}_pool").agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-        shares = sizes.withColumn(f"{d}_share", F.col("part") / F.sum("part").over(Window.partitionBy())).drop("part")
-        cells = cells.join(F.broadcast(shares), f"{d}_pool")
-        wanted[f"{d}_pool"] = F.col(f"{d}_share")
-    fitted = rake(cells, wanted)
-    factors = {
-        d: fitted.groupBy(F.col(f"{d}_pool").alias("value")).agg(F.first(f"{d}_pool_factor").alias("factor")) for d in temper
-    }
-    largest = fitted.agg(F.max(reduce(Column.__mul__, (F.col(f"{d}_pool_factor") for d in temper))).alias("__largest"))
+        parts = raw.groupBy(d).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
+        whole = F.broadcast(parts.agg(F.sum("part").alias("whole")))
+        cells = cells.join(parts.crossJoin(whole).select(d, (F.col("part") / F.col("whole")).alias(f"{d}_share")), d)
+    fitted = rake(cells, {d: F.col(f"{d}_share") for d in temper})
+    # stored, so that their size is known when they are joined
+    factors = {d: stored(fitted.groupBy(d).agg(F.first(f"{d}_factor").alias("factor")), "factors") for d in temper}
+    largest = fitted.agg(F.max(reduce(Column.__mul__, (F.col(f"{d}_factor") for d in temper))).alias("__largest"))
     return factors, largest
 
 
@@ -99,7 +85,6 @@ def sample_mix(
     temper: dict[str, float],
     id_col: str = "doc_id",
     text_col: str = "text",
-    least_share: float = 0.001,
     seed: int = 17,
 ) -> DataFrame:
     """A sample of ``docs`` whose tokens meet the target shares of every dimension in ``temper``.
@@ -107,7 +92,8 @@ def sample_mix(
     ``temper`` maps a column, or ``topic`` for the form of the text, to its
     exponent (see ``calibrate``).  The rate of a row is the product of the
     factors of its values, scaled so that the scarcest cell is kept whole.
-    The factors are small tables, so the texts are not moved.  A row is
+    Values that are far rarer than others thus make the sample small, unless their exponent is near 1.
+    Texts are moved only if a dimension has too many values to send its factors to every task.  A row is
     drawn by a hash of its id and text: a repeat of the job draws the same rows,
     and rows of the same id and text share their fate.
 
@@ -119,14 +105,12 @@ def sample_mix(
     values = {names[d]: topic_of(text_col) if d == "topic" else F.coalesce(F.col(d).cast("string"), F.lit(UNKNOWN)) for d in temper}
     keyed = docs.withColumns(values | {"__tokens": token_weight(text_col)})
     factors, largest = calibrate(
-        keyed.select(*names.values(), "__tokens"), "__tokens", {names[d]: x for d, x in temper.items()}, least_share
+        keyed.select(*names.values(), "__tokens"), "__tokens", {names[d]: x for d, x in temper.items()}
     )
     rated, rate = keyed.crossJoin(F.broadcast(largest)), F.lit(1.0)
     for name, table in factors.items():
-        pool = table.agg(F.max(F.when(F.col("value") == POOLED, F.col("factor"))).alias(f"{name}_rest"))
-        own = table.select(F.col("value").alias(name), F.col("factor").alias(f"{name}_own"))
-        rated = rated.join(F.broadcast(own), name, "left").crossJoin(F.broadcast(pool))
-        rate = rate * F.coalesce(f"{name}_own", f"{name}_rest")
+        rated = rated.join(table.select(name, F.col("factor").alias(f"{name}_factor")), name)
+        rate = rate * F.col(f"{name}_factor")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text_of(text_col)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     topic = F.col(names["topic"]) if "topic" in names else F.lit(None).cast("string")
     return (

@@ -23,7 +23,7 @@ def test_sample_meets_the_marginals(spark):
     assert 0.99 < rows.agg(F.max("mix_rate")).first()[0] <= 1
 
 
-def test_rare_values_are_pooled(spark):
+def test_equal_values_have_equal_rates(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 2900, "big").otherwise(F.col("id").cast("string")).alias("source"), F.lit("x").alias("text")
     )
@@ -31,6 +31,18 @@ def test_rare_values_are_pooled(spark):
     assert [r[1] for r in rates] == [1, 1]
 
 
+def test_many_small_sources_are_levelled(spark):
+    # made-up corpus: one source holds a third of the rows, 2,000 others share the rest; half of those are twice as large as the others
+    docs = spark.range(9000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") < 3000, "hot").otherwise(F.when(F.col("id") < 7000, F.col("id") % 1000).otherwise(1000 + F.col("id") % 1000).cast("string")).alias("source"),
+        F.lit("x").alias("text"),
+    )
+    rates = {r[0]: r[1] for r in mixing.sample_mix(docs, {"source": 0.5}).groupBy("source").agg(F.max("mix_rate")).collect()}
+    assert rates["1500"] == pytest.approx(1) and rates["500"] == pytest.approx(0.5**0.5)
+    assert rates["hot"] == pytest.approx((2 / 3000) ** 0.5)
+
+
 def test_odd_rows(odd_documents, no_documents):
     mixed = mixing.sample_mix(odd_documents, mixing.TEMPER)
     assert mixed.columns[: len(odd_documents.columns)] == odd_documents.columns
