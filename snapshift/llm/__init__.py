@@ -2,7 +2,7 @@
 
 Each module holds one operator with a general interface and the job that
 applies it to a folder of Parquet tables (``documents``, ``pages``,
-``labels``, ``benchmark``, ``conversations``):
+``labels``, ``benchmark``, ``conversations``, ``embeddings``):
 
 * ``token_counts``     - token counts through a cache keyed by content digests
 * ``url_templates``    - URL verdicts from rules and learned path templates
@@ -15,6 +15,9 @@ applies it to a folder of Parquet tables (``documents``, ``pages``,
 * ``secret_scan``      - credentials, and who owns them
 * ``pseudonyms``       - personal values replaced within their own format
 * ``mixing``           - sampling towards target shares
+* ``clustering``       - exact k-means over embeddings
+* ``chunked_bpe``      - BPE tokens, with shared passages encoded once
+* ``repetition``       - passages that repeat the same words several times in a row
 
 Nothing else in the library imports this subpackage.
 """

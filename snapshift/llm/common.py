@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +68,15 @@ def drop_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> D
     keyed = docs.withColumn("__row_key", row_key(id_col, text_col))
     left = keyed.join(keys.select(F.col("key").alias("__row_key")), "__row_key", "left_anti")
     return left.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows of ``batches`` with their UTF-8 texts, about ``size`` bytes of text at a time; null is read as empty."""
+    for rows in batches:
+        sizes = pc.fill_null(pc.binary_length(rows.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // size
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), rows.num_rows]
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            if end > begin:
+                piece = rows.slice(begin, end - begin)
+                yield piece, [t or b"" for t in piece.column(text_col).cast(pa.large_binary()).to_pylist()]
