@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -81,13 +82,16 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.shared, self.cut_bits = shared or {}, cut_bits
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        # without a decoder the library joins the tokens' names by spaces
+        self.names = None if config.get("decoder") else np.array([n or "" for n in names], dtype=object)
         self.words: dict[bytes, bytes] = {}
         self.chunks = dict(self.shared)
 
     def _learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.words]
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, dtype=np.uint32).tobytes()) for w, e in zip(new, found, strict=True))
+        self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
 
     def _word(self, word: bytes) -> bytes:
         self._learn({word})
@@ -124,6 +128,8 @@ class ChunkEncoder:
         return [np.frombuffer(tokens, dtype=np.uint32) for tokens in joined]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
+        if self.names is not None:
+            return [" ".join(self.names[i]) for i in ids]
         return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
 
 
