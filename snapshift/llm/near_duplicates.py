@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.llm.common import keep_rows, read, row_key, stored
-from snapshift.llm.components import connected
+from snapshift.llm.components import connected, named, ordered, starred
 from snapshift.llm.shingles import mix, portions
 
 #: Bits of the map of repeated shingles; 16 MB however large the corpus is.
@@ -275,56 +275,52 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
     far more unjoined pairs than entries and a round still joins a fifth of them.  Then all pairs of groups that are
     not yet in one component are compared, so that no link is missed.
     """
-    entries = lists.count()
-    edges, before = None, None
+    entries, links, before = lists.count(), None, None
     state = groups.select("group", "node", F.col("node").alias("component"))
     # of two similar sets, the smaller one must reach its own size
     open_entry = _may_match(F.col("group.size"), F.col("place"), F.col("group.size"), F.col("place"), percent)
     for number in range(max_rounds + 1):
         # a group whose members are not in one component yet counts as one of its own
-        least, most = F.min("component"), F.max("component")
         own = F.struct(F.col("group.size").alias("size"), F.col("group.hash").alias("hash"))
-        of_group = state.groupBy("group").agg(least.alias("least"), most.alias("most"))
-        of_group = of_group.select("group", F.when(F.col("least") == F.col("most"), F.col("least")).otherwise(own).alias("component"))
-        labelled = stored(lists.join(of_group, "group"), "lists")
-        apart = labelled.where(open_entry).groupBy("token", "component").count().groupBy("token").agg(
-            (F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))).alias("pairs")
-        )
-        open_pairs = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
-        last = number == max_rounds or (number > 0 and (open_pairs <= 4 * entries or open_pairs > 0.8 * before))
-        before = open_pairs
+        of_group = state.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        component = F.when(F.col("least") == F.col("most"), F.col("least")).otherwise(own).alias("component")
+        labelled = stored(lists.join(of_group.select("group", component), "group"), "lists")
+        last = number == max_rounds
+        if number and not last:
+            apart = labelled.where(open_entry).groupBy("token", "component").count().groupBy("token").agg(
+                (F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))).alias("pairs")
+            )
+            open_pairs = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
+            last = open_pairs <= 4 * entries or (before is not None and open_pairs > 0.8 * before)
+            before = open_pairs
         pairs = _open_pairs(labelled, percent) if last else _pivot_pairs(labelled, number, percent)
+        mixed = of_group.where(F.col("least") != F.col("most"))
+        pairs = pairs.unionByName(mixed.select("group", F.col("group").alias("other")))
         members = state.select("group", F.col("node").alias("a"), F.col("component").alias("of_a"))
         others = state.select(F.col("group").alias("other"), F.col("node").alias("b"), F.col("component").alias("of_b"))
-        if last:
-            inside = members.join(others.withColumnRenamed("other", "group"), "group").where(F.col("a") < F.col("b"))
-        else:
-            one = state.groupBy("group").agg(F.min(F.struct("node", "component")).alias("one"))
-            others = one.select(F.col("group").alias("other"), F.col("one.node").alias("b"), F.col("one.component").alias("of_b"))
-            inside = members.join(others.withColumnRenamed("other", "group"), "group")
-        expanded = pairs.join(members, "group").join(others, "other").select("a", "b", "of_a", "of_b")
-        expanded = expanded.unionByName(inside.select("a", "b", "of_a", "of_b")).where(F.col("of_a") != F.col("of_b"))
+        if not last:
+            one = others.groupBy("other").agg(F.min(F.struct("b", "of_b")).alias("one"))
+            others = one.select("other", "one.b", "one.of_b")
+        expanded = pairs.join(members, "group").join(others, "other").where(F.col("of_a") != F.col("of_b"))
         found = _verified(expanded.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
-        edges = found if edges is None else found.unionByName(edges)
+        links = found if links is None else found.unionByName(links)
         if last:
-            return connected(edges)
-        edges = stored(edges, "links")
-        joined = connected(edges, partly=True)
-        state = stored(
-            groups.join(joined, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component")), "members"
-        )
+            return connected(links)
+        links = starred(ordered(links))
+        joined = groups.join(named(links), "node", "left")
+        state = stored(joined.select("group", "node", F.coalesce("component", "node").alias("component")), "members")
     raise AssertionError("unreachable")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """One row per input row: ``key``, ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per input row: ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and whether the row is the ``first`` of its component.
 
     Rows are linked when their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths; the component is the smallest id
     that links lead to, the row's own included.  All links are found, also those of
     large families.  A text without words, or null, is linked with
     nothing.  Null ids take no part in the minimum: a component of such
-    rows alone has a null id.  Repeated rows share a component.
+    rows alone has a null id.  Repeated rows share a component and are all first or not.
     """
     docs = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     known = count_shingles(docs, "text", words)
@@ -344,23 +340,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = _sets(docs, members.select("node").distinct(), words)
     linked = _linked(members, lists, sets, percent)
     placed = signed.select("key", "size", node).join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.where("size > 0").groupBy("component").agg(F.min("key.id").alias("component_id"))
-    alone = F.when(F.col("size") == 0, F.col("key.id"))
+    order = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
+    smallest = placed.where("size > 0").groupBy("component").agg(F.min(order).alias("first"))
+    alone = F.col("size") == 0
     return placed.join(smallest, "component", "left").select(
-        "key", F.col("key.id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce(alone, "component_id").alias("component_id")
+        "key", F.col("key.id").alias("doc_id"), F.col("size").alias("n_shingles"),
+        F.when(alone, F.col("key.id")).otherwise(F.col("first.key.id")).alias("component_id"),
+        (alone | F.col("key").eqNullSafe(F.col("first.key"))).alias("first"),
     )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each component, the one with its id, columns unchanged.
 
-    Rows with a null id stay.
+    Rows without words stay.  Of a component without ids, one row stays.
     """
-    rows = similar_documents(docs, id_col, text_col, **options)
-    kept = rows.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
+    kept = similar_documents(docs, id_col, text_col, **options).where("first")
     return keep_rows(docs, kept, id_col, text_col, distinct=True)
 
 
 def group_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The size of every document's shingle set and the component of near copies that it belongs to."""
-    return similar_documents(read(spark, table_dir, "documents")).drop("key")
+    return similar_documents(read(spark, table_dir, "documents")).drop("key", "first")

@@ -52,10 +52,21 @@ def test_matches_brute_force(spark, seed):
 def test_drop_keeps_one_of_each_component(odd_documents, no_documents):
     kept = near_duplicates.drop_near_copies(odd_documents)
     assert kept.schema == odd_documents.schema
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 3, 4, 5, 6]
+    # the row without an id copies document 1
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [1, 3, 4, 5, 6]
     assert near_duplicates.drop_near_copies(no_documents).count() == 0
 
 
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text + " end"), (None, "of other words"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [r["text"] for r in near_duplicates.drop_near_copies(docs).collect()]
+    assert len(kept) == 3 and "of other words" in kept and len([t for t in kept if t and t.startswith("w0")]) == 1
+    named = docs.unionByName(spark.createDataFrame([(7, "start " + text)], "doc_id bigint, text string"))
+    assert [r["doc_id"] for r in near_duplicates.drop_near_copies(named).collect() if r["text"] and "w5" in r["text"]] == [7]
+
+
 def test_components(spark):
     order = random.Random(3).sample(range(100), 100)
     chain = list(zip(order[:-1], order[1:], strict=True)) + [(200, 201), (201, 200), (300, 300)]
