@@ -86,11 +86,11 @@ def find_passages(
     (document words inside any occurrence) and ``item_ids`` (sorted as
     strings).  Every window is looked up, ``block`` windows at a time; that
     bounds what is broadcast, whatever the size of the benchmark.  Null texts
-    have no words, an item with a null id is left out, and repeated items or
+    have no words, the windows of an item with a null id count but name no item, and repeated items or
     documents change nothing.  An empty table on either side gives no rows.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    windows = stored(item_windows(items.where(F.col(item_id_col).isNotNull()), item_id_col, item_text_col, window), "windows")
+    windows = stored(item_windows(items, item_id_col, item_text_col, window), "windows")
     blocks = max(1, -(-windows.count() // block))
     found = [
         _occurrences(docs, windows.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == i), "text") for i in range(blocks)

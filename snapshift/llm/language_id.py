@@ -92,13 +92,19 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500, seed: int = 5) -> LanguageModel:
     """A model from about ``per_language`` texts of every language in ``lang_col``.
 
-    That is the only sample that is taken, and it bounds what the driver holds.  Rows are drawn
-    by a hash of their text.  Null languages and texts are not learned from.
+    That is the only sample that is taken, and it bounds what the driver holds.  Distinct texts of a language are drawn
+    by a hash, so copies neither crowd out other texts nor leave a language without any.  Null
+    languages and texts are not learned from; without any others the model knows no language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("part"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = labelled.join(F.broadcast(sizes), "lang").where(draw < F.col("part")).select("text", "lang").collect()
+    labelled = labelled.withColumn("digest", F.xxhash64(F.lit(seed), "text"))
+    distinct = labelled.select("lang", "digest").distinct()
+    sizes = distinct.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("part"))
+    draw = F.pmod("digest", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(draw < F.col("part"))
+    rows = drawn.dropDuplicates(["lang", "digest"]).select("text", "lang").collect()
+    if not rows:
+        return LanguageModel([], np.zeros((1 << BITS, 0), dtype=np.float32))
     rows.sort(key=lambda r: (r["lang"], r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
@@ -106,10 +112,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_l
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep_text: bool = False, batch: int = 256) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), and without ``text_col`` unless ``keep_text``.
 
-    A text that is null or has no letter is ``und`` with score 0.  Only the
-    text is looked at, all of it.  Repeated rows and other columns pass through.
+    A text that is null or has no letter is ``und`` with score 0, and so is any text if the model knows no language.  Only the
+    text is looked at, all of it.  Repeated rows and other columns pass through, but for columns named as the new ones, which are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     others = [c for c in docs.columns if keep_text or c != text_col]
+    if not model.languages:
+        return docs.select(*(F.col(f"`{c}`") for c in others), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     languages = pa.array([*model.languages, UNKNOWN])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +147,11 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """
     if docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).isEmpty():
         return docs
-    judged = identify(docs.withColumnRenamed(lang_col, "__lang"), train(docs, text_col, lang_col), text_col, keep_text=True)
+    # numbered columns can't clash with the new ones
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    judged = identify(docs.toDF(*names.values()), train(docs, text_col, lang_col), names[text_col], keep_text=True)
     known = judged.where(F.col("lang_pred") != UNKNOWN)
-    return known.select(*(F.col("lang_pred").alias(c) if c == lang_col else F.col(f"`{c}`") for c in docs.columns))
+    return known.select(*(F.col("lang_pred" if c == lang_col else name).alias(c) for c, name in names.items()))
 
 
 def held_out(id_col: str) -> Column:

@@ -21,7 +21,7 @@ def topic_of(text_col: str) -> Column:
     """A coarse topic from the text's form: ``table``, ``code``, ``notice``, ``list``, ``note`` or ``article``."""
     text = text_of(text_col)
     head = F.when(text.rlike(r"\|[^|\n]*\|"), "table").when(text.rlike(r"[{};]\s*\n"), "code")
-    head = head.when(text == F.upper(text), "notice").when(text.rlike(r"(?m)^\s*[-*#] "), "list")
+    head = head.when(text == F.upper(text), "notice").when(text.rlike(r"(?m)^[ \t\x0B\f]*[-*#] "), "list")
     return head.when(F.length(text) < 500, "note").otherwise("article")
 
 
@@ -37,7 +37,8 @@ def rake(
     A few passes make one job.
 
     Adds ``share``, the cell's part of the mix, and ``<dimension>_factor``; the share
-    is the cell's part of all tokens times its factors.
+    is the cell's part of all tokens times its factors.  ``off`` tells how far marginals of the
+    cell were from their targets in the last pass.
     """
     total = F.sum(weight).over(Window.partitionBy())
     factors = {f"{dimension}_factor": F.lit(1.0) for dimension in targets}
@@ -59,7 +60,7 @@ def rake(
         worst = fitted.agg(F.max("off")).first()[0]
         if worst is None or worst <= tolerance:
             break
-    return fitted.drop("held", "off")
+    return fitted.drop("held")
 
 
 def calibrate(docs: DataFrame, weight: str, temper: dict[str, float]) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -98,9 +99,10 @@ def sample_mix(
     and rows of the same id and text share their fate.
 
     Returns the columns of ``docs`` and ``mix_topic``, ``mix_tokens`` and
-    ``mix_rate``.  Null values of a dimension are a value of their own, null
+    ``mix_rate``, which replace columns of these names.  Null values of a dimension are a value of their own, null
     texts weigh one token, and an empty table gives an empty sample.
     """
+    docs = docs.drop("mix_topic", "mix_tokens", "mix_rate")
     names = {d: f"__{d}" for d in temper}
     values = {names[d]: topic_of(text_col) if d == "topic" else F.coalesce(F.col(d).cast("string"), F.lit(UNKNOWN)) for d in temper}
     keyed = docs.withColumns(values | {"__tokens": token_weight(text_col)})

@@ -42,12 +42,13 @@ def label_pages(
     text_col: str = "text",
     least_cover: float = 0.8,
 ) -> DataFrame:
-    """``pages`` without ``html_col`` and with ``good``: 1, 0, or null where no labelled text is known.
+    """``pages`` without ``html_col`` and with ``good``: 1, 0, or null where no labelled text is known; an earlier column ``good`` is replaced.
 
     ``labels`` has the label ``good`` (1, 0 or null) of documents by ``id_col``.  Every sentence has the mean label of the
     documents that hold it.  A page whose text consists of such sentences, by length at least
     ``least_cover`` of it, gets the mean of their labels, rounded.  Sentences are looked up one by one, so
-    a text with many copies makes no pairs of pages and documents.
+    a text with many copies makes no pairs of pages and documents.  Pages without text, and repeated
+    documents without a label, get and give none; repeated pages get equal labels, an empty table none.
     """
 
     @F.pandas_udf("string")
@@ -61,7 +62,7 @@ def label_pages(
         .select("good", F.explode("sentences").alias("sentence"))
         .groupBy("sentence").agg(F.avg("good").alias("good"))
     )
-    keyed = pages.withColumn("__page", F.xxhash64(html_col))
+    keyed = pages.drop("good").withColumn("__page", F.xxhash64(html_col))
     # equal pages share a key; their repeated sentences leave both shares as they are
     texts = keyed.select("__page", article(html_col).alias("text"))
     held = texts.select("__page", F.explode(sentences(text_of("text"))).alias("sentence"))

@@ -203,8 +203,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", batch: int =
 
     Equal values get equal pseudonyms in all documents, so they stay linked;
     whoever has the key can go back.  Texts without such values are
-    unchanged, null stays null with no kinds, and repeated rows stay repeated.
+    unchanged, null stays null with no kinds, and repeated rows stay repeated.  An earlier column
+    ``personal`` is replaced.
     """
+    docs = docs.drop("personal")
     secret = hashlib.sha256(key.encode()).digest()
 
     def replaced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
