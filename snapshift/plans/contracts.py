@@ -215,20 +215,25 @@ FROM contracts WHERE structure_code IS NOT NULL GROUP BY structure_code
 """
 
 
-def retire_pay_structure(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def moved_to_successor(contracts: DataFrame) -> DataFrame:
+    """Contracts with live ones of the retired structure moved to its successor.
+
+    ``moved`` is null for contracts of other structures.
+    """
+    live = F.coalesce((F.col("state") == "open") & F.col("active"), F.lit(False))
+    moved = contracts.withColumn("moved", F.when(F.col("structure_code") == RETIRED_STRUCTURE, live))
+    return moved.withColumn("structure_code", F.when(F.col("moved"), F.lit(SUCCESSOR_STRUCTURE)).otherwise(F.col("structure_code")))
+
+
+def retire_pay_structure(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live contracts of the retired structure move to its successor; history stays.
 
-    Writes contracts, structures and registry as they are after the retirement.
+    Writes the contracts, the structures and rules with the retired ones archived, and the
+    registry with the entries of those pinned.
     """
-    publish(retire_pay_structure_tables(spark, snapshot_dir), "retired-structure")
-    c = _contracts(spark, snapshot_dir).filter(F.col("structure_code") == RETIRED_STRUCTURE)
-    live = (F.col("state") == "open") & F.col("active")
-    moved = F.coalesce(live, F.lit(False))
-    return c.select(
-        "id",
-        F.when(moved, F.lit(SUCCESSOR_STRUCTURE)).otherwise(F.col("structure_code")).alias("structure_code"),
-        moved.alias("moved"),
-    )
+    tables = retired_structure_tables(spark, snapshot_dir) | {"contracts": moved_to_successor(_contracts(spark, snapshot_dir))}
+    written = publish({name: t for name, t in tables.items() if name != "retired"}, "retired-structure", out_dir)
+    return written["contracts"].where("moved IS NOT NULL").select("id", "structure_code", "moved")
 
 
 RETIRE_PAY_STRUCTURE_SQL = """
@@ -238,15 +243,15 @@ FROM contracts WHERE structure_code = 'APPR'
 """
 
 
-def retire_pay_structure_rules(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The retired structures and their rules, with the external ids that name them.
+def retired_structure_tables(spark: SparkSession, snapshot_dir: str, registry: DataFrame | None = None) -> dict[str, DataFrame]:
+    """``pay_structures`` and ``pay_rules`` with the retired ones archived, ``registry`` with their entries pinned, and ``retired``.
 
-    Writes the structures and rules with the retired ones archived, and the
-    registry with their rows pinned, so that history keeps what it refers to.
+    ``retired`` lists the retired structures and rules (entity, id) and whether they were active.
+    ``registry`` replaces the snapshot's table when an earlier step has already changed it.
     """
     structures = read_table(spark, snapshot_dir, "pay_structures")
     rules = read_table(spark, snapshot_dir, "pay_rules")
-    registry = read_table(spark, snapshot_dir, "registry")
+    registry = read_table(spark, snapshot_dir, "registry") if registry is None else registry
     gone = structures.filter(F.col("code") == RETIRED_STRUCTURE)
     gone_rules = rules.join(gone.select(F.col("id").alias("structure_id")), "structure_id", "left_semi")
     was_active = null_as_false("active").alias("archived")
@@ -254,9 +259,6 @@ def retire_pay_structure_rules(spark: SparkSession, snapshot_dir: str, out_dir:
         gone.select(F.lit("payroll_structure").alias("entity"), "id", was_active)
         .unionByName(gone_rules.select(F.lit("payroll_rule").alias("entity"), "id", was_active))
     )
-    named = registry.filter(F.col("entity").isin("payroll_structure", "payroll_rule")).groupBy("entity", F.col("row_id").alias("id")).agg(
-        F.count("*").alias("external_ids"), F.count_if(~null_as_false("pinned")).alias("pinned")
-    )
 
     def archived(table: DataFrame, entity: str) -> DataFrame:
         marks = retired.filter(F.col("entity") == entity).select("id", F.lit(True).alias("__retired"))
@@ -268,13 +270,26 @@ def retire_pay_structure_rules(spark: SparkSession, snapshot_dir: str, out_dir:
     pinned = lookups.spread_probe(registry, probe, ["namespace", "name"]).join(
         keys, lookups.probe_matches(F.col("__id")) & (F.col("entity") == F.col("__entity")), "left"
     ).withColumn("pinned", F.when(F.col("__id").isNotNull(), F.lit(True)).otherwise(F.col("pinned")))
-    publish(
-        {
-            "pay_structures": archived(structures, "payroll_structure"),
-            "pay_rules": archived(rules, "payroll_rule"),
-            "registry": pinned.select(*registry.columns),
-        },
-        "retired-structures", out_dir,
+    return {
+        "pay_structures": archived(structures, "payroll_structure"),
+        "pay_rules": archived(rules, "payroll_rule"),
+        "registry": pinned.select(*registry.columns),
+        "retired": retired,
+    }
+
+
+def retire_pay_structure_rules(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The retired structures and their rules, with the external ids that name them.
+
+    Writes the structures and rules with the retired ones archived, and the
+    registry with their rows pinned, so that history keeps what it refers to.
+    """
+    tables = retired_structure_tables(spark, snapshot_dir)
+    retired = tables.pop("retired")
+    publish(tables, "retired-structures", out_dir)
+    registry = read_table(spark, snapshot_dir, "registry")
+    named = registry.filter(F.col("entity").isin("payroll_structure", "payroll_rule")).groupBy("entity", F.col("row_id").alias("id")).agg(
+        F.count("*").alias("external_ids"), F.count_if(~null_as_false("pinned")).alias("pinned")
     )
     none = F.lit(0).cast("bigint")
     return retired.join(named, ["entity", "id"], "left").select(
@@ -293,31 +308,3 @@ SELECT entity, id, coalesce(active, false) AS archived,
   (SELECT count(*) FROM registry r WHERE r.entity = x.entity AND r.row_id = x.id AND NOT coalesce(r.pinned, false)) AS pinned
 FROM x
 """
-
-
-def retire_pay_structure_tables(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
-    """The whole retirement on the extracted structures table.
-
-    Structures are extracted from the contracts' codes; live contracts of the
-    retired structure move to the successor, the retired structure and its
-    rules are archived and their registry rows pinned.  The snapshot has no
-    rules table, so the rules side is empty here.  Returns ``contracts`` (with
-    ``structure_id``, ``structure_code`` and ``moved``), ``structures``,
-    ``rules`` and ``registry``.
-    """
-    from snapshift.operators.graph import retire_entities
-
-    structures, linked = extract_pay_structures_tables(spark, snapshot_dir)
-    structures = structures.select("id", "code", F.lit(True).alias("active"))
-    rules = spark.createDataFrame([], "id BIGINT, structure_id BIGINT, active BOOLEAN")
-    out = retire_entities(
-        linked, "structure_id", structures,
-        F.col("code") == RETIRED_STRUCTURE, F.col("code") == SUCCESSOR_STRUCTURE,
-        (F.col("state") == "open") & F.col("active"),
-        rules, "structure_id", read_table(spark, snapshot_dir, "registry"), "payroll_structure", "payroll_rule",
-    )
-    codes = structures.select(F.col("id").alias("__sid"), F.col("code").alias("__code"))
-    moved = out["users"].join(codes, F.col("structure_id") == F.col("__sid"), "left").withColumn(
-        "structure_code", F.col("__code")
-    ).drop("__sid", "__code")
-    return {"contracts": moved, "structures": out["parents"], "rules": out["children"], "registry": out["registry"]}

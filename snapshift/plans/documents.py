@@ -857,7 +857,11 @@ FROM person_access p FULL JOIN g USING (kind, doc_id, person_id)
 
 
 def migrate_document_store_tables(
-    spark: SparkSession, snapshot_dir: str, folders: DataFrame | None = None, files: DataFrame | None = None
+    spark: SparkSession,
+    snapshot_dir: str,
+    folders: DataFrame | None = None,
+    files: DataFrame | None = None,
+    by_hand: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """All steps of the document-store upgrade, as the new tables.
 
@@ -866,7 +870,7 @@ def migrate_document_store_tables(
     names are deduplicated before folding; missing tokens are filled; the
     registry's folder entries follow their rows and the legacy namespace is
     merged.  ``folders`` and ``files`` replace the snapshot's tables when an
-    earlier step has already changed them.
+    earlier step has already changed them.  Personal rights given ``by_hand`` win over those that follow from groups.
     """
     folders = folders if folders is not None else _t(spark, snapshot_dir, "folders")
     files = files if files is not None else _t(spark, snapshot_dir, "files")
@@ -902,8 +906,17 @@ def migrate_document_store_tables(
     new_files = columns.assign_tokens(old_files.unionByName(folder_rows), "access_token", "id", token_secret(spark))
     new_files = lookups.retarget_refs(new_files, "res_entity", "res_id", "folder", "file", cw, "id", "new_id")
 
+    rights = expand_folder_grants(spark, snapshot_dir, existing=by_hand, folders=folders, files=files)
+    lost_rights = []
+    if by_hand is not None:
+        docs = folders.select(F.lit("folder").alias("kind"), F.col("id").alias("doc_id"))
+        docs = docs.unionByName(files.select(F.lit("file").alias("kind"), F.col("id").alias("doc_id")))
+        given = by_hand.groupBy("kind", "doc_id", "person_id").agg(F.min("role").alias("role"))
+        rights = rights.unionByName(given.join(docs, ["kind", "doc_id"], "left_semi").select(*rights.columns))
+        gone, key = given.join(docs, ["kind", "doc_id"], "left_anti"), F.concat_ws(",", "kind", "doc_id", "person_id")
+        lost_rights = [issue_rows(gone, "expand_grants", "person_access", key, "document no longer exists", "role")]
     grants, _ = lookups.remap_keys(
-        expand_folder_grants(spark, snapshot_dir, folders=folders, files=files), "doc_id", cw, "id", "new_id", "keep",
+        rights, "doc_id", cw, "id", "new_id", "keep",
         key="doc_id", table="file_access", where=F.col("kind") == "folder",
     )
     grants = grants.select("doc_id", "person_id", "role")
@@ -917,7 +930,7 @@ def migrate_document_store_tables(
         "messages": messages,
         "registry": new_registry,
         "folder_crosswalk": cw,
-        "issues": union_all([key_issues, reg_issues]),
+        "issues": union_all([key_issues, reg_issues, *lost_rights]),
     }
 
 

@@ -25,12 +25,13 @@ def upgraded_contracts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Contracts in the new schema.
 
     Expired contracts are closed on the old codes before missing periods are
-    filled, so an open-ended contract stays open.  Then loadings, daily wages, pay-basis flags and rate columns are derived,
+    filled, so an open-ended contract stays open; those still live leave the retired pay structure.  Then loadings, daily wages, pay-basis flags and rate columns are derived,
     states recoded, old values stashed, and columns renamed last.
     """
     c = read_table(spark, snapshot_dir, "contracts")
     expired = (F.col("state") == "open") & (F.col("date_end") < F.lit(contracts.CUT_OFF).cast("date"))
     c = columns.update_where(c, expired, {"state": "close"})
+    c = contracts.moved_to_successor(c).drop("moved")
     c = columns.fill_period(c, "date_start", "date_end", "create_date", 12)
     c = columns.rescale(c, "wage", "daily_wage", contracts.DAILY_WAGE_DIVISOR, where=F.col("basis") == "monthly", dtype="decimal(14,4)")
     c = columns.rescale(c, "loading", "loading", 100, where=F.col("loading") > 1, dtype="decimal(9,4)")
@@ -77,7 +78,7 @@ def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str,
         "folder_id", F.coalesce(F.col("__fid"), F.col("folder_id"))
     ).select(*old_files.columns)
     folders = read_table(spark, snapshot_dir, "folders").unionByName(placeholders, allowMissingColumns=True)
-    docs = documents.migrate_document_store_tables(spark, snapshot_dir, folders=folders, files=files)
+    docs = documents.migrate_document_store_tables(spark, snapshot_dir, folders=folders, files=files, by_hand=read_table(spark, snapshot_dir, "person_access"))
     issues.append(docs["issues"])
 
     products_t = catalog.remove_obsolete_record_tables(spark, snapshot_dir)
@@ -92,7 +93,8 @@ def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str,
 
     # registry: removed products' entries go, document entries follow their rows, then the renames
     removed = products_t["outcomes"].filter(F.col("outcome").isin("deleted", "missing")).select("namespace", "name")
-    reg_t = docs["registry"].join(removed, ["namespace", "name"], "left_anti")
+    payroll = contracts.retired_structure_tables(spark, snapshot_dir, docs["registry"])
+    reg_t = payroll["registry"].join(removed, ["namespace", "name"], "left_anti")
     reg_t, rename_issues = reg.rename_external_ids(reg_t, "base", registry.BASE_NAME_RENAMES)
     issues.append(rename_issues)
     reg_t, _ = reg.park_external_ids(
@@ -121,6 +123,8 @@ def upgrade_snapshot_tables(spark: SparkSession, snapshot_dir: str) -> dict[str,
         "tenants": read_table(spark, snapshot_dir, "tenants"),
         "users": upgraded_users(spark, snapshot_dir),
         "contracts": upgraded_contracts(spark, snapshot_dir),
+        "pay_structures": payroll["pay_structures"],
+        "pay_rules": payroll["pay_rules"],
         "code_catalog": code_catalog,
         "products": products,
         "files": files,

@@ -27,22 +27,19 @@ def test_document_store_integrity(spark):
         assert t["registry"].filter(F.col("namespace") == "docs_legacy").count() == 0
 
 
-def test_retirement_on_extracted_structures_agrees(spark):
+def test_retirement_pins_what_history_refers_to(spark, tmp_path):
     from snapshift.plans import contracts
 
-    for scale in ("sf0.001", "odd"):
-        base = data_dir(scale)
-        tables = contracts.retire_pay_structure_tables(spark, base)
-        retired_ids = {r.id for r in contracts.retire_pay_structure(spark, base).collect()}
-        via_tables = {
-            r.id: (r.structure_code, r.moved)
-            for r in tables["contracts"].collect()
-            if r.id in retired_ids
-        }
-        direct = {r.id: (r.structure_code, r.moved) for r in contracts.retire_pay_structure(spark, base).collect()}
-        assert via_tables == direct
-        archived = {r.code: r.active for r in tables["structures"].collect()}
-        assert archived["APPR"] is False and archived["STD"] is True
+    base, out = data_dir("odd"), str(tmp_path / "out")
+    retired = {r.id: (r.structure_code, r.moved) for r in contracts.retire_pay_structure(spark, base, out).collect()}
+    after = {r.id: r.structure_code for r in read_table(spark, out, "contracts").collect()}
+    assert retired and all(after[i] == code == ("STD" if moved else "APPR") for i, (code, moved) in retired.items())
+    assert len(after) == read_table(spark, base, "contracts").count()
+    structures = read_table(spark, out, "pay_structures")
+    gone = structures.where("code = 'APPR'")
+    assert gone.count() > 0 and gone.where("active").count() == 0 and structures.where("code = 'STD' AND active").count() > 0
+    named = read_table(spark, out, "registry").where("entity = 'payroll_structure'").join(gone.select(F.col("id").alias("row_id")), "row_id")
+    assert named.count() > 0 and named.where("NOT coalesce(pinned, false)").count() == 0
 
 
 def test_whole_upgrade_is_consistent(spark):
@@ -97,3 +94,14 @@ def test_whole_upgrade_runs_on_odd_rows(spark):
         df.write.format("noop").mode("overwrite").save()
     assert t["messages"].count() == read_table(spark, base, "messages").count()
     assert t["files"].select("id").distinct().count() == t["files"].count()
+    # rights given by hand, pay structures and rules come along, with the retirement applied
+    crosswalk = t["folder_crosswalk"].select(F.lit("folder").alias("kind"), F.col("id").alias("doc_id"), "new_id")
+    by_hand = read_table(spark, base, "person_access").join(crosswalk, ["kind", "doc_id"], "left")
+    by_hand = by_hand.withColumn("doc_id", F.coalesce("new_id", "doc_id")).select("doc_id", "person_id", "role")
+    lost = by_hand.exceptAll(t["file_access"].select("doc_id", "person_id", "role"))
+    gone = t["issues"].filter(F.col("table_name") == "person_access").count()
+    assert lost.count() == gone < by_hand.count()
+    assert t["file_access"].groupBy("doc_id", "person_id").count().filter("count > 1").count() == 0
+    for name in ("pay_structures", "pay_rules"):
+        assert t[name].count() == read_table(spark, base, name).count()
+    assert t["pay_structures"].filter("code = 'APPR' AND active").count() == 0
