@@ -40,6 +40,21 @@ def inconsistent_rows(
     )
 
 
+def count_outsiders(owners: DataFrame, key: str, bridge: DataFrame, owner: str, member: str, allowed: Column) -> DataFrame:
+    """``owners`` with how many distinct members ``bridge`` gives them (``members``) and how many of those are not ``allowed`` (``outsiders``).
+
+    All members of an owner are in the set when it has members and no outsiders.  Owners without
+    members have 0 of both.  ``allowed`` is a condition on the bridge's columns; NULL counts as not allowed.
+    """
+    pairs = bridge.where(F.col(member).isNotNull()).groupBy(owner, member).agg(F.max(F.coalesce(allowed, F.lit(False))).alias("__in"))
+    counts = pairs.groupBy(F.col(owner).alias("__owner")).agg(
+        F.count("*").alias("members"), F.count_if(~F.col("__in")).alias("outsiders")
+    )
+    none = F.lit(0).cast("bigint")
+    joined = owners.join(counts, F.col(key) == F.col("__owner"), "left").drop("__owner")
+    return joined.withColumns({c: F.coalesce(c, none) for c in ("members", "outsiders")})
+
+
 def unexplained_links(fine: DataFrame, coarse: DataFrame, owner: str, member: str) -> DataFrame:
     """Detail links (owner, member) absent from the coarse links, per owner with
     the sorted distinct members."""

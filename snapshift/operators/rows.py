@@ -8,6 +8,7 @@ persisted before anything reads them.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from snapshift.functions import null_as_false
 from snapshift.operators.ids import allocate_ids, max_id
 from snapshift.operators.issues import issue_rows
+from snapshift.operators.lookups import probe_matches, spread_probe
 from snapshift.session import persist
 
 
@@ -176,6 +178,84 @@ def extract_entity(
     return table, linked.select(*owners.columns, link)
 
 
+def merge_used_types(
+    catalog: DataFrame, users: DataFrame, code: str, name: str, offered: str, flag: str, key: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Make a catalogue offer every type that ``users`` name by ``code``, and link them to it.
+
+    Users with one code are of one type, with the ``name`` and ``flag`` of the lowest ``key`` among them.  Entries with
+    that code that are not ``offered`` yet become so and get ``flag`` where the type has it; offered ones stay as they
+    are.  Codes without an entry get a new one, active and with a fresh key.
+
+    Returns the catalogue with ``users``, the number linked to the entry, and ``added``, and the users with
+    ``type_id``, the lowest entry with their code.  Users without a code have none.
+    """
+    types = users.where(F.col(code).isNotNull()).groupBy(F.col(code).alias("__code")).agg(
+        F.min(F.struct(key, name, flag)).alias("__type"), F.count("*").alias("__users")
+    )
+    lowest = catalog.groupBy(F.col(code).alias("__known")).agg(F.min(key).alias("__lowest"))
+    merged = catalog.join(types, F.col(code) == F.col("__code"), "left").join(lowest, F.col(code) == F.col("__known"), "left")
+    opened = F.col("__code").isNotNull() & ~null_as_false(offered)
+    merged = merged.withColumns({
+        flag: F.when(opened, null_as_false(flag) | null_as_false("__type." + flag)).otherwise(F.col(flag)),
+        offered: F.col(offered) | opened,
+        "users": F.when(F.col(key) == F.col("__lowest"), F.coalesce("__users", F.lit(0))).otherwise(0).cast("bigint"),
+        "added": F.lit(False),
+    })
+    missing = types.join(lowest, F.col("__code") == F.col("__known"), "left_anti")
+    new = missing.select(
+        F.col("__code").alias(code), f"__type.{name}", F.lit(True).alias(offered), null_as_false("__type." + flag).alias(flag),
+        F.lit(True).alias("active"), F.col("__users").alias("users"), F.lit(True).alias("added"), F.col(f"__type.{key}").alias("__first"),
+    )
+    new = allocate_ids(new, "__first", max_id(catalog, key), new_col=key).drop("__first")
+    whole = merged.select(*catalog.columns, "users", "added").unionByName(new, allowMissingColumns=True)
+    links = whole.groupBy(F.col(code).alias("__code")).agg(F.min(key).alias("type_id"))
+    return whole, users.join(links, F.col(code) == F.col("__code"), "left").drop("__code")
+
+
+def extract_records(
+    owners: DataFrame,
+    content: list[str],
+    link: str,
+    may_own: Column,
+    heirs: Column,
+    parent: str,
+    parents: Column,
+    key: str = "id",
+) -> tuple[DataFrame, DataFrame]:
+    """Move map columns into records of their own and link the owners to them.
+
+    An owner that already has a ``link`` keeps it.  Each other one with an entry in
+    any ``content`` column, where ``may_own`` holds, gets a new record.  Owners left
+    without one, where ``heirs`` holds, are linked to the record of the owner that ``parent`` names,
+    if ``parents`` holds for that one.  Running again on the linked owners adds no record.
+
+    Returns the new records (``record_id``, ``key`` and the contents) and the owners with ``link``,
+    ``source`` (kept, new, parent or none) and ``record_owner``, the owner whose contents a new record has.
+    A map without entries counts as NULL.
+    """
+    filled = owners.withColumns({c: F.when(F.size(c) > 0, F.col(c)) for c in content})
+    has_content = reduce(Column.__or__, (F.col(c).isNotNull() for c in content))
+    fresh = filled.where(F.col(link).isNull() & has_content & F.coalesce(may_own, F.lit(False)))
+    records = allocate_ids(fresh.select(key, *content), key, max_id(owners, link), new_col="record_id")
+    own = filled.join(records.select(F.col(key).alias("__owner"), "record_id"), F.col(key) == F.col("__owner"), "left").drop("__owner")
+    own = own.withColumns({
+        "source": F.when(F.col(link).isNotNull(), "kept").when(F.col("record_id").isNotNull(), "new"),
+        link: F.coalesce(link, "record_id"),
+    }).drop("record_id")
+    above = own.where(parents & F.col(link).isNotNull()).select(
+        F.col(key).alias("__parent"), F.col(link).alias("__link"), F.when(F.col("source") == "new", F.col(key)).alias("__of")
+    )
+    inherits = F.col("source").isNull() & F.coalesce(heirs, F.lit(False))
+    linked = spread_probe(own, F.when(inherits, F.col(parent)), [key]).join(above, probe_matches(F.col("__parent")), "left")
+    linked = linked.select(
+        *(F.coalesce(link, "__link").alias(link) if c == link else F.col(c) for c in owners.columns),
+        F.coalesce("source", F.when(F.col("__link").isNotNull(), "parent"), F.lit("none")).alias("source"),
+        F.when(F.col("source") == "new", F.col(key)).otherwise(F.col("__of")).alias("record_owner"),
+    )
+    return records, linked
+
+
 def grant_membership(
     users: DataFrame, from_group: int, to_group: int, exclude: Column, groups_col: str = "group_ids"
 ) -> tuple[DataFrame, DataFrame]:

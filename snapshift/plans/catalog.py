@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from snapshift.operators import checks, columns, lookups, rows
 from snapshift.operators.collapse import first_if
+from snapshift.operators.issues import issue_rows
 from snapshift.operators.properties import column_to_tenant_map
-from snapshift.sources import read_table
+from snapshift.sources import publish, read_table
 
 PRICE_CHANNELS = ["price_web", "price_shop"]
 CATALOG_CODE_PATTERN = "^[0-9]{8}$"
@@ -165,3 +166,14 @@ SELECT count_if(outcome = 'deleted') AS retired, CAST(0 AS BIGINT) AS left_in_ta
        CAST(0 AS BIGINT) AS left_in_registry, count_if(outcome = 'deleted') > 0 AS passed
 FROM o
 """
+
+
+def merge_deduction_types(types: DataFrame, deductions: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Payslip input types that replace the deduction types, with the number of ``users`` linked to each and whether it was ``added``.
+
+    ``types`` has id, code, name, in_attachments, no_end_date and active, ``deductions`` id, code, name and
+    no_end_date.  Writes both tables, deductions with their ``type_id``, and as issues those without a code.
+    """
+    merged, linked = rows.merge_used_types(types, deductions, "code", "name", "in_attachments", "no_end_date")
+    issues = issue_rows(linked.where("type_id IS NULL"), "merge_used_types", "deductions", "id", "no code", "name")
+    return publish({"input_types": merged, "deductions": linked, "issues": issues}, "deduction-types", out_dir)["input_types"]

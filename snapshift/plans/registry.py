@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.operators import columns, registry as reg
+from snapshift.operators import checks, columns, registry as reg
 from snapshift.operators.issues import issue_rows
 from snapshift.operators.registry import NamespaceStep
 from snapshift.session import persist
@@ -179,3 +179,38 @@ def release_external_ids(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 RELEASE_EXTERNAL_IDS_SQL = "SELECT namespace, name, entity, row_id, pinned FROM registry WHERE namespace <> '__export__'"
+
+
+RETIRED_NAMESPACES = ["docs", "docs_legacy"]
+#: Every fourth group belongs to a module that stays.
+KEPT_GROUP_STEP = 4
+
+
+def release_retired_rules(spark: SparkSession, snapshot_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pinned access rules of retired modules, and whether the upgrade may delete them.
+
+    A rule is released when it has groups and all of them belong to retired modules; one without groups
+    applies to everybody and stays.  Writes the registry with the released rules unpinned.
+    """
+    registry = _registry(spark, snapshot_dir)
+    rules = registry.where((F.col("entity") == "folder") & F.col("namespace").isin(RETIRED_NAMESPACES) & F.col("pinned"))
+    rules = rules.groupBy("namespace", "name").agg(F.min("row_id").alias("row_id"))
+    grants = read_table(spark, snapshot_dir, "group_grants")
+    counted = checks.count_outsiders(rules, "row_id", grants, "folder_id", "group_id", F.col("group_id") % KEPT_GROUP_STEP != 0)
+    judged = persist(counted.withColumn("released", (F.col("members") > 0) & (F.col("outsiders") == 0)))
+    free = judged.where("released").select(F.col("namespace").alias("__ns"), F.col("name").alias("__name"))
+    pinned = registry.join(free, (F.col("namespace") == F.col("__ns")) & (F.col("name") == F.col("__name")) & (F.col("entity") == "folder"), "left")
+    pinned = pinned.withColumn("pinned", F.when(F.col("__ns").isNotNull(), F.lit(False)).otherwise(F.col("pinned")))
+    publish({"registry": pinned.select(*registry.columns)}, "released-rules", out_dir)
+    return judged.select("namespace", "name", F.col("members").alias("groups"), F.col("outsiders").alias("other_groups"), "released")
+
+
+RELEASE_RETIRED_RULES_SQL = """
+WITH rules AS (
+  SELECT namespace, name, min(row_id) AS row_id FROM registry
+  WHERE entity = 'folder' AND namespace IN ('docs', 'docs_legacy') AND pinned GROUP BY ALL
+)
+SELECT namespace, name, count(DISTINCT group_id) AS groups, count(DISTINCT group_id) FILTER (group_id % 4 = 0) AS other_groups,
+       count(DISTINCT group_id) > 0 AND count(DISTINCT group_id) FILTER (group_id % 4 = 0) = 0 AS released
+FROM rules LEFT JOIN group_grants ON folder_id = row_id GROUP BY namespace, name
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapshift.operators.issues import union_all
 from snapshift.session import scratch_path
-from snapshift.sources import SNAPSHOT_SCHEMAS, Snapshot, write_snapshot as write_tables
+from snapshift.sources import SNAPSHOT_SCHEMAS, Snapshot, replace_version
 
 
 def load_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -23,11 +23,11 @@ def write_snapshot(spark: SparkSession, snapshot_dir: str, out_dir: str | None =
     """Write the twelve snapshot tables as a new version and count what was written.
 
     ``out_dir`` defaults to a fresh folder below the shared checkpoint
-    folder.  A rerun into the same folder replaces each table whole.
+    folder.  A rerun into the same folder replaces the version whole (see ``replace_version``).
     """
     snap = Snapshot.load(spark, snapshot_dir)
     out_dir = out_dir or scratch_path(spark, "snapshot")
-    written = write_tables({n: snap[n] for n in SNAPSHOT_SCHEMAS}, out_dir)
+    written = replace_version({n: snap[n] for n in SNAPSHOT_SCHEMAS}, out_dir)
     return union_all(
         [
             spark.read.schema(SNAPSHOT_SCHEMAS[n]).parquet(p).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(

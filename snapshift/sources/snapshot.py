@@ -7,6 +7,7 @@ recorded, so the steps that need it can be skipped instead of failing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -120,8 +121,7 @@ def write_snapshot(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]
     The source snapshot is never touched: the new version goes to its own
     folder.  Rows are written as they are, repeated rows included.  A table
     that already exists there is never deleted or appended to; the write
-    fails instead, so a rerun goes to a new version folder and the old
-    version stays readable until its owner removes it.
+    fails instead.  ``replace_version`` is for a version that is written again.
     """
     written = {}
     for name, df in tables.items():
@@ -131,6 +131,48 @@ def write_snapshot(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]
     return written
 
 
+MANIFEST_SCHEMA = "number BIGINT, attempt STRING, tables ARRAY<STRING>"
+
+
+def _manifest(spark: SparkSession, version_dir: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{version_dir.rstrip('/')}/manifest")
+
+
+def current_version(spark: SparkSession, version_dir: str) -> str:
+    """The folder that holds the tables of a version written by ``replace_version``."""
+    try:
+        last = _manifest(spark, version_dir).orderBy(F.desc("number"), F.desc("attempt")).first()
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
+        last = None
+    if last is None:
+        raise FileNotFoundError(f"no complete version in {version_dir}")
+    return f"{version_dir.rstrip('/')}/{last['attempt']}"
+
+
+def replace_version(tables: dict[str, DataFrame], version_dir: str) -> dict[str, str]:
+    """Write ``tables`` as the whole content of a version, whatever it held before.
+
+    Every run writes to an attempt of its own and names it in the version's manifest once all
+    tables are there.  Readers follow the manifest (``current_version``), so they see the old
+    tables until that moment and the new ones from then on; a run that stops halfway
+    changes nothing.  Earlier attempts are not deleted, and jobs that still read them go on undisturbed.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    written = write_snapshot(tables, f"{version_dir.rstrip('/')}/{attempt}")
+    try:
+        number = _manifest(spark, version_dir).agg(F.max("number")).first()[0] or 0
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
+        number = 0
+    entry = spark.createDataFrame([(number + 1, attempt, sorted(tables))], MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{version_dir.rstrip('/')}/manifest")
+    return written
+
+
 def publish(tables: dict[str, DataFrame], name: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Write ``tables`` as a new version and return them as read back from it.
 
