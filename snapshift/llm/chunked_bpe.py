@@ -168,11 +168,12 @@ def shared_chunks(docs: DataFrame, text_col: str, content: str) -> dict[bytes, b
     return {bytes(r["digest"]): bytes(r["ids"]) for r in most.mapInArrow(encoded, "digest binary, ids binary").collect()}
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id``, the token ``ids`` of the whole text and the text ``decoded`` from them.
+def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_tokens``, the token ``ids`` of the whole text and the text ``decoded`` from them.
 
     The ids are those of the tokenizer's library without added special tokens; special strings inside
-    texts are read as it does by default.  The tokenizer must drop white space, else ValueError.
+    texts are read as it does by default.  With ``as_text`` they come as decimal numbers joined by spaces, the form of
+    plain token files, which is far cheaper to pass on than arrays.  The tokenizer must drop white space, else ValueError.
 
     A null text is empty and has no tokens.  Repeated rows give repeated results, an empty table none.
     """
@@ -184,20 +185,27 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(content, shared.value)
+        numbers = np.array([str(i) for i in range(encoder.tokenizer.get_vocab_size())], dtype=object)
         for part, texts in text_slices(batches, "text", PORTION):
             ids = encoder.encode(texts)
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), pa.array(np.concatenate(ids).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(encoder.decode(ids), pa.string())], ["doc_id", "ids", "decoded"])
+            sizes = [len(i) for i in ids]
+            if as_text:
+                lists = pa.array([" ".join(numbers[i]) for i in ids], pa.string())
+            else:
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), pa.array(np.concatenate(ids).view(np.int32)))
+            columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), lists, pa.array(encoder.decode(ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
 
-    return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(encoded, f"doc_id {kind}, n_tokens bigint, ids {'string' if as_text else 'array<int>'}, decoded string")
 
 
 def encode_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tokens of every document under ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names, and digests of them and of the text they give back."""
-    encoded = encode_texts(read(spark, table_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_texts(read(spark, table_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), as_text=True)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -45,6 +45,8 @@ def test_texts(spark, tokenizer, odd_documents, no_documents):
     for row in rows:
         ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
         assert row["ids"] == ids and row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+    joined = {r["doc_id"]: r["ids"] for r in encode_texts(odd_documents, FILE, as_text=True).collect()}
+    assert joined == {r["doc_id"]: " ".join(map(str, r["ids"])) for r in rows}
     assert encode_texts(no_documents, FILE).count() == 0
 
 
