@@ -143,33 +143,134 @@ class Check:
     module: str = ""
 
 
-def run_checks(spark: SparkSession, checks: list[Check], has: Callable[[str, tuple[str, ...]], bool]) -> tuple[DataFrame, DataFrame]:
-    """One verdict row per check (PASS, FAIL or SKIP) and a totals row per verdict."""
-    schema = "check_name STRING, module STRING, verdict STRING, actual STRING"
-    parts = []
+@dataclass
+class TableCheck:
+    """A check on the rows of one table: ``passed`` and ``actual`` are aggregates over its columns.
+
+    All of a table's checks are measured in one scan.
+    """
+
+    name: str
+    table: str
+    passed: Column
+    actual: Column
+    needs: list[tuple[str, tuple[str, ...]]] = field(default_factory=list)
+    module: str = ""
+
+
+@dataclass
+class ReferenceCheck:
+    """Every ``value`` in the rows of ``table`` that satisfy ``where`` is the ``id`` of a ``valid`` row of ``target``.
+
+    ``actual`` is the number of rows without such a target; a NULL value has none.
+    """
+
+    name: str
+    table: str
+    value: str
+    target: str
+    where: Column | None = None
+    valid: Column | None = None
+    needs: list[tuple[str, tuple[str, ...]]] = field(default_factory=list)
+    module: str = ""
+
+
+AnyCheck = Check | TableCheck | ReferenceCheck
+
+
+def _built(checks: list[Check]) -> list[tuple[bool, str | None]]:
+    found = []
     for chk in checks:
+        row = chk.build().groupBy().agg(
+            F.min(null_as_false("passed").cast("int")).alias("passed"),
+            F.first("actual", ignorenulls=True).cast("string").alias("actual"),
+        ).first()
+        found.append((row["passed"] == 1, row["actual"]))
+    return found
+
+
+def _measured(rows: DataFrame, checks: list[TableCheck]) -> list[tuple[bool, str | None]]:
+    """All checks of one table as one aggregate."""
+    values = [F.struct(c.passed.alias("passed"), c.actual.cast("string").alias("actual")).alias(f"c{i}") for i, c in enumerate(checks)]
+    return [(bool(v["passed"]), v["actual"]) for v in rows.agg(*values).first()]
+
+
+def _resolved(table: Callable[[str], DataFrame], checks: list[ReferenceCheck]) -> list[tuple[bool, str | None]]:
+    """All references to one target table.
+
+    Each table is scanned once and gives its references and, for the target, its ids.  Both meet in one
+    aggregation by id, so the references to a common row are counted before they are shuffled.
+    """
+    everywhere, target = F.lit(True), checks[0].target
+    parts = []
+    for name in dict.fromkeys([target, *(c.table for c in checks)]):
+        entries = [
+            F.when(everywhere if c.where is None else c.where, F.struct(
+                F.col(c.value).cast("bigint").alias("id"), F.lit(i).alias("reference"), F.lit(None).cast("array<boolean>").alias("valid")
+            ))
+            for i, c in enumerate(checks) if c.table == name
+        ]
+        if name == target:
+            valid = F.array(*[everywhere if c.valid is None else c.valid for c in checks])
+            entries.append(F.struct(F.col("id").cast("bigint").alias("id"), F.lit(None).cast("int").alias("reference"), valid.alias("valid")))
+        parts.append(table(name).select(F.explode(F.array(*entries)).alias("e")).where("e IS NOT NULL").select("e.*"))
+    numbers = range(len(checks))
+    by_id = union_all(parts).groupBy("id").agg(
+        *[F.count_if(F.col("reference") == i).alias(f"rows{i}") for i in numbers],
+        *[F.bool_or(F.get("valid", F.lit(i))).alias(f"valid{i}") for i in numbers],
+    )
+    found = [F.col("id").isNotNull() & null_as_false(f"valid{i}") for i in numbers]
+    lost = by_id.agg(*[F.coalesce(F.sum(F.when(~found[i], F.col(f"rows{i}"))), F.lit(0)).alias(f"lost{i}") for i in numbers]).first()
+    return [(n == 0, str(n)) for n in lost]
+
+
+def _verdicts(measure: Callable[[list], list[tuple[bool, str | None]]], checks: dict[int, AnyCheck]) -> dict[int, tuple[str, str | None]]:
+    """Verdict and actual value by number.  Where measuring together fails, each half is tried apart, so an error stays with its check."""
+    try:
+        found = measure(list(checks.values()))
+    except Exception as exc:
+        if len(checks) == 1:
+            return {number: ("FAIL", f"error: {exc}"[:500]) for number in checks}
+        items = list(checks.items())
+        half = len(items) // 2
+        return _verdicts(measure, dict(items[:half])) | _verdicts(measure, dict(items[half:]))
+    return {n: ("PASS" if passed else "FAIL", actual) for n, (passed, actual) in zip(checks, found, strict=True)}
+
+
+def run_checks(
+    spark: SparkSession,
+    checks: list[AnyCheck],
+    has: Callable[[str, tuple[str, ...]], bool],
+    table: Callable[[str], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """One verdict row per check (PASS, FAIL or SKIP) and a totals row per verdict.
+
+    ``table`` gives the tables that ``TableCheck`` and ``ReferenceCheck`` name.  The checks of a table
+    run as one aggregate, and so do the references to a table; a check that breaks still fails alone.
+    """
+    verdicts: dict[int, tuple[str, str | None]] = {}
+    together: dict[tuple[str, str | int], dict[int, AnyCheck]] = {}
+    for number, chk in enumerate(checks):
         if not all(has(t, cols) for t, cols in chk.needs):
-            parts.append(spark.createDataFrame([(chk.name, chk.module, "SKIP", "missing input")], schema))
-            continue
-        if not chk.module:
-            parts.append(spark.createDataFrame([(chk.name, chk.module, "FAIL", "no declared module")], schema))
-            continue
-        try:
-            res = chk.build()
-            row = res.groupBy().agg(
-                F.min(null_as_false("passed").cast("int")).alias("__p"),
-                F.first("actual", ignorenulls=True).alias("actual"),
-                F.count(F.lit(1)).alias("__n"),
-            )
-            # run here, so that an error while it runs fails this check only
-            found = row.select("__n", "__p", F.col("actual").cast("string").alias("actual")).first()
-            verdict = "PASS" if found["__n"] and found["__p"] == 1 else "FAIL"
-            parts.append(spark.createDataFrame([(chk.name, chk.module, verdict, found["actual"])], schema))
-        except Exception as exc:
-            parts.append(spark.createDataFrame([(chk.name, chk.module, "FAIL", f"error: {exc}"[:500])], schema))
-    verdicts = union_all(parts)
-    totals = verdicts.groupBy("verdict").agg(F.count(F.lit(1)).alias("checks"))
-    return verdicts, totals
+            verdicts[number] = ("SKIP", "missing input")
+        elif not chk.module:
+            verdicts[number] = ("FAIL", "no declared module")
+        elif isinstance(chk, TableCheck):
+            together.setdefault(("rows", chk.table), {})[number] = chk
+        elif isinstance(chk, ReferenceCheck):
+            together.setdefault(("references", chk.target), {})[number] = chk
+        else:
+            together.setdefault(("built", number), {})[number] = chk
+    for (kind, name), members in together.items():
+        measure = {
+            "rows": lambda some, name=name: _measured(table(name), some),
+            "references": lambda some: _resolved(table, some),
+            "built": _built,
+        }[kind]
+        verdicts |= _verdicts(measure, members)
+    rows = [(chk.name, chk.module, *verdicts[number]) for number, chk in enumerate(checks)]
+    out = spark.createDataFrame(rows, "check_name STRING, module STRING, verdict STRING, actual STRING")
+    return out, out.groupBy("verdict").agg(F.count(F.lit(1)).alias("checks"))
 
 
 def check_constraints(

@@ -2,7 +2,7 @@
 
 Walks up hierarchies use pointer jumping: every round each node learns its
 pointer's pointer, so a chain of depth d needs about log2(d) rounds of one
-join each, not d.  Fixed points (retention, load order) advance a frontier.
+join each, not d.  Retention marks whole chains in the same way.
 Each round's state is checkpointed to the shared checkpoint folder, which cuts
 the lineage and survives executor loss.  A loop that does not settle within
 its round limit raises instead of returning a partial answer.
@@ -94,12 +94,23 @@ def load_resolvable(
     return state.select(F.col("node").alias(key), F.col("ok").alias("loaded"))
 
 
-def retain_referenced(
-    candidates: DataFrame,
-    references: DataFrame,
-    candidate_edges: DataFrame,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
+def _along_chains(marked: DataFrame, pointers: DataFrame) -> DataFrame:
+    """``marked`` ids and all that their ``pointers`` (``source``, ``target``; one per source) lead to.
+
+    Every round marks the targets of marked ids and then doubles the length of all pointers, so a
+    chain of n takes about log2(n) rounds.  Chains may end in cycles.
+    """
+    while True:
+        ends = pointers.join(marked.withColumnRenamed("id", "source"), "source", "left_semi")
+        new = persist(ends.select(F.col("target").alias("id")).distinct().join(marked, "id", "left_anti"))
+        if new.isEmpty():
+            return marked
+        marked = persist(marked.unionByName(new))
+        onward = pointers.select(F.col("source").alias("target"), F.col("target").alias("__next"))
+        pointers = persist(pointers.join(onward, "target").select("source", F.col("__next").alias("target")))
+
+
+def retain_referenced(candidates: DataFrame, references: DataFrame, candidate_edges: DataFrame) -> DataFrame:
     """``(id, kept)`` for every candidate.
 
     ``references`` holds ``target`` ids pointed at by surviving rows.
@@ -108,20 +119,25 @@ def retain_referenced(
     then count as survivors, until nothing changes.  A candidate reached only
     from candidates that are not kept is not kept, so cycles of candidates
     alone are dropped.
+
+    Chains of any length, such as parents of parents, settle in a number of rounds that is
+    logarithmic in their length.  Candidates with several edges are followed one level at a time.
     """
     cands = candidates.select(F.col("id")).distinct()
+    edges = candidate_edges.select("source", "target").dropna().distinct()
+    edges = edges.join(cands.withColumnRenamed("id", "target"), "target", "left_semi")
+    counted = persist(edges.groupBy("source").agg(F.count("*").alias("edges"), F.min("target").alias("target")))
+    chains = counted.where("edges = 1").select("source", "target")
+    forks = edges.join(counted.where("edges > 1"), "source", "left_semi")
     frontier = persist(references.select(F.col("target").alias("id")).distinct().join(cands, "id", "left_semi"))
     kept = frontier
-    edges = candidate_edges.select("source", "target").distinct()
-    rounds = 0
-    while frontier.limit(1).count():
-        rounds += 1
-        if rounds > max_rounds:
-            raise IterationLimitError(f"retention did not settle in {max_rounds} rounds")
-        reached = edges.join(frontier.withColumnRenamed("id", "source"), "source", "left_semi").select(
-            F.col("target").alias("id")
-        ).distinct()
-        frontier = persist(reached.join(kept, "id", "left_anti"))
+    forked = not counted.where("edges > 1").isEmpty()
+    while not frontier.isEmpty():
+        kept = _along_chains(kept, chains)
+        if not forked:
+            break
+        reached = forks.join(kept.withColumnRenamed("id", "source"), "source", "left_semi")
+        frontier = persist(reached.select(F.col("target").alias("id")).distinct().join(kept, "id", "left_anti"))
         kept = persist(kept.unionByName(frontier))
     marked = kept.withColumn("kept", F.lit(True))
     return cands.join(marked, "id", "left").select("id", null_as_false("kept").alias("kept"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift.operators import checks
-from snapshift.operators.checks import Check
+from snapshift.operators.checks import AnyCheck, Check, ReferenceCheck, TableCheck
 from snapshift.operators.issues import union_all
 from snapshift.session import persist, scratch_path
 from snapshift.sources import Snapshot, publish, read_table
@@ -97,38 +99,16 @@ def _one(df: DataFrame, passed: Column, actual: Column) -> DataFrame:
     return df.groupBy().agg(passed.alias("passed"), actual.cast("string").alias("actual"))
 
 
-def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
-    """The verification suite over the snapshot upgraded by ``upgrade.upgrade_snapshot_tables``.
+def upgrade_checks(spark: SparkSession, snapshot_dir: str, t: Callable[[str], DataFrame]) -> list[AnyCheck]:
+    """The verification suite over an upgraded snapshot, whose tables ``t`` gives by name.
 
-    Each check reads the upgraded tables (and the old snapshot where it
-    compares before and after) and returns one row: passed and the actual
-    value.
+    Some checks also read the old snapshot, to compare before and after.
     """
-    from snapshift.plans import contracts, documents, properties, upgrade
-    from snapshift.session import scratch_path
-    from snapshift.sources import write_snapshot
-
-    new: dict[str, DataFrame] = {}
-
-    def t(name: str) -> DataFrame:
-        # the upgraded version is written once and every check reads it back, as
-        # checks run on an upgraded database, instead of recomputing its lineage per check
-        if not new:
-            written = write_snapshot(upgrade.upgrade_snapshot_tables(spark, snapshot_dir), scratch_path(spark, "upgraded"))
-            new.update({n: spark.read.parquet(path) for n, path in written.items()})
-        return new[name]
+    from snapshift.plans import catalog, contracts, documents, properties
 
     def old(name: str) -> DataFrame:
         return _t(spark, snapshot_dir, name)
 
-    def tokens() -> DataFrame:
-        files = t("files")
-        return _one(
-            files,
-            (F.count_if(F.col("access_token").isNull()) == 0) & (F.count_distinct("access_token") == F.count(F.lit(1))),
-            F.count(F.lit(1)),
-        )
-
     def fresh_ids() -> DataFrame:
         mx = old("files").agg(F.max("id").alias("m"))
         cw = t("folder_crosswalk").crossJoin(F.broadcast(mx))
@@ -138,26 +118,6 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         folded = t("files").filter(F.col("type") == "folder")
         return _one(folded, (F.count_if(F.col("name").isNull()) == 0) & (F.count(F.lit(1)) == t("folder_crosswalk").count()), F.count(F.lit(1)))
 
-    def access_rows_resolve() -> DataFrame:
-        lost = t("file_access").join(t("files").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
-        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
-    def message_refs_resolve() -> DataFrame:
-        refs = t("messages").filter(F.col("entity") == "file").select(F.col("row_id").alias("id"))
-        lost = refs.join(t("files").select("id"), "id", "left_anti")
-        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
-    def attached_records_resolve() -> DataFrame:
-        refs = t("files").filter(F.col("res_entity") == "file").select(F.col("res_id").alias("id"))
-        lost = refs.join(t("files").select("id"), "id", "left_anti")
-        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
-    def property_folders_resolve() -> DataFrame:
-        values = t("property_values").filter((F.col("field") == "default_folder") & F.col("value_id").isNotNull())
-        folders = t("files").filter(F.col("type") == "folder").select(F.col("id").alias("value_id"))
-        lost = values.join(folders, "value_id", "left_anti")
-        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
     def open_ended_stay_open() -> DataFrame:
         endless = old("contracts").filter((F.col("state") == "open") & F.col("date_end").isNull()).select("id")
         closed = t("contracts").filter(F.col("state") == contracts.STATE_CODES["close"]).join(endless, "id", "left_semi")
@@ -167,84 +127,81 @@ def upgrade_checks(spark: SparkSession, snapshot_dir: str) -> list[Check]:
         lost = old("attachments").select("id", "checksum").exceptAll(t("attachments").select("id", "checksum"))
         return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
 
-    def folder_links_kept() -> DataFrame:
-        folders = t("files").filter(F.col("type") == "folder").select(F.col("id").alias("folder_id"))
-        lost = t("files").filter(F.col("type") != "folder").join(folders, "folder_id", "left_anti")
-        return _one(lost, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
     def group_copy() -> DataFrame:
         diff = documents.compare_group_members(spark, snapshot_dir)
         return _one(diff, F.coalesce(F.sum("removed") == 0, F.lit(True)), F.coalesce(F.sum("removed"), F.lit(0)))
 
-    def legacy_namespace() -> DataFrame:
-        reg = t("registry")
-        gone = F.col("namespace").isin("docs_legacy", "__export__")
-        return _one(reg, F.count_if(gone) == 0, F.count_if(gone))
-
     def coverage() -> DataFrame:
         olds = properties.valid_record_rows(spark, snapshot_dir).filter(F.col("tenant_id").isNotNull())
         cov = checks.check_map_coverage(olds, t("property_values"), ["entity", "record_id", "field", "tenant_id"], "field")
         return _one(cov, F.coalesce(F.sum("missing") == 0, F.lit(True)), F.coalesce(F.sum("missing"), F.lit(0)))
 
-    def states() -> DataFrame:
-        left = F.col("state").isin(*contracts.STATE_CODES)
-        return _one(t("contracts"), F.count_if(left) == 0, F.count_if(left))
-
-    def loadings() -> DataFrame:
-        big = F.col("leave_loading") > 1
-        return _one(t("contracts"), F.count_if(big) == 0, F.count_if(big))
-
-    def user_types() -> DataFrame:
-        return _one(t("users"), F.count_if(F.col("user_type").isNull()) == 0, F.count(F.lit(1)))
-
     def retired_removed() -> DataFrame:
-        from snapshift.plans import catalog
-
         retired = catalog.remove_obsolete_records(spark, snapshot_dir).filter(F.col("outcome") == "deleted").select("product_id")
         res = checks.check_removed(retired, t("products"), t("registry"), "product")
         return res.select("passed", F.concat_ws("/", "retired", "left_in_table", "left_in_registry").alias("actual"))
 
-    def certificates_have_content() -> DataFrame:
-        created = t("certificates").filter(F.col("status") == "created")
-        return _one(created, F.count_if(F.col("payload").isNull()) == 0, F.count(F.lit(1)))
-
     def employee_loadings() -> DataFrame:
         terms = contracts.migrate_employee_contract_terms(spark, snapshot_dir)
         return _one(terms, F.count_if(F.col("loading") > 1) == 0, F.count_if(F.col("loading").isNotNull()))
 
-    def codes_resolvable() -> DataFrame:
-        from snapshift.plans import catalog
-
-        official = F.trim("catalog_code").rlike(catalog.CATALOG_CODE_PATTERN)
-        missing = t("products").filter(official & F.col("catalog_id").isNull())
-        return _one(missing, F.count(F.lit(1)) == 0, F.count(F.lit(1)))
-
     def tags_named() -> DataFrame:
         tags = _t(spark, snapshot_dir, "tags")
         return _one(tags, F.count_if(F.col("name").isNull()) == 0, F.count(F.lit(1)))
 
+    everything, folder = F.count(F.lit(1)), F.col("type") == "folder"
+
+    def none(name: str, table: str, wrong: Column, needs: list, module: str, actual: Column | None = None) -> TableCheck:
+        """No row of the table is wrong; shows the number of wrong rows unless told otherwise."""
+        return TableCheck(name, table, F.count_if(wrong) == 0, F.count_if(wrong) if actual is None else actual, needs, module)
+
+    unique_tokens = (F.count_if(F.col("access_token").isNull()) == 0) & (F.count_distinct("access_token") == everything)
+    official = F.trim("catalog_code").rlike(catalog.CATALOG_CODE_PATTERN)
+    created = F.col("status") == "created"
     docs = [("folders", ("id", "name", "parent_id")), ("files", ("id", "folder_id", "access_token"))]
     return [
-        Check("access tokens unique and set", tokens, docs, "documents"),
+        TableCheck("access tokens unique and set", "files", unique_tokens, everything, docs, "documents"),
         Check("folder ids fresh and distinct", fresh_ids, docs, "documents"),
         Check("every folder became a named file row", folder_rows, docs, "documents"),
-        Check("access rows point at file rows", access_rows_resolve, [*docs, ("group_grants", ("folder_id",))], "documents"),
-        Check("folder messages point at file rows", message_refs_resolve, [*docs, ("messages", ("entity", "row_id"))], "documents"),
-        Check("attached records point at file rows", attached_records_resolve, docs, "documents"),
-        Check("property folders point at folder rows", property_folders_resolve, [*docs, ("properties", ("value_reference",))], "documents"),
+        ReferenceCheck(
+            "access rows point at file rows", "file_access", "doc_id", "files",
+            needs=[*docs, ("group_grants", ("folder_id",))], module="documents",
+        ),
+        ReferenceCheck(
+            "folder messages point at file rows", "messages", "row_id", "files", where=F.col("entity") == "file",
+            needs=[*docs, ("messages", ("entity", "row_id"))], module="documents",
+        ),
+        ReferenceCheck(
+            "attached records point at file rows", "files", "res_id", "files", where=F.col("res_entity") == "file",
+            needs=docs, module="documents",
+        ),
+        ReferenceCheck(
+            "property folders point at folder rows", "property_values", "value_id", "files",
+            where=(F.col("field") == "default_folder") & F.col("value_id").isNotNull(), valid=folder,
+            needs=[*docs, ("properties", ("value_reference",))], module="documents",
+        ),
         Check("open-ended contracts stay open", open_ended_stay_open, [("contracts", ("state", "date_end"))], "payroll"),
         Check("attachments are kept", attachments_kept, [("attachments", ("id", "checksum"))], "base"),
-        Check("files keep their folder after folding", folder_links_kept, docs, "documents"),
+        ReferenceCheck(
+            "files keep their folder after folding", "files", "folder_id", "files", where=F.col("type") != "folder", valid=folder,
+            needs=docs, module="documents",
+        ),
         Check("write groups also read", group_copy, [("group_grants", ("folder_id", "group_id", "role"))], "documents"),
-        Check("legacy and exported names gone", legacy_namespace, [("registry", ("namespace", "name"))], "base"),
+        none("legacy and exported names gone", "registry", F.col("namespace").isin("docs_legacy", "__export__"), [("registry", ("namespace", "name"))], "base"),
         Check("property values covered", coverage, [("properties", ("record_ref", "tenant_id"))], "base"),
-        Check("contract states recoded", states, [("contracts", ("state",))], "payroll"),
-        Check("loadings are fractions", loadings, [("contracts", ("loading",))], "payroll"),
+        none("contract states recoded", "contracts", F.col("state").isin(*contracts.STATE_CODES), [("contracts", ("state",))], "payroll"),
+        none("loadings are fractions", "contracts", F.col("leave_loading") > 1, [("contracts", ("loading",))], "payroll"),
         Check("employee loadings are fractions", employee_loadings, [("contracts", ("employee_id", "loading"))], "payroll"),
-        Check("user types set", user_types, [("users", ("external",))], "base"),
+        none("user types set", "users", F.col("user_type").isNull(), [("users", ("external",))], "base", everything),
         Check("retired products removed", retired_removed, [("registry", ("namespace", "name")), ("products", ("id",))], "stock"),
-        Check("official codes resolve", codes_resolvable, [("products", ("catalog_code",)), ("code_catalog", ("code",))], "stock"),
-        Check("certificates carry content", certificates_have_content, [("attachments", ("entity", "field", "content"))], "certificate"),
+        none(
+            "official codes resolve", "products", official & F.col("catalog_id").isNull(),
+            [("products", ("catalog_code",)), ("code_catalog", ("code",))], "stock",
+        ),
+        none(
+            "certificates carry content", "certificates", created & F.col("payload").isNull(),
+            [("attachments", ("entity", "field", "content"))], "certificate", F.count_if(created),
+        ),
         Check("tags named", tags_named, [("tags", ("id", "name"))], "documents"),
     ]
 
@@ -320,8 +277,12 @@ def audit_upgraded_documents(spark: SparkSession, snapshot_dir: str, out_dir: st
 def verify_upgraded_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """PASS, FAIL or SKIP per check of the upgrade suite over the upgraded snapshot,
     then one totals row per verdict."""
+    from snapshift.plans import upgrade
+
     snap = Snapshot.load(spark, snapshot_dir)
-    verdicts, totals = checks.run_checks(spark, upgrade_checks(spark, snapshot_dir), lambda t, c: snap.has(t, *c))
+    new = publish(upgrade.upgrade_snapshot_tables(spark, snapshot_dir), "upgraded")
+    suite = upgrade_checks(spark, snapshot_dir, new.__getitem__)
+    verdicts, totals = checks.run_checks(spark, suite, lambda t, c: snap.has(t, *c), new.__getitem__)
     totals = totals.select(
         F.lit("total").alias("check_name"), F.lit(None).cast("string").alias("module"), "verdict",
         F.col("checks").cast("string").alias("actual"),

@@ -110,6 +110,44 @@ def test_run_checks_skip_and_fail(spark):
     assert {r.verdict: r.checks for r in totals.collect()} == {"PASS": 1, "FAIL": 4, "SKIP": 1}
 
 
+def test_checks_of_a_table_run_together_and_fail_alone(spark):
+    tables = {
+        "docs": spark.createDataFrame(
+            [(1, None, "folder", "a"), (2, 1, "file", "b"), (3, 2, "file", "x"), (3, 9, "file", "1"), (None, None, "file", "2")],
+            "id BIGINT, folder_id BIGINT, type STRING, code STRING",
+        ),
+        "notes": spark.createDataFrame([(1,), (3,), (3,), (8,), (None,)], "doc_id BIGINT"),
+        "none": spark.createDataFrame([], "doc_id BIGINT"),
+    }
+    rows, is_folder = F.count(F.lit(1)), F.col("type") == "folder"
+    suite = [
+        checks.TableCheck("has rows", "docs", rows > 0, rows, module="m"),
+        checks.TableCheck("unknown column", "docs", F.count("missing") > 0, rows, module="m"),
+        checks.TableCheck("breaks", "docs", F.max(F.raise_error(F.col("code"))).isNull(), rows, module="m"),
+        checks.TableCheck("codes differ", "docs", F.count_distinct("code") == rows, F.count_distinct("code"), module="m"),
+        checks.TableCheck("no opinion", "docs", F.lit(None).cast("boolean"), F.max("type"), module="m"),
+        checks.ReferenceCheck("notes have documents", "notes", "doc_id", "docs", module="m"),
+        checks.ReferenceCheck("files have folders", "docs", "folder_id", "docs", where=~is_folder, valid=is_folder, module="m"),
+        checks.ReferenceCheck("unknown reference", "notes", "missing", "docs", module="m"),
+        checks.ReferenceCheck("nothing to find", "none", "doc_id", "docs", module="m"),
+    ]
+    verdicts, _ = checks.run_checks(spark, suite, lambda table, columns: True, tables.__getitem__)
+    got = {r.check_name: (r.verdict, r.actual) for r in verdicts.collect()}
+    assert list(got) == [c.name for c in suite]
+    for broken in ("unknown column", "breaks", "unknown reference"):
+        verdict, actual = got.pop(broken)
+        assert verdict == "FAIL" and actual.startswith("error")
+    assert got == {
+        "has rows": ("PASS", "5"), "codes differ": ("PASS", "5"), "no opinion": ("FAIL", "folder"),
+        "notes have documents": ("FAIL", "2"), "files have folders": ("FAIL", "3"), "nothing to find": ("PASS", "0"),
+    }
+
+    scans = []
+    fine = [c for c in suite if c.name in got]
+    checks.run_checks(spark, fine, lambda table, columns: True, lambda name: scans.append(name) or tables[name])
+    assert sorted(scans) == ["docs", "docs", "none", "notes"]  # once for its own checks, once for all references
+
+
 def test_match_keys_brute_force(spark):
     rnd = random.Random(7)
     # made-up key material for the test: random 40-byte strings sharing 32-byte prefixes

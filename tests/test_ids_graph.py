@@ -95,6 +95,32 @@ def test_load_resolvable_limit_raises(spark):
         graph.load_resolvable(df, max_rounds=2)
 
 
+def test_retention_follows_a_chain_of_a_thousand(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "persist", lambda df, cut=graph.persist: rounds.append(1) or cut(df))
+    nodes = spark.range(1000)
+    edges = nodes.where("id < 999").selectExpr("id AS source", "id + 1 AS target")
+    kept = graph.retain_referenced(nodes, spark.createDataFrame([(3,), (None,), (5000,)], "target BIGINT"), edges)
+    assert sorted(r.id for r in kept.where("kept").collect()) == list(range(3, 1000))
+    assert len(rounds) <= 3 * 11 + 2
+
+
+def test_retention_through_forks_and_cycles(spark):
+    rnd = random.Random(11)
+    edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(55)] + [(7, None), (None, 7)]
+    seeds = {1, 7, 20}
+    reached, todo = set(seeds), list(seeds)
+    while todo:
+        here = todo.pop()
+        for source, target in edges:
+            if source == here and target is not None and target not in reached:
+                reached.add(target)
+                todo.append(target)
+    edge_rows = spark.createDataFrame(edges, "source BIGINT, target BIGINT")
+    kept = graph.retain_referenced(spark.range(60), spark.createDataFrame([(s,) for s in seeds], "target BIGINT"), edge_rows)
+    assert {r.id for r in kept.where("kept").collect()} == reached
+
+
 def test_retain_referenced_chain_and_cycles(spark):
     # candidates 1..6: chain 1 <- 2 <- 3 referenced at 3; cycle 4 <-> 5 alone; 6 in a cycle with 7 kept by a survivor
     candidates = spark.createDataFrame([(i,) for i in [1, 2, 3, 4, 5, 6, 7]], "id BIGINT")
