@@ -10,10 +10,13 @@ its round limit raises instead of returning a partial answer.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshift.functions import null_as_false
+from snapshift.operators.issues import union_all
 from snapshift.operators.lookups import probe_matches, spread_probe
 from snapshift.session import persist
 
@@ -94,15 +97,15 @@ def load_resolvable(
     return state.select(F.col("node").alias(key), F.col("ok").alias("loaded"))
 
 
-def _along_chains(marked: DataFrame, pointers: DataFrame) -> DataFrame:
-    """``marked`` ids and all that their ``pointers`` (``source``, ``target``; one per source) lead to.
+def _along_chains(marked: DataFrame, pointers: DataFrame, known: str, found: str) -> DataFrame:
+    """``marked`` ids and all ids that ``pointers`` (``source``, ``target``; one per source) tie to them.
 
-    Every round marks the targets of marked ids and then doubles the length of all pointers, so a
-    chain of n takes about log2(n) rounds.  Chains may end in cycles.
+    A pointer whose ``known`` end is marked marks its ``found`` end.  Every round then doubles the length of
+    all pointers, so a chain of n takes about log2(n) rounds.  Chains may end in cycles.
     """
     while True:
-        ends = pointers.join(marked.withColumnRenamed("id", "source"), "source", "left_semi")
-        new = persist(ends.select(F.col("target").alias("id")).distinct().join(marked, "id", "left_anti"))
+        ends = pointers.join(marked.withColumnRenamed("id", known), known, "left_semi")
+        new = persist(ends.select(F.col(found).alias("id")).distinct().join(marked, "id", "left_anti"))
         if new.isEmpty():
             return marked
         marked = persist(marked.unionByName(new))
@@ -110,6 +113,30 @@ def _along_chains(marked: DataFrame, pointers: DataFrame) -> DataFrame:
         pointers = persist(pointers.join(onward, "target").select("source", F.col("__next").alias("target")))
 
 
+def reachable(starts: DataFrame, edges: DataFrame, backwards: bool = False) -> DataFrame:
+    """The ``id`` of every start and of all that (``source``, ``target``) edges lead to from there.
+
+    With ``backwards``, of all from where edges lead to a start.  Chains of any length, such as parents
+    of parents, settle in a number of rounds that is logarithmic in their length.  Sources with several
+    edges are followed one level at a time.  Edges may form cycles; those with a NULL end count for nothing.
+    """
+    known, found = ("target", "source") if backwards else ("source", "target")
+    edges = edges.select("source", "target").dropna().distinct()
+    counted = persist(edges.groupBy("source").agg(F.count("*").alias("edges"), F.min("target").alias("target")))
+    chains = counted.where("edges = 1").select("source", "target")
+    forks = persist(edges.join(counted.where("edges > 1"), "source", "left_semi"))
+    marked = persist(starts.select("id").dropna().distinct())
+    if forks.isEmpty():
+        return _along_chains(marked, chains, known, found)
+    while True:
+        marked = _along_chains(marked, chains, known, found)
+        ends = forks.join(marked.withColumnRenamed("id", known), known, "left_semi")
+        new = persist(ends.select(F.col(found).alias("id")).distinct().join(marked, "id", "left_anti"))
+        if new.isEmpty():
+            return marked
+        marked = persist(marked.unionByName(new))
+
+
 def retain_referenced(candidates: DataFrame, references: DataFrame, candidate_edges: DataFrame) -> DataFrame:
     """``(id, kept)`` for every candidate.
 
@@ -119,28 +146,75 @@ def retain_referenced(candidates: DataFrame, references: DataFrame, candidate_ed
     then count as survivors, until nothing changes.  A candidate reached only
     from candidates that are not kept is not kept, so cycles of candidates
     alone are dropped.
-
-    Chains of any length, such as parents of parents, settle in a number of rounds that is
-    logarithmic in their length.  Candidates with several edges are followed one level at a time.
     """
     cands = candidates.select(F.col("id")).distinct()
-    edges = candidate_edges.select("source", "target").dropna().distinct()
-    edges = edges.join(cands.withColumnRenamed("id", "target"), "target", "left_semi")
-    counted = persist(edges.groupBy("source").agg(F.count("*").alias("edges"), F.min("target").alias("target")))
-    chains = counted.where("edges = 1").select("source", "target")
-    forks = edges.join(counted.where("edges > 1"), "source", "left_semi")
-    frontier = persist(references.select(F.col("target").alias("id")).distinct().join(cands, "id", "left_semi"))
-    kept = frontier
-    forked = not counted.where("edges > 1").isEmpty()
-    while not frontier.isEmpty():
-        kept = _along_chains(kept, chains)
-        if not forked:
-            break
-        reached = forks.join(kept.withColumnRenamed("id", "source"), "source", "left_semi")
-        frontier = persist(reached.select(F.col("target").alias("id")).distinct().join(kept, "id", "left_anti"))
-        kept = persist(kept.unionByName(frontier))
-    marked = kept.withColumn("kept", F.lit(True))
-    return cands.join(marked, "id", "left").select("id", null_as_false("kept").alias("kept"))
+    edges = candidate_edges.join(cands.withColumnRenamed("id", "target"), "target", "left_semi")
+    marked = reachable(references.select(F.col("target").alias("id")).join(cands, "id", "left_semi"), edges)
+    return cands.join(marked.withColumn("kept", F.lit(True)), "id", "left").select("id", null_as_false("kept").alias("kept"))
+
+
+@dataclass
+class Keys:
+    """How the rows of a table are named and what they name, as texts such as ``folder,12``.
+
+    A row goes with any row that one of its ``owners`` names.  ``others`` are columns that are emptied
+    when the row they name is gone.  ``names`` are the texts by which other rows name this one.
+    """
+
+    names: list[Column] = field(default_factory=list)
+    owners: list[Column] = field(default_factory=list)
+    others: dict[str, Column] = field(default_factory=dict)
+
+
+def _flag_named(t: DataFrame, ref: Column, gone: DataFrame, flag: str) -> DataFrame:
+    """``t`` with ``flag``: whether ``ref`` is one of the ``gone`` names.  Rows that name nothing are spread by a hash."""
+    hashed = ["id"] if "id" in t.columns else [c for c, kind in t.dtypes if not kind.startswith("map")]
+    probe = F.coalesce(ref, F.concat(F.lit("?"), F.xxhash64(*hashed).cast("string")))
+    side = gone.select(F.col("id").alias("__gone"))
+    joined = t.withColumn("__ref", probe).join(side, F.col("__ref") == F.col("__gone"), "left")
+    return joined.withColumn(flag, F.col("__gone").isNotNull()).drop("__ref", "__gone")
+
+
+def delete_owned(tables: dict[str, DataFrame], keys: dict[str, Keys], doomed: dict[str, Column]) -> dict[str, DataFrame]:
+    """Delete the ``doomed`` rows and all that they own, through any number of tables and levels.
+
+    Returns every table with all its rows and two more columns: ``deleted``, and ``cleared`` for rows that
+    stay but lost a key to a deleted row.  Keys may form cycles.  Of rows that share an id, each goes by
+    its own keys, and one that goes takes along what names the id.
+    """
+    start = union_all([tables[t].where(cond).select(F.explode(F.array(*keys[t].names)).alias("id")) for t, cond in doomed.items()])
+    links = union_all([
+        tables[t].select(F.explode(F.array(*k.names)).alias("source"), F.array(*k.owners).alias("__owners"))
+        .select("source", F.explode("__owners").alias("target")).dropna()
+        for t, k in keys.items() if k.names and k.owners
+    ])
+    # most rows own nothing, and most owners can't go: neither matters on the way
+    inner = persist(links.join(links.select(F.col("target").alias("source")).distinct(), "source", "left_semi"))
+    start = persist(start.dropna().distinct())
+    mortal = inner.select(F.col("source").alias("target")).union(start).distinct()
+    direct = links.join(start.withColumnRenamed("id", "target"), "target", "left_semi").select(F.col("source").alias("id"))
+    gone = reachable(start.union(direct), inner.join(mortal, "target", "left_semi"), backwards=True)
+    # names of rows that own nothing may be missing so far, and rows that stay can still name them
+    last = links.join(gone.withColumnRenamed("id", "target"), "target", "left_semi").select(F.col("source").alias("id"))
+    gone = persist(gone.union(last).distinct())
+
+    out = {}
+    for name, t in tables.items():
+        k, rows = keys[name], t
+        for i, ref in enumerate(k.owners):
+            rows = _flag_named(rows, ref, gone, f"__own{i}")
+        for column, ref in k.others.items():
+            rows = _flag_named(rows, ref, gone, f"__lost_{column}")
+        lost = {c: F.col(f"__lost_{c}") for c in k.others}
+        goes = F.coalesce(doomed.get(name, F.lit(False)), F.lit(False))
+        for i in range(len(k.owners)):
+            goes = goes | F.col(f"__own{i}")
+        clears = F.lit(False)
+        for flag in lost.values():
+            clears = clears | flag
+        kept = [F.when(~lost[c], F.col(c)).alias(c) if c in lost else F.col(c) for c in t.columns]
+        out[name] = rows.select(*kept, goes.alias("deleted"), (~goes & clears).alias("cleared"))
+    return out
 
 
 def detach_children(t: DataFrame, given: DataFrame, key: str = "id", parent: str = "parent_id") -> DataFrame:

@@ -121,6 +121,34 @@ def test_retention_through_forks_and_cycles(spark):
     assert {r.id for r in kept.where("kept").collect()} == reached
 
 
+def test_deletion_follows_owners_through_tables_and_cycles(spark):
+    def ref(entity, key):
+        return F.concat(F.lit(entity + ","), F.col(key).cast("string"))
+
+    tables = {
+        "shops": spark.createDataFrame([(1, True), (2, False), (3, None)], "id BIGINT, open BOOLEAN"),
+        # 10 to 49 hang on each other below shop 2; 60 and 61 own each other, and so do 70 and 71 below shop 2
+        "shelves": spark.createDataFrame(
+            [(10, 2, None), *[(i, 1, i - 1) for i in range(11, 50)], (50, 1, None), (60, 1, 61), (61, None, 60), (70, 2, 71), (71, 1, 70)],
+            "id BIGINT, shop BIGINT, above BIGINT",
+        ),
+        "labels": spark.createDataFrame([("a", 49, 50), ("b", 50, 49), ("b", 50, 49), ("c", None, 71), ("d", 61, 99)], "text STRING, shelf BIGINT, copy_of BIGINT"),
+    }
+    keys = {
+        "shops": graph.Keys([ref("shop", "id")]),
+        "shelves": graph.Keys([ref("shelf", "id")], [ref("shop", "shop"), ref("shelf", "above")]),
+        "labels": graph.Keys([], [ref("shelf", "shelf")], {"copy_of": ref("shelf", "copy_of")}),
+    }
+    out = graph.delete_owned(tables, keys, {"shops": F.col("open") == F.lit(False)})
+    assert {r.id for r in out["shops"].where("deleted").collect()} == {2}
+    assert {r.id for r in out["shelves"].where("deleted").collect()} == {*range(10, 50), 70, 71}
+    labels = sorted((r.text, r.shelf, r.copy_of, r.deleted, r.cleared) for r in out["labels"].collect())
+    assert labels == [
+        ("a", 49, 50, True, False), ("b", 50, None, False, True), ("b", 50, None, False, True),
+        ("c", None, None, False, True), ("d", 61, 99, False, False),
+    ]
+
+
 def test_retain_referenced_chain_and_cycles(spark):
     # candidates 1..6: chain 1 <- 2 <- 3 referenced at 3; cycle 4 <-> 5 alone; 6 in a cycle with 7 kept by a survivor
     candidates = spark.createDataFrame([(i,) for i in [1, 2, 3, 4, 5, 6, 7]], "id BIGINT")
