@@ -106,20 +106,23 @@ def fill_from(
     return out.select(*t.columns, *[c for c in new if c not in t.columns])
 
 
-def chain_lookup(start: DataFrame, hops: list[tuple[DataFrame, str, str, Column | None]], key: str) -> DataFrame:
-    """Follow keys through several tables: returns ``(key, value)`` pairs.
+def best_at_end(hops: list[tuple[DataFrame, str, str, Column | None]]) -> DataFrame:
+    """Follow keys through several tables: ``(key, value)``, one row for each key from which a value can be reached.
 
-    ``start`` holds ``key`` and the first hop's foreign key.  Each hop is
-    ``(table, join_key, next_col, where)``: rows of ``table`` that satisfy
-    ``where`` are joined on ``join_key`` and ``next_col`` is carried on.  The
-    last ``next_col`` is the value.  Inner joins: a missing hop gives no row.
+    Each hop is ``(table, join_key, next_col, where)``: rows of ``table`` that satisfy ``where`` lead from
+    ``join_key`` to ``next_col``, which the next hop takes as its key.  What the last hop gives is the value.
+    Where several paths leave a key, the smallest value at their ends counts.  The search runs backwards and keeps
+    one value a key after each hop, so paths don't multiply and dead ends don't matter.
     """
-    cur = start.withColumnRenamed(start.columns[1], "__cur")
-    for table, join_key, next_col, where in hops:
+    best = None
+    for table, join_key, next_col, where in reversed(hops):
         side = table if where is None else table.filter(where)
-        side = side.select(F.col(join_key).alias("__jk"), F.col(next_col).alias("__next"))
-        cur = cur.join(side, cur["__cur"] == side["__jk"], "inner").select(key, F.col("__next").alias("__cur"))
-    return cur.withColumnRenamed("__cur", "value")
+        side = side.select(F.col(join_key).alias("key"), F.col(next_col).alias("value")).dropna()
+        if best is not None:
+            onward = best.select(F.col("key").alias("__next"), F.col("value").alias("__end"))
+            side = side.join(onward, F.col("value") == F.col("__next")).select("key", F.col("__end").alias("value"))
+        best = side.groupBy("key").agg(F.min("value").alias("value"))
+    return best
 
 
 def remap_keys(

@@ -509,11 +509,9 @@ FROM folders d
 def fill_tenant_via_folder_owner(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Missing file tenants from the active user who owns the file's folder."""
     files = _t(spark, snapshot_dir, "files")
-    start = _t(spark, snapshot_dir, "folders").select(F.col("id").alias("folder_key"), "owner_id")
-    path = lookups.chain_lookup(
-        start, [(_t(spark, snapshot_dir, "users"), "id", "tenant_id", F.col("active"))], "folder_key"
-    )
-    out = lookups.fill_from(files, path, ("folder_id", "folder_key"), {"tenant_id": "value"}, mode="if_null")
+    folders, users = _t(spark, snapshot_dir, "folders"), _t(spark, snapshot_dir, "users")
+    path = lookups.best_at_end([(folders, "id", "owner_id", None), (users, "id", "tenant_id", F.col("active"))])
+    out = lookups.fill_from(files, path, ("folder_id", "key"), {"tenant_id": "value"}, mode="if_null")
     return out.select("id", "tenant_id")
 
 

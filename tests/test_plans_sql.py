@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from sqlcompare import compare
 
-MODULES = ["attachments", "catalog", "contracts", "documents", "messages", "properties", "quality", "registry", "tenants", "units", "users"]
+MODULES = ["attachments", "catalog", "closings", "contracts", "documents", "messages", "properties", "quality", "registry", "tenants", "units", "users"]
 
 
 def _cases():

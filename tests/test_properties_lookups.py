@@ -271,3 +271,13 @@ def test_tenant_map_fallback_keeps_map_columns(spark, monkeypatch):
     monkeypatch.setattr(properties, "TENANT_LIST_LIMIT", 1)
     out = {r.id: (r.name, r.v) for r in properties.column_to_tenant_map(df, "v", "t", tenants).collect()}
     assert out == {1: ({"en_US": "a"}, {1: 5}), 2: ({"en_US": "b"}, {1: 7, 2: 7})}
+
+
+def test_best_path_keeps_one_value_a_key_and_avoids_dead_ends(spark):
+    roads = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "a"), (3, None), (None, "b"), (4, "b"), (4, "b")], "start BIGINT, via STRING")
+    ends = spark.createDataFrame([("b", 9, True), ("b", 7, True), ("b", 2, False), ("c", 8, True), ("c", None, True)], "via STRING, goal BIGINT, open BOOLEAN")
+    path = lookups.best_at_end([(roads, "start", "via", None), (ends, "via", "goal", F.col("open"))])
+    assert sorted(map(tuple, path.collect())) == [(1, 7), (4, 7)]
+    targets = spark.createDataFrame([(1, 1, None), (2, 2, None), (3, 4, 5), (4, None, None), (4, 4, None)], "id BIGINT, start BIGINT, goal BIGINT")
+    filled = lookups.fill_from(targets, path, ("start", "key"), {"goal": "value"})
+    assert sorted((r.id, r.goal or 0) for r in filled.collect()) == [(1, 7), (2, 0), (3, 5), (4, 0), (4, 7)]
