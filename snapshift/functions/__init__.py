@@ -58,6 +58,13 @@ def sha1_hex(payload: str | Column) -> Column:
     return F.sha1(col_(payload))
 
 
+def translations(text: str | Column, lang: str = "en_US") -> Column:
+    """A map of texts by language from its JSON object; any other text is the one of ``lang``, NULL stays NULL."""
+    text = col_(text)
+    found = F.when(F.ltrim(text).startswith("{"), F.from_json(text, "map<string,string>"))
+    return F.when(text.isNotNull(), F.coalesce(found, F.create_map(F.lit(lang), text)))
+
+
 def pick_translation(name_map: str | Column, lang: str = "en_US", default: str | None = None) -> Column:
     """The preferred language's text, else the first key's text, else ``default``.
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-_MAP_TEXT = T.MapType(T.StringType(), T.StringType())
+#: Texts by language code.
+TRANSLATED = T.MapType(T.StringType(), T.StringType())
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -25,7 +26,7 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
         ("template", B), ("lang", S), ("group_ids", T.ArrayType(L)), ("create_date", TS),
     ),
     "folders": _struct(
-        ("id", L), ("name", _MAP_TEXT), ("parent_id", L), ("tenant_id", L), ("owner_id", L), ("active", B),
+        ("id", L), ("name", TRANSLATED), ("parent_id", L), ("tenant_id", L), ("owner_id", L), ("active", B),
         ("own_only_read", B), ("own_only_write", B), ("description", S), ("sequence", I), ("create_date", TS),
     ),
     "group_grants": _struct(("folder_id", L), ("group_id", L), ("role", S)),
@@ -34,7 +35,7 @@ SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {
         ("access_token", S), ("file_size", L), ("active", B), ("res_entity", S), ("res_id", L), ("create_date", TS),
     ),
     "products": _struct(
-        ("id", L), ("code", S), ("name", _MAP_TEXT), ("tenant_id", L), ("category_id", L), ("active", B),
+        ("id", L), ("code", S), ("name", TRANSLATED), ("tenant_id", L), ("category_id", L), ("active", B),
         ("catalog_code", S), ("lead_days", I), ("list_price", T.DecimalType(12, 2)), ("weight", T.DoubleType()),
         ("create_date", TS),
     ),
@@ -70,7 +71,7 @@ EXTRA_SCHEMAS: dict[str, T.StructType] = {
 
 # Tables a later release may add; a step that needs one is skipped while it is absent.
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
-    "tags": _struct(("id", L), ("name", _MAP_TEXT)),
+    "tags": _struct(("id", L), ("name", TRANSLATED)),
 }
 
 REGISTRY_COLUMNS = ["namespace", "name", "entity", "row_id", "pinned"]

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshift.functions import translations
 from snapshift.session import scratch_path
-from snapshift.sources.schemas import EXTRA_SCHEMAS, OPTIONAL_SCHEMAS, SNAPSHOT_SCHEMAS
+from snapshift.sources.schemas import EXTRA_SCHEMAS, OPTIONAL_SCHEMAS, SNAPSHOT_SCHEMAS, TRANSLATED
 
 
 def table_path(snapshot_dir: str, name: str) -> str:
@@ -25,10 +26,22 @@ def table_path(snapshot_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, snapshot_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one table; snapshot tables use their declared schema."""
+    """Read one table; snapshot tables use their declared schema.
+
+    Exports hold translated texts as maps, as JSON objects, or plain where a column was never
+    translated.  All three load alike, as maps.
+    """
+    path = table_path(snapshot_dir, name)
     schema = schema or {**SNAPSHOT_SCHEMAS, **OPTIONAL_SCHEMAS, **EXTRA_SCHEMAS}.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(snapshot_dir, name))
+    if schema is None:
+        return spark.read.parquet(path)
+    translated = {f.name for f in schema if f.dataType == TRANSLATED}
+    # only tables with such columns are looked into first
+    stored = dict(spark.read.parquet(path).dtypes) if translated else {}
+    as_text = {c: translations(c) for c in translated if stored.get(c) == "string"}
+    fields = [T.StructField(f.name, T.StringType() if f.name in as_text else f.dataType) for f in schema]
+    table = spark.read.schema(T.StructType(fields)).parquet(path)
+    return table.withColumns(as_text) if as_text else table
 
 
 def is_missing_path(exc: AnalysisException) -> bool:

@@ -92,3 +92,19 @@ def test_used_types_are_offered(spark):
         5: ("C", "first", True, False, 2, True),
     }
     assert {r.id: r.type_id for r in linked.collect()} == {10: 1, 11: 1, 12: 5, 13: 5, 14: None}
+
+
+def test_translated_columns_load_alike_from_maps_json_and_plain_text(spark, tmp_path):
+    texts = {
+        1: '{"en_US": "Inbox", "fr_FR": "R\\u00e9ception"}', 2: "Plain, {not} JSON", 3: None, 4: "{}", 5: '{"en_US": null}',
+        6: "{broken", 7: "", 8: "[1]",
+    }
+    maps = {
+        1: {"en_US": "Inbox", "fr_FR": "R\u00e9ception"}, 2: {"en_US": "Plain, {not} JSON"}, 3: None, 4: {}, 5: {"en_US": None},
+        6: {"en_US": "{broken"}, 7: {"en_US": ""}, 8: {"en_US": "[1]"},
+    }
+    for form, names, kind in (("text", texts, "STRING"), ("map", maps, "MAP<STRING,STRING>")):
+        spark.createDataFrame(list(names.items()), f"id BIGINT, name {kind}").write.parquet(str(tmp_path / form / "tags.parquet"))
+        tags = read_table(spark, str(tmp_path / form), "tags")
+        assert tags.columns == ["id", "name"]
+        assert {r.id: r.name for r in tags.collect()} == maps
