@@ -30,6 +30,8 @@ from snapshift.plans.messages import customer_messages
 from snapshift.session import scratch_path
 from snapshift.sources import SNAPSHOT_SCHEMAS, read_table, table_path
 
+# Every batch reads the customers and the result anew, so a backlog is cut by its volume, however many files it has.
+BACKLOG_BATCH = 1 << 30
 RESULT_SCHEMA = "row_id BIGINT, last_message_id BIGINT, epoch BIGINT, attempt STRING"
 
 
@@ -68,14 +70,20 @@ def start_reply_window(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the stream from ``messages_path``, a folder of Parquet files.
 
     A single-file table is streamed from its parent folder with a file-name
     filter.  ``checkpoint_dir`` holds the stream's offsets and state;
     restarting with the same folder resumes where the last run stopped.
+    ``bytes_per_batch`` bounds a batch by its volume instead of its files.
     """
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMAS["messages"]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMAS["messages"])
+    if bytes_per_batch is None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     local = messages_path[len("file:"):] if messages_path.startswith("file:") else messages_path
     if "://" not in local and os.path.isfile(local):
         folder, name = os.path.split(local)
@@ -97,7 +105,7 @@ def stream_last_customer_message(spark: SparkSession, snapshot_dir: str) -> Data
     run = scratch_path(spark, "reply-window")
     query = start_reply_window(
         spark, table_path(snapshot_dir, "messages"), read_table(spark, snapshot_dir, "users"),
-        f"{run}/result", f"{run}/checkpoint",
+        f"{run}/result", f"{run}/checkpoint", bytes_per_batch=BACKLOG_BATCH,
     )
     query.awaitTermination()
     result = read_reply_window(spark, f"{run}/result")

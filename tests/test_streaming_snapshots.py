@@ -65,6 +65,19 @@ def test_stream_on_odd_snapshot_equals_batch(spark):
     assert streamed == batched
 
 
+def test_backlog_of_small_files_takes_one_batch(spark, tmp_path):
+    from snapshift.streaming import stream_last_customer_message
+
+    # made-up chat messages for the test
+    log = [_message(i, "chat", i % 3, 1 + i % 2) for i in range(12)]
+    spark.createDataFrame(log, MESSAGES).repartition(6).write.parquet(str(tmp_path / "messages.parquet"))
+    users = spark.createDataFrame([(1, True), (2, False)], "id BIGINT, external BOOLEAN")
+    users.write.parquet(str(tmp_path / "users.parquet"))
+    result = stream_last_customer_message(spark, str(tmp_path))
+    assert {r.row_id: r.last_message_id for r in result.collect()} == {0: 6, 1: 10, 2: 8}
+    assert result.inputFiles() and all("/epoch=0/" in f for f in result.inputFiles())
+
+
 def test_load_snapshot_report_and_missing_required(spark, tmp_path):
     report = {r.table_name: r for r in Snapshot.load(spark, data_dir("sf0.001")).report().collect()}
     assert report["tags"].present is False and report["tags"].rows is None and report["tags"].missing_columns is None
