@@ -91,7 +91,16 @@ def expand_grants(
         F.when(F.exists("__mine", lambda u: u["may_write"]), "edit").otherwise("view").alias("role"),
     )
     docs = items.select(F.col("id").alias("doc_id"), "folder_id", F.col("owner_id").alias("__item_owner"))
-    on_items = docs.join(per_person, "folder_id").select(
+    keys = ["kind", "doc_id", "person_id"]
+    if existing is not None:
+        on_folder = on_folder.join(existing.select(*keys), keys, "left_anti")
+        # persons with a right are noted on their item, since the item's rights are many times more rows
+        given = existing.filter(F.col("kind") == "file").groupBy("doc_id").agg(F.collect_set("person_id").alias("__given"))
+        docs = docs.join(given, "doc_id", "left")
+    on_items = docs.join(per_person, "folder_id")
+    if existing is not None:
+        on_items = on_items.filter(~null_as_false(F.array_contains("__given", F.col("person_id"))))
+    on_items = on_items.select(
         "doc_id", "person_id", "__oow", "__oor", others(F.col("__item_owner")).alias("__mine")
     )
     edit = F.exists("__mine", lambda u: u["may_write"]) & ~F.col("__oow")
@@ -99,10 +108,7 @@ def expand_grants(
     on_items = on_items.filter(edit | view).select(
         F.lit("file").alias("kind"), "doc_id", "person_id", F.when(edit, "edit").otherwise("view").alias("role")
     )
-    out = on_folder.unionByName(on_items)
-    if existing is not None:
-        out = out.join(existing.select("kind", "doc_id", "person_id"), ["kind", "doc_id", "person_id"], "left_anti")
-    return out
+    return on_folder.unionByName(on_items)
 
 
 def inherit_visibility(

@@ -43,6 +43,21 @@ def test_expand_grants_cases(spark):
     assert again.count() == 0
 
 
+def test_existing_rights_are_left_out_before_items_multiply(spark):
+    users = spark.createDataFrame([(101, 1001, False, [10]), (102, 1002, False, [10])], USERS)
+    folders = spark.createDataFrame([(1, None, None), (50, None, None)], FOLDERS)
+    files = spark.createDataFrame([(50, 1, None), (51, 1, None)], FILES)
+    grants = spark.createDataFrame([(1, 10, "read")], GRANTS)
+    existing = [("file", 50, 1001), ("folder", 51, 1001), ("file", 51, None), ("folder", 1, 1002)]
+    existing = spark.createDataFrame(existing, "kind STRING, doc_id BIGINT, person_id BIGINT")
+    out = access.expand_grants(folders, files, grants, users, F.lit(True), F.lit(1).cast("bigint"), existing=existing)
+    assert sorted((r.kind, r.doc_id, r.person_id) for r in out.collect()) == [
+        ("file", 50, 1002), ("file", 51, 1001), ("file", 51, 1002), ("folder", 1, 1001),
+    ]
+    # no join, and so no shuffle, follows once the rights are one row each
+    assert out._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
 def test_inherit_visibility(spark):
     folders = spark.createDataFrame([(1, None, None), (2, None, None), (3, None, None)], FOLDERS)
     files = spark.createDataFrame([(50, 1, None), (51, 2, None), (52, 9, None)], FILES)
