@@ -136,21 +136,25 @@ def remap_keys(
     table: str = "",
     where: Column | None = None,
     matched: str | None = None,
+    carry: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Rewrite ``col`` from old ids to new ids through ``crosswalk`` only.
 
     An old id that happens to equal some new id is not a match: only the
     crosswalk decides.  ``on_miss``: ``keep`` the old value or set ``null``.
-    Rows outside ``where`` are left alone.  Returns the rows and an issue per
-    non-NULL key that found no entry.
+    Rows outside ``where`` are left alone.  ``carry`` maps further columns of ``t`` to
+    crosswalk columns whose values, unless NULL, matched rows take over in the same join.
+    Returns the rows and an issue per non-NULL key that found no entry.
     """
-    cw = crosswalk.select(F.col(old).alias("__old"), F.col(new).alias("__new"), F.lit(True).alias("__hit"))
+    carry = carry or {}
+    carried = [F.col(source).alias(f"__v_{c}") for c, source in carry.items()]
+    cw = crosswalk.select(F.col(old).alias("__old"), F.col(new).alias("__new"), F.lit(True).alias("__hit"), *carried)
     probe = F.col(col) if where is None else F.when(where, F.col(col))
     joined = spread_probe(t, probe).withColumn("__probe", probe).join(cw, probe_matches(F.col("__old")), "left")
     hit = null_as_false("__hit")
     miss_value = F.col(col) if on_miss == "keep" else F.lit(None).cast(t.schema[col].dataType)
     value = F.when(hit, F.col("__new")).when(F.col("__probe").isNotNull(), miss_value).otherwise(F.col(col))
-    out = joined.withColumn(col, value.cast(t.schema[col].dataType))
+    out = joined.withColumns({col: value.cast(t.schema[col].dataType), **{c: F.coalesce(f"__v_{c}", c) for c in carry}})
     if matched:
         out = out.withColumn(matched, hit)
     missed = joined.filter(F.col("__probe").isNotNull() & ~hit)
@@ -172,18 +176,20 @@ def retarget_refs(
     """Rewrite a polymorphic reference's entity and id together.
 
     Only rows of ``old_entity`` whose id is in the crosswalk change; other
-    entities and unmatched rows keep both values.
+    entities and unmatched rows keep both values.  Rows of other entities take
+    no part in the join, so they are not shuffled.
     """
     cw = crosswalk.select(F.col(old).alias("__old"), F.col(new).alias("__new"), F.lit(True).alias("__hit"))
-    probe = F.when(F.col(entity_col) == F.lit(old_entity), F.col(id_col))
-    joined = spread_probe(t, probe).join(cw, probe_matches(F.col("__old")), "left")
+    probing = null_as_false((F.col(entity_col) == F.lit(old_entity)) & F.col(id_col).isNotNull())
+    joined = t.filter(probing).join(cw, F.col(id_col) == F.col("__old"), "left")
     hit = null_as_false("__hit")
-    return joined.withColumns(
+    retargeted = joined.withColumns(
         {
             entity_col: F.when(hit, F.lit(new_entity)).otherwise(F.col(entity_col)),
             id_col: F.when(hit, F.col("__new")).otherwise(F.col(id_col)),
         }
     ).select(*t.columns)
+    return retargeted.unionByName(t.filter(~probing))
 
 
 def resolve_codes(

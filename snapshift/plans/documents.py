@@ -887,14 +887,13 @@ def migrate_document_store_tables(
         "access_internal": F.lit("none"),
     }
     folder_rows = rows.fold_table(target, deduped, projection, cw, parent="parent_id").drop("__folded_from")
-    old_files, key_issues = lookups.remap_keys(target, "folder_id", cw, "id", "new_id", "keep", table="files")
-    old_files = old_files.withColumn("parent_id", F.lit(None).cast("bigint"))
-
     visibility = access.inherit_visibility(folders, files, _t(spark, snapshot_dir, "group_grants"))
-    file_vis = visibility.filter(F.col("kind") == "file").select(F.col("id").alias("__vid"), F.col("access_internal").alias("__vis"))
-    old_files = old_files.join(file_vis, old_files["id"] == file_vis["__vid"], "left").withColumn(
-        "access_internal", F.coalesce(F.col("__vis"), F.col("access_internal"))
-    ).drop("__vid", "__vis")
+    # a file takes its folder's new key and its visibility in one join
+    of_folders = visibility.filter(F.col("kind") == "folder").select("id", "access_internal")
+    old_files, key_issues = lookups.remap_keys(
+        target, "folder_id", cw.join(of_folders, "id", "left"), "id", "new_id", "keep", table="files", carry={"access_internal": "access_internal"}
+    )
+    old_files = old_files.withColumn("parent_id", F.lit(None).cast("bigint"))
     folder_vis = visibility.filter(F.col("kind") == "folder").join(cw, "id").select(
         F.col("new_id").alias("__vid"), F.col("access_internal").alias("__vis")
     )
@@ -913,11 +912,10 @@ def migrate_document_store_tables(
         rights = rights.unionByName(given.join(docs, ["kind", "doc_id"], "left_semi").select(*rights.columns))
         gone, key = given.join(docs, ["kind", "doc_id"], "left_anti"), F.concat_ws(",", "kind", "doc_id", "person_id")
         lost_rights = [issue_rows(gone, "expand_grants", "person_access", key, "document no longer exists", "role")]
-    grants, _ = lookups.remap_keys(
-        rights, "doc_id", cw, "id", "new_id", "keep",
-        key="doc_id", table="file_access", where=F.col("kind") == "folder",
-    )
-    grants = grants.select("doc_id", "person_id", "role")
+    # rights on files keep their key, so only those on folders are joined
+    on_folder = null_as_false(F.col("kind") == "folder")
+    grants, _ = lookups.remap_keys(rights.filter(on_folder), "doc_id", cw, "id", "new_id", "keep", key="doc_id", table="file_access")
+    grants = grants.unionByName(rights.filter(~on_folder)).select("doc_id", "person_id", "role")
 
     messages = lookups.retarget_refs(_t(spark, snapshot_dir, "messages"), "entity", "row_id", "folder", "file", cw, "id", "new_id")
     merged, reg_issues = merge_namespaces(registry, "docs_legacy", "docs")

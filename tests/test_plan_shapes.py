@@ -50,3 +50,17 @@ def test_projection_reads_only_needed_columns(spark):
     plan = _plan(contracts.recode_contract_states(spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*?>)(?:\n|,|$)", plan)
     assert schemas and all("wage" not in s and "create_date" not in s for s in schemas), schemas
+
+
+def test_rows_of_other_entities_stay_out_of_the_join(spark):
+    from snapshift.operators import lookups
+
+    # made-up references for the test
+    refs = [(1, "folder", 7), (2, "folder", 9), (3, "chat", 7), (4, None, 7), (5, "folder", None)]
+    table = spark.createDataFrame(refs, "id BIGINT, entity STRING, row_id BIGINT")
+    crosswalk = spark.createDataFrame([(7, 70)], "id BIGINT, new_id BIGINT")
+    out = lookups.retarget_refs(table, "entity", "row_id", "folder", "file", crosswalk, "id", "new_id")
+    got = {r.id: (r.entity, r.row_id) for r in out.collect()}
+    assert got == {1: ("file", 70), 2: ("folder", 9), 3: ("chat", 7), 4: (None, 7), 5: ("folder", None)}
+    parts = out._jdf.queryExecution().optimizedPlan().children()
+    assert any("Join" not in parts.apply(i).toString() for i in range(parts.size()))
