@@ -324,6 +324,8 @@ def convert_tenant_property_tables(
     pending = items if ledger is None else pending_work(items, ledger, LEDGER_KEYS)
     restricted = ledger is not None or fields is not None
     values = convert_tenant_properties(spark, snapshot_dir, pending if restricted else None)
+    # written once, since the ledger and every later step on the values would convert them again
+    values = publish({"values": values}, "property-conversion")["values"]
     chosen = props.join(F.broadcast(pending), LEDGER_KEYS, "left_semi") if restricted else props
     defaults, issues = props_ops.property_defaults(chosen)
     records = values.groupBy(*LEDGER_KEYS).agg(F.count_distinct("record_id").alias("records"))

@@ -56,9 +56,9 @@ def upgraded_users(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def relinked_folder_values(values: DataFrame, crosswalk: DataFrame, key: str, table: str) -> tuple[DataFrame, DataFrame]:
     """Values of the ``default_folder`` property pointed at the file rows that replace the folders."""
-    return lookups.remap_keys(
-        values, "value_id", crosswalk, "id", "new_id", "keep", key=key, table=table, where=F.col("field") == "default_folder"
-    )
+    folders = null_as_false(F.col("field") == "default_folder")
+    relinked, issues = lookups.remap_keys(values.filter(folders), "value_id", crosswalk, "id", "new_id", "keep", key=key, table=table)
+    return relinked.unionByName(values.filter(~folders)), issues
 
 
 def lost_folder_refs(t: DataFrame, entity: str, row: str, key: str, table: str) -> DataFrame:

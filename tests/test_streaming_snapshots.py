@@ -133,6 +133,16 @@ def test_property_conversion_run_resumes_from_ledger(spark, tmp_path):
     assert again.count() == len(fields)
 
 
+def test_converted_values_are_computed_once(spark):
+    from snapshift.plans import properties
+
+    base = data_dir("sf0.001")
+    tables = properties.convert_tenant_property_tables(spark, base)
+    files = tables["values"].inputFiles()
+    assert files and not any(f.endswith("/properties.parquet") for f in files)
+    assert rows_of(tables["values"]) == rows_of(properties.convert_tenant_properties(spark, base))
+
+
 def test_relink_orphan_files_to_placeholders(spark):
     from snapshift.plans import documents
 
