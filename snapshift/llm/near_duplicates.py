@@ -233,11 +233,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(lists: DataFrame, number: int, percent: int) -> DataFrame:
-    """Every group of a list with one of about its size: the most typical group of a component drawn for this round."""
+    """Every group of a list with one of about its size: the most typical group of a component drawn for this round.
+
+    Similar sets lie in one span of sizes or in adjacent ones, so a typical group also
+    meets the next span.  A family on both sides of a bound is thus joined as well.
+    """
     span = F.floor(F.log("group.size") / F.log(F.lit(100 / percent))).alias("span")
     draw = F.lit(0) if number == 0 else F.xxhash64(F.lit(number), "component")
     first = F.max(F.struct(draw.alias("draw"), "weight", "group", "place", "component")).alias("pivot")
     pivots = lists.groupBy("token", span).agg(first)
+    pivots = pivots.select("token", "pivot", F.explode(F.array("span", F.col("span") + 1)).alias("span"))
     near = _may_match(F.col("group.size"), F.col("place"), F.col("pivot.group.size"), F.col("pivot.place"), percent)
     pairs = lists.withColumn("span", span).join(pivots, ["token", "span"]).where(near & (F.col("component") != F.col("pivot.component")))
     return pairs.select("group", F.col("pivot.group").alias("other")).distinct()
@@ -275,7 +280,7 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
     far more unjoined pairs than entries and a round still joins a fifth of them.  Then all pairs of groups that are
     not yet in one component are compared, so that no link is missed.
     """
-    entries, links, before = lists.count(), None, None
+    links, before = None, None
     state = groups.select("group", "node", F.col("node").alias("component"))
     # of two similar sets, the smaller one must reach its own size
     open_entry = _may_match(F.col("group.size"), F.col("place"), F.col("group.size"), F.col("place"), percent)
@@ -287,10 +292,11 @@ def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int,
         labelled = stored(lists.join(of_group.select("group", component), "group"), "lists")
         last = number == max_rounds
         if number and not last:
-            apart = labelled.where(open_entry).groupBy("token", "component").count().groupBy("token").agg(
-                (F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))).alias("pairs")
+            apart = labelled.groupBy("token", "component").agg(F.count_if(open_entry).alias("count"), F.count("*").alias("entries"))
+            apart = apart.groupBy("token").agg(
+                (F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))).alias("pairs"), F.sum("entries").alias("entries")
             )
-            open_pairs = (apart.agg(F.sum("pairs")).first()[0] or 0) / 2
+            open_pairs, entries = (x or 0 for x in apart.agg(F.sum("pairs") / 2, F.sum("entries")).first())
             last = open_pairs <= 4 * entries or (before is not None and open_pairs > 0.8 * before)
             before = open_pairs
         pairs = _open_pairs(labelled, percent) if last else _pivot_pairs(labelled, number, percent)

@@ -49,6 +49,20 @@ def test_matches_brute_force(spark, seed):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_force(rows)
 
 
+def listed(spark, rows):
+    """The list of one token: groups of the given size, place and component, all different."""
+    rows = [(7, (size, i), place, float(i), (0, component)) for i, (size, place, component) in enumerate(rows)]
+    pair = "struct<size: bigint, hash: bigint>"
+    return spark.createDataFrame(rows, f"token bigint, `group` {pair}, place bigint, weight double, component {pair}")
+
+
+def test_typical_group_meets_the_next_span_of_sizes(spark):
+    # sizes up to 99 and from 100 on lie in different spans
+    sizes = [104, 103, 102, 101, 100, 96, 97, 98, 99]
+    pairs = near_duplicates._pivot_pairs(listed(spark, [(s, 0, i) for i, s in enumerate(sizes)]), 0, 75).collect()
+    assert {r["group"]["size"] for r in pairs if r["other"]["size"] == 99} == set(sizes) - {99}
+
+
 def test_drop_keeps_one_of_each_component(odd_documents, no_documents):
     kept = near_duplicates.drop_near_copies(odd_documents)
     assert kept.schema == odd_documents.schema
