@@ -251,23 +251,22 @@ def _pivot_pairs(lists: DataFrame, number: int, percent: int) -> DataFrame:
 def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs of groups of a list that can be similar and are not in one component.
 
-    Groups of one size that hold the token at one place form a cell.  Cells are
-    paired first, and two cells that lie in one component are left out whole, so a
-    large family that is already joined costs as much as its cells.
+    Groups of one component and size that hold the token at one place form a cell.
+    Cells of different components are paired first, and only those that can be similar
+    are resolved into their groups.  A large family that is already joined thus costs as
+    much as its cells, and no join makes more rows than there are pairs to compare.
     """
-    size = F.col("group.size").alias("size")
-    cells = lists.groupBy("token", size, "place").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    others = cells.select("token", *(F.col(c).alias(f"other_{c}") for c in ("size", "place", "least", "most")))
-    near = _may_match(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place"), percent)
-    apart = F.least("least", "other_least") != F.greatest("most", "other_most")
-    ordered = F.struct("size", "place") <= F.struct("other_size", "other_place")
-    near_cells = cells.join(others, "token").where(near & apart & ordered).select("token", "size", "place", "other_size", "other_place")
-    members = lists.select("token", size, "place", "group", "component")
-    others = members.select("token", *(F.col(c).alias(f"other_{c}") for c in ("size", "place", "group", "component")))
-    pairs = near_cells.join(members, ["token", "size", "place"]).join(others, ["token", "other_size", "other_place"])
-    return pairs.where(F.col("component") != F.col("other_component")).select(
-        F.least("group", "other_group").alias("group"), F.greatest("group", "other_group").alias("other")
-    ).distinct()
+    entries = lists.select("token", F.struct(F.col("group.size").alias("size"), "place", "component").alias("cell"), "group")
+    cells = entries.select("token", "cell").distinct()
+    others = cells.select("token", F.col("cell").alias("other_cell"))
+    near = _may_match(F.col("cell.size"), F.col("cell.place"), F.col("other_cell.size"), F.col("other_cell.place"), percent)
+    apart = F.col("cell.component") != F.col("other_cell.component")
+    # of two similar sets, the smaller one must reach its own size
+    small = cells.where(_may_match(F.col("cell.size"), F.col("cell.place"), F.col("cell.size"), F.col("cell.place"), percent))
+    near_cells = small.join(others, "token").where(near & apart & (F.col("cell") < F.col("other_cell")))
+    others = entries.select("token", F.col("cell").alias("other_cell"), F.col("group").alias("other"))
+    pairs = near_cells.join(entries, ["token", "cell"]).join(others, ["token", "other_cell"])
+    return pairs.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")).distinct()
 
 
 def _linked(groups: DataFrame, lists: DataFrame, sets: DataFrame, percent: int, max_rounds: int = 6) -> DataFrame:

@@ -63,6 +63,13 @@ def test_typical_group_meets_the_next_span_of_sizes(spark):
     assert {r["group"]["size"] for r in pairs if r["other"]["size"] == 99} == set(sizes) - {99}
 
 
+def test_joined_groups_are_not_paired_again(spark):
+    # 40 groups of one component and one of another, all of one size and place, and one too far behind to be similar
+    lists = listed(spark, [(100, 2, 1)] * 40 + [(100, 2, 2), (100, 20, 3)])
+    pairs = near_duplicates._open_pairs(lists, 75)
+    assert sorted((r["group"]["hash"], r["other"]["hash"]) for r in pairs.collect()) == [(i, 40) for i in range(40)]
+
+
 def test_drop_keeps_one_of_each_component(odd_documents, no_documents):
     kept = near_duplicates.drop_near_copies(odd_documents)
     assert kept.schema == odd_documents.schema
